@@ -2,14 +2,17 @@
 
 The library never hard-codes a data folder. Jobs receive their input folder
 as an argument and put their outputs under an output root taken from the
-session (``strata.output.dir``, else the SQL warehouse folder). Lineage cuts
+session (``spark.strata.output.dir``, else the SQL warehouse folder). Lineage cuts
 and streaming checkpoints go under the cluster's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import os
 import posixpath
+import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,8 +27,12 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Stored pages are large; keep Arrow batches for the pandas stages small.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
+_SHIPPED: set = set()
+
 
 def build_session(master: str | None = None, app: str = "strata",
                   shuffle_partitions: int | None = None,
@@ -76,7 +83,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their outputs when given no path."""
-    root = _conf(spark, "strata.output.dir") or _conf(spark, "spark.sql.warehouse.dir")
+    root = _conf(spark, "spark.strata.output.dir") or _conf(spark, "spark.sql.warehouse.dir")
     return (root or "spark-warehouse").rstrip("/")
 
 
@@ -94,3 +101,26 @@ def cut_lineage(df: DataFrame, name: str) -> DataFrame:
     path = posixpath.join(checkpoint_root(spark), "tables", f"{name}-{uuid.uuid4().hex}")
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the ``strata`` package importable by Python workers.
+
+    Stages that run Python in tasks call this once per SparkContext. The
+    package is zipped on the driver and distributed with ``addPyFile``, the
+    same mechanism as ``--py-files``.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="strata-py-"), "strata.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

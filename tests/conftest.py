@@ -29,7 +29,7 @@ def spark(scratch):
     session = build_session(
         master="local[4]", app="strata-tests", shuffle_partitions=4,
         extra={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-               "strata.output.dir": os.path.join(scratch, "out"),
+               "spark.strata.output.dir": os.path.join(scratch, "out"),
                "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
                "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
