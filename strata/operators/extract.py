@@ -31,21 +31,25 @@ def _text(node):
 
 
 def _read_details(parts: list[str], with_area: bool) -> tuple:
-    """Parse ``<value> <unit>`` details into (beds, baths, area_m2)."""
+    """Parse ``<value> <unit>`` details into (beds, baths, area_m2).
+
+    Non-numeric values give NULL; each field keeps the first numeric value
+    found, so a later unreadable detail never erases a good one.
+    """
     beds = baths = area = None
     for part in parts:
         tokens = part.split()
         if len(tokens) < 2:
             continue
         value, unit = tokens[0], tokens[1]
-        if unit == "Bed":
-            beds = int(value) if _INTEGER.match(value) else None
-        elif unit == "Bath":
-            baths = int(value) if _INTEGER.match(value) else None
-        elif with_area and unit == "m²":
-            area = float(value) if _NUMBER.match(value) else None
-        elif with_area and unit == "ac":
-            area = float(value) / ACRE_IN_M2_DIVISOR if _NUMBER.match(value) else None
+        if unit == "Bed" and beds is None and _INTEGER.match(value):
+            beds = int(value)
+        elif unit == "Bath" and baths is None and _INTEGER.match(value):
+            baths = int(value)
+        elif with_area and area is None and unit == "m²" and _NUMBER.match(value):
+            area = float(value)
+        elif with_area and area is None and unit == "ac" and _NUMBER.match(value):
+            area = float(value) / ACRE_IN_M2_DIVISOR
     return beds, baths, area
 
 

@@ -41,7 +41,7 @@ def min_support(df: DataFrame, user: str, item: str, threshold: int = 10) -> Dat
     """
     users = df.groupBy(user).count().where(F.col("count") > threshold).select(user)
     items = df.groupBy(item).count().where(F.col("count") > threshold).select(item)
-    return df.join(users, user, "left_semi").join(items, item, "left_semi")
+    return df.join(users, user, "left_semi").join(items, item, "left_semi").select(*df.columns)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
