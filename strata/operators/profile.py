@@ -8,8 +8,10 @@ unpivoted and shuffled by column name.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,30 +85,65 @@ def share_where(df: DataFrame, conditions: dict[str, Column]) -> DataFrame:
 def correlation_pairs(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """(a, b, n, r) for each pair with ``a`` listed before ``b``.
 
-    Each pair uses only rows where both are present. ``r`` is NULL for
-    fewer than two rows or a constant column, instead of raising. All pairs
-    are one aggregation over the table.
+    Each pair uses only rows where both are present; ``r`` is NULL for
+    fewer than two rows or a column constant on those rows, never an error.
+
+    Every task reduces its rows to a few d x d matrices of pair-masked
+    moments (counts, sums, sums of squares and products of mean-shifted
+    values, minima and maxima) with NumPy; Spark sums them over tasks. The
+    cost is one scan, and the plan stays small however many pairs there are.
     """
-    pairs = [(a, b) for i, a in enumerate(measures) for b in measures[i + 1:]]
-    aggs = []
-    for a, b in pairs:
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x = F.when(both, F.col(a).cast("double"))
-        y = F.when(both, F.col(b).cast("double"))
-        n = f"{a}__{b}"
-        aggs += [F.count(x).alias(f"{n}__n"), F.covar_samp(x, y).alias(f"{n}__cov"),
-                 F.stddev_samp(x).alias(f"{n}__sx"), F.stddev_samp(y).alias(f"{n}__sy")]
-    wide = df.agg(*aggs)
-    structs = []
-    for a, b in pairs:
-        n = f"{a}__{b}"
-        den = F.col(f"{n}__sx") * F.col(f"{n}__sy")
-        r = F.when(den > 0, F.col(f"{n}__cov") / den)
-        # Rounding error can push |r| a hair above 1 for near-identical columns.
-        r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
-        structs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
-                                F.col(f"{n}__n").alias("n"), r.alias("r")))
-    return wide.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
+    from strata.session import ship_package
+
+    ship_package(df.sparkSession)
+    d = len(measures)
+    means = df.agg(*[F.avg(F.col(m).cast("double")) for m in measures]).first()
+    shift = np.array([0.0 if v is None else float(v) for v in means])
+    names = ["n", "sx", "sxx", "sxy", "lo", "hi"]
+
+    def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = {k: np.zeros((d, d)) for k in names[:4]}
+        lo, hi = np.full((d, d), np.inf), np.full((d, d), -np.inf)
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=np.float64) - shift
+            m = ~np.isnan(x)
+            x0 = np.where(m, x, 0.0)
+            mf = m.astype(np.float64)
+            acc["n"] += mf.T @ mf
+            acc["sx"] += x0.T @ mf
+            acc["sxx"] += (x0 * x0).T @ mf
+            acc["sxy"] += x0.T @ x0
+            for b in range(d):
+                rows = m[:, b]
+                if rows.any():
+                    sub, msub = x[rows], m[rows]
+                    lo[:, b] = np.minimum(lo[:, b], np.where(msub, sub, np.inf).min(axis=0))
+                    hi[:, b] = np.maximum(hi[:, b], np.where(msub, sub, -np.inf).max(axis=0))
+        out = {k: [acc[k].ravel().tolist()] for k in names[:4]}
+        out["lo"], out["hi"] = [lo.ravel().tolist()], [hi.ravel().tolist()]
+        yield pd.DataFrame(out)
+
+    schema = ", ".join(f"{k} array<double>" for k in names)
+    parts = df.select(*[F.col(m).cast("double").alias(m) for m in measures]).mapInPandas(moments, schema)
+    cells = parts.select(F.posexplode(F.arrays_zip(*names)).alias("cell", "z")).groupBy("cell").agg(
+        F.sum("z.n").alias("n"), F.sum("z.sx").alias("sx"), F.sum("z.sxx").alias("sxx"),
+        F.sum("z.sxy").alias("sxy"), F.min("z.lo").alias("lo"), F.max("z.hi").alias("hi"))
+    # cell = a * d + b holds the moments of column a over rows where b is also present.
+    pairs = [(i, j) for i in range(d) for j in range(i + 1, d)]
+    index = df.sparkSession.createDataFrame(
+        [(measures[i], measures[j], i * d + j, j * d + i) for i, j in pairs], "a string, b string, ab int, ba int")
+    x = cells.select(F.col("cell").alias("ab"), F.col("n"), F.col("sx").alias("sa"), F.col("sxx").alias("saa"),
+                     F.col("sxy").alias("sab"), (F.col("lo") < F.col("hi")).alias("va"))
+    y = cells.select(F.col("cell").alias("ba"), F.col("sx").alias("sb"), F.col("sxx").alias("sbb"),
+                     (F.col("lo") < F.col("hi")).alias("vb"))
+    j = index.join(x, "ab").join(y, "ba")
+    n = F.col("n")
+    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
+    va = F.col("saa") - F.col("sa") * F.col("sa") / n
+    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    ok = (n >= 2) & F.col("va") & F.col("vb") & (va > 0) & (vb > 0)
+    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(va * vb)))
+    return j.select("a", "b", n.cast("bigint").alias("n"), F.when(ok, r).alias("r"))
 
 
 def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
