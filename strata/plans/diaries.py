@@ -19,10 +19,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -438,14 +437,16 @@ def meal_effect_regression(spark: SparkSession, base: str, seed: int = 1, boost_
 
     A row is a test row when a seeded hash of its key falls in the lowest
     20%, independent of partitioning. Each model is cross-validated with 5
-    folds on the training rows (folds fitted in parallel) and refitted on
-    all training rows; test errors (MAPE, MSE, RMSE, MAE) are returned and
-    the cross-validated RMSE is written beside them.
+    hash folds on the training rows and refitted on all training rows; all
+    twelve fits are independent Spark jobs submitted side by side, since a
+    boosted model's rounds are sequential. Test errors (MAPE, MSE, RMSE, MAE)
+    are returned and the cross-validated errors are written beside them.
     """
     rows = cut_lineage(meal_effect_rows(spark, base), "meal_effect_rows")
-    u = (F.xxhash64(F.lit(seed), *[F.col(c) for c in (*KEYS, "reading_ts", "glucose_after")])
-         .bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53))
-    rows = rows.withColumn("_test", u < 0.2)
+    key = [F.col(c) for c in (*KEYS, "reading_ts", "glucose_after")]
+    u = F.xxhash64(F.lit(seed), *key).bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53)
+    rows = rows.withColumn("_test", u < 0.2).withColumn(
+        "_fold", F.pmod(F.xxhash64(F.lit(seed + 1), *key), F.lit(5)).cast("int"))
     train, test = rows.where(~F.col("_test")), rows.where(F.col("_test"))
     assembler = VectorAssembler(inputCols=REGRESSION_FEATURES, outputCol="features")
     models = {
@@ -454,17 +455,37 @@ def meal_effect_regression(spark: SparkSession, base: str, seed: int = 1, boost_
         "boosted": GBTRegressor(labelCol="glucose_after", maxIter=boost_rounds, maxDepth=7, stepSize=0.1,
                                 subsamplingRate=0.7, featureSubsetStrategy="0.8", seed=seed),
     }
-    rmse = RegressionEvaluator(labelCol="glucose_after", metricName="rmse")
-    results, cv = None, []
-    for name, est in models.items():
-        pipe = Pipeline(stages=[assembler, est])
-        validator = CrossValidator(estimator=pipe, estimatorParamMaps=ParamGridBuilder().build(), evaluator=rmse,
-                                   numFolds=5, seed=seed, parallelism=5)
-        fitted = validator.fit(train)
-        cv.append((name, float(fitted.avgMetrics[0])))
-        errs = _errors(fitted.bestModel.transform(test), name)
-        results = errs if results is None else results.unionByName(errs)
+
+    def fit(name: str, fold: int | None):
+        part = train if fold is None else train.where(F.col("_fold") != fold)
+        held = test if fold is None else train.where(F.col("_fold") == fold)
+        if not part.limit(1).count() or not held.limit(1).count():
+            return name, fold, None
+        model = Pipeline(stages=[assembler, models[name]]).fit(part)
+        return name, fold, cut_lineage(_errors(model.transform(held), name), f"errors_{name}_{fold}")
+
+    jobs = [(name, fold) for name in models for fold in (None, 0, 1, 2, 3, 4)]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        done = list(pool.map(lambda j: fit(*j), jobs))
+    empty = spark.createDataFrame([], "model string, n_test bigint, mape double, mse double, rmse double, mae double")
+    results = empty
+    cv = []
+    for name, fold, errs in done:
+        if errs is None:
+            if fold is None:
+                results = results.unionByName(spark.createDataFrame(
+                    [(name, 0, None, None, None, None)], results.schema))
+            continue
+        if fold is None:
+            results = results.unionByName(errs)
+        else:
+            cv.append(errs.withColumn("fold", F.lit(fold + 1)))
     out = out_dir or output_path(spark, "diaries", "meal_effect_regression")
     io.write_parquet(results, posixpath.join(out, "test_errors"))
-    io.write_parquet(spark.createDataFrame(cv, "model string, cv_rmse double"), posixpath.join(out, "cv"))
+    if cv:
+        folds = cv[0]
+        for c in cv[1:]:
+            folds = folds.unionByName(c)
+        io.write_parquet(folds.groupBy("model").agg(F.avg("rmse").alias("cv_rmse"), F.avg("mae").alias("cv_mae")),
+                         posixpath.join(out, "cv"))
     return spark.read.parquet(posixpath.join(out, "test_errors"))
