@@ -97,6 +97,16 @@ def listing_clean(spark: SparkSession, base: str, out_dir: str | None = None) ->
     return spark.read.parquet(path)
 
 
+def page_manifest(spark: SparkSession, base_url: str, start: int, end: int, size: int = 20) -> DataFrame:
+    """Expected result pages ``i`` in ``[start, end)``: (page_no, url) with ``from=i*size``.
+
+    Generated by ``spark.range``, so a long crawl plan is split over tasks.
+    """
+    return spark.range(start, end).select(
+        F.col("id").cast("int").alias("page_no"),
+        F.format_string(f"{base_url}?from=%d&pageSize={size}", F.col("id") * size).alias("url"))
+
+
 def listing_crawl_resume(spark: SparkSession, base: str, base_url: str = DEFAULT_BASE_URL,
                          size: int = 20, start: int | None = None, end: int | None = None) -> DataFrame:
     """Expected result pages with no successful fetch yet: (page_no, url).
@@ -114,9 +124,7 @@ def listing_crawl_resume(spark: SparkSession, base: str, base_url: str = DEFAULT
             return spark.createDataFrame([], "page_no int, url string")
         start = int(row.lo) if start is None else start
         end = int(row.hi) + 1 if end is None else end
-    expected = spark.range(start, end).select(
-        F.col("id").cast("int").alias("page_no"),
-        F.format_string(f"{base_url}?from=%d&pageSize={size}", F.col("id") * size).alias("url"))
+    expected = page_manifest(spark, base_url, start, end, size)
     fetched = pages.where(F.col("html").isNotNull()).select("url")
     return expected.join(fetched, "url", "left_anti").select("page_no", "url")
 

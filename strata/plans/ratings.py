@@ -254,3 +254,26 @@ def ratings_report_refresh(spark: SparkSession, base: str, out_dir: str | None =
         if name == "rating_distribution":
             io.reload_table(spark, "rating_distribution", path, RATING_DISTRIBUTION_SCHEMA)
     return spark.createDataFrame(rows, "report string, row_count bigint")
+
+
+def genre_mean_rating(spark: SparkSession, base: str) -> DataFrame:
+    """Mean rating and rating count per genre; a rating counts once in each genre of its film.
+
+    Ratings are summed per film first, so the join to the film-genre pairs
+    sees one row per film however popular it is.
+    """
+    per_film = distinct_ratings(spark, base).groupBy("film_id").agg(
+        F.sum("rating").alias("_s"), F.count("*").alias("_n"))
+    genres = film_genres_frame(load(spark, base, "films", "film_id", "genres"))
+    per_genre = per_film.join(genres, "film_id").groupBy("genre").agg(
+        F.sum("_s").alias("_s"), F.sum("_n").alias("rating_count"))
+    return per_genre.select("genre", (F.col("_s") / F.col("rating_count")).alias("mean_rating"), "rating_count")
+
+
+def ratings_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Ratings and mean rating per calendar year (UTC) of the rating time."""
+    day = F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int"))
+    per_film = (distinct_ratings(spark, base).groupBy("film_id", F.year(day).alias("year"))
+                .agg(F.sum("rating").alias("_s"), F.count("*").alias("_n")))
+    kept = per_film.join(film_ids(spark, base), "film_id", "left_semi")
+    return kept.groupBy("year").agg(F.sum("_n").alias("rating_count"), (F.sum("_s") / F.sum("_n")).alias("mean_rating"))

@@ -89,3 +89,18 @@ RATINGS_LOAD_CLEAN_SQL = _RATED + """
 SELECT r.film_id, t.title, t.year, r.user_id, r.rating, r.rated_at
 FROM (SELECT DISTINCT * FROM film_ratings) r JOIN titled t USING (film_id)
 """
+
+GENRE_MEAN_RATING_SQL = _RATED + """
+, genres AS (
+  SELECT DISTINCT film_id, g AS genre
+  FROM (SELECT film_id, unnest(string_split(genres, '|')) AS g FROM films_d WHERE genres IS NOT NULL)
+  WHERE length(g) > 0)
+SELECT g.genre, avg(r.rating) AS mean_rating, count(*) AS rating_count
+FROM ratings r JOIN genres g USING (film_id) GROUP BY g.genre
+"""
+
+RATINGS_BY_YEAR_SQL = _RATED + """
+SELECT CAST(year(make_timestamp(rated_at * 1000000)) AS INTEGER) AS year, count(*) AS rating_count,
+       avg(rating) AS mean_rating
+FROM ratings GROUP BY 1
+"""

@@ -17,6 +17,8 @@ CASES = [
     (ratings.film_titles, ratings_sql.FILM_TITLES_SQL),
     (ratings.film_genres, ratings_sql.FILM_GENRES_SQL),
     (ratings.ratings_load_clean, ratings_sql.RATINGS_LOAD_CLEAN_SQL),
+    (ratings.genre_mean_rating, ratings_sql.GENRE_MEAN_RATING_SQL),
+    (ratings.ratings_by_year, ratings_sql.RATINGS_BY_YEAR_SQL),
 ]
 
 
