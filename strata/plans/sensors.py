@@ -147,11 +147,9 @@ def minute_grid(spark: SparkSession, base: str) -> DataFrame:
     s = clean_summary(spark, base).where(F.col("ts").isNotNull())
     s = s.withColumn("minute_start", F.date_trunc("minute", "ts"))
     means = s.groupBy(*REC, "minute_start").agg(F.avg("hr").alias("hr_mean"))
-    span = means.groupBy(*REC).agg(F.min("minute_start").alias("_a"), F.max("minute_start").alias("_b"))
-    grid = span.select(*REC, F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 1 MINUTE"))).alias("minute_start"))
+    grid = fill_gaps(means, F.lit(True), "minute_start", "INTERVAL 1 MINUTE", ["hr_mean"])
     filled = Window.partitionBy(*REC).orderBy("minute_start").rowsBetween(Window.unboundedPreceding, 0)
-    return (grid.join(means, [*REC, "minute_start"], "left")
-                .withColumn("hr_filled", F.last("hr_mean", ignorenulls=True).over(filled)))
+    return grid.withColumn("hr_filled", F.last("hr_mean", ignorenulls=True).over(filled))
 
 
 def summary_resample(spark: SparkSession, base: str) -> DataFrame:
@@ -227,10 +225,30 @@ def align_frame(samples: DataFrame) -> DataFrame:
         F.stddev_samp(on("breathing", "breathing")).alias("b_wf_std"),
         F.avg(on("ecg", "ecg")).alias("ecg_wf_mean"), F.stddev_samp(on("ecg", "ecg")).alias("ecg_wf_std"),
         F.count_if(ch == "accel").alias("_accel"))
-    span = (per_second.where(F.col("_accel") > 0).groupBy(*REC)
-            .agg(F.min("second").alias("_a"), F.max("second").alias("_b")))
-    grid = span.select(*REC, F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 1 SECOND"))).alias("second"))
-    return grid.join(per_second.drop("_accel"), [*REC, "second"], "left").select(*REC, "second", *ALIGNED_COLUMNS)
+    return fill_gaps(per_second, F.col("_accel") > 0, "second", "INTERVAL 1 SECOND", ALIGNED_COLUMNS)
+
+
+def fill_gaps(rows: DataFrame, in_span, time_col: str, step: str, values: list[str]) -> DataFrame:
+    """Complete each recording's series to every step between its first and last row where ``in_span``.
+
+    One window pass over the (already aggregated) series finds the span and
+    each row's successor; every row inside the span then emits itself and
+    the empty steps up to its successor, with NULL values. No self-join, so
+    the input is computed once.
+    """
+    rec = Window.partitionBy(*REC)
+    nxt = F.lead(time_col).over(rec.orderBy(time_col))
+    t = F.col(time_col)
+    marked = rows.select(*REC, time_col, *values,
+                         F.min(F.when(in_span, t)).over(rec).alias("_a"),
+                         F.max(F.when(in_span, t)).over(rec).alias("_b"), nxt.alias("_next"))
+    one = F.expr(step)
+    stop = F.least(F.coalesce(F.col("_next"), F.col("_b") + one), F.col("_b") + one) - one
+    kept = marked.where(t.between(F.col("_a"), F.col("_b")))
+    filled = kept.select(*REC, *[F.col(v).alias(f"_v_{v}") for v in values], t.alias("_t"),
+                         F.explode(F.sequence(t, stop, one)).alias(time_col))
+    return filled.select(*REC, time_col, *[F.when(F.col(time_col) == F.col("_t"), F.col(f"_v_{v}")).alias(v)
+                                           for v in values])
 
 
 def aligned(spark: SparkSession, base: str) -> DataFrame:
