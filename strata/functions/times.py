@@ -12,8 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-# Day-first device time with three to six fraction digits.
-_DAY_FIRST = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?)$"
 # A decimal number: optional sign, digits, optional fraction.
 DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
@@ -26,9 +24,20 @@ def combine_date_time(date: Column, time: Column) -> Column:
 
 
 def parse_day_first(text: Column) -> Column:
-    """``dd/MM/yyyy HH:mm:ss.SSS`` (3 to 6 fraction digits) to timestamp_ntz, NULL if unreadable."""
-    iso = F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1 $4")
-    return F.when(text.rlike(_DAY_FIRST), iso.try_cast("timestamp_ntz"))
+    """``dd/MM/yyyy HH:mm:ss.SSS`` (up to 6 fraction digits) to timestamp_ntz, NULL if unreadable.
+
+    The separators are checked at their fixed positions and the fields are
+    moved into ISO order with substrings; the strict cast then rejects
+    non-digits and impossible dates. This avoids a regular expression per
+    row on the largest tables.
+    """
+    n = F.length(text)
+    shape = ((n == 19) | ((n >= 21) & (n <= 26) & (F.substring(text, 20, 1) == "."))) & \
+        (F.substring(text, 3, 1) == "/") & (F.substring(text, 6, 1) == "/") & \
+        (F.substring(text, 11, 1) == " ") & (F.substring(text, 14, 1) == ":") & (F.substring(text, 17, 1) == ":")
+    iso = F.concat(F.substring(text, 7, 4), F.lit("-"), F.substring(text, 4, 2), F.lit("-"),
+                   F.substring(text, 1, 2), F.substring(text, 11, 16))
+    return F.when(shape, iso.try_cast("timestamp_ntz"))
 
 
 def repair_decimal(text: Column) -> Column:

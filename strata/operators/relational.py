@@ -44,6 +44,19 @@ def min_support(df: DataFrame, user: str, item: str, threshold: int = 10) -> Dat
     return df.join(users, user, "left_semi").join(items, item, "left_semi").select(*df.columns)
 
 
+def drop_copies(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """Remove repeated rows (rows equal on ``keys``, or on all columns).
+
+    Repeats are rare in raw feeds, so a map-side partial de-duplication
+    would hash nearly every row and remove almost none. Hash-partitioning
+    on the key first lets the de-duplication run once, after the single
+    shuffle, spread over all reducers.
+    """
+    cols = list(keys) if keys else df.columns
+    spread = df.repartition(*[F.col(c) for c in cols])
+    return spread.dropDuplicates(cols) if keys else spread.distinct()
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The one row per key that sorts first by ``order`` (e.g. latest fetch)."""
     w = Window.partitionBy(*keys).orderBy(*order)

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
@@ -28,6 +27,9 @@ from pyspark.sql import functions as F
 from strata.functions.times import (clock_text, combine_date_time, hours_since, is_decimal, minute_of_day,
                                     repair_decimal)
 from strata.operators import profile
+from strata.operators.ml import (confusion_matrix, hash_folds, hash_split, regression_errors, run_concurrently,
+                                 stratified_folds)
+from strata.operators.timeseries import linear_trend
 from strata.operators.windows import centered_mean, centered_weighted_mean, ema
 from strata.session import cut_lineage, output_path
 from strata.sources import io
@@ -221,14 +223,8 @@ def glucose_smoothing(spark: SparkSession, base: str) -> DataFrame:
 
 def glucose_trend(spark: SparkSession, base: str) -> DataFrame:
     """Least-squares line of glucose against hours since the study start, per subject."""
-    r = readings(spark, base).where(F.col("reading_ts").isNotNull() & F.col("glucose").isNotNull())
-    t = hours_since(F.col("reading_ts"), STUDY_START)
-    g = r.select(*KEYS, t.alias("t"), "glucose").groupBy(*KEYS).agg(
-        F.count("*").alias("n"), F.regr_slope("glucose", "t").alias("slope"),
-        F.regr_intercept("glucose", "t").alias("intercept"), F.min("t").alias("_lo"), F.max("t").alias("_hi"))
-    varied = F.col("_lo") < F.col("_hi")
-    return g.select(*KEYS, "n", F.when(varied, F.col("slope")).alias("slope"),
-                    F.when(varied, F.col("intercept")).alias("intercept"))
+    r = readings(spark, base).select(*KEYS, hours_since(F.col("reading_ts"), STUDY_START).alias("t"), "glucose")
+    return linear_trend(r, KEYS, "t", "glucose")
 
 
 # ---------------------------------------------------------------- grid, features and the classifier
@@ -284,21 +280,6 @@ def glucose_window_features(spark: SparkSession, base: str) -> DataFrame:
 FEATURES = ["mean", "min", "max", "std", "range"]
 
 
-def _stratified_folds(df: DataFrame, label: str, folds: int, seed: int) -> DataFrame:
-    w = Window.partitionBy(label).orderBy(F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns]))
-    return df.withColumn("_fold", F.pmod(F.row_number().over(w), F.lit(folds)))
-
-
-def confusion(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """Count per (actual, predicted) over classes 0 and 1, zero cells included."""
-    spark = pred.sparkSession
-    cells = spark.createDataFrame([(a, p) for a in (0, 1) for p in (0, 1)], "actual int, predicted int")
-    counts = pred.groupBy(F.col(label).cast("int").alias("actual"),
-                          F.col(prediction).cast("int").alias("predicted")).agg(F.count("*").alias("n"))
-    return cells.join(counts, ["actual", "predicted"], "left").select(
-        "actual", "predicted", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
-
-
 def _forest_run(feats: DataFrame, held_out: DataFrame, seed: int) -> tuple[DataFrame, float, float]:
     marked = feats.join(held_out.select("subject", F.lit(True).alias("_held")).distinct(), "subject", "left")
     is_test = (F.col("day") == 4) | F.coalesce(F.col("_held"), F.lit(False))
@@ -308,7 +289,7 @@ def _forest_run(feats: DataFrame, held_out: DataFrame, seed: int) -> tuple[DataF
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         RandomForestClassifier(labelCol="label", numTrees=100, featureSubsetStrategy="sqrt", maxDepth=30,
                                seed=seed)])
-    folds = _stratified_folds(train, "label", 5, seed)
+    folds = stratified_folds(train, "label", 5, seed)
     acc = MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy")
 
     def fold_score(f: int):
@@ -318,16 +299,14 @@ def _forest_run(feats: DataFrame, held_out: DataFrame, seed: int) -> tuple[DataF
         fit = model.fit(folds.where(F.col("_fold") != f).drop("_fold"))
         return acc.evaluate(fit.transform(held))
 
-    # The fold fits are independent Spark jobs; submitting them from
-    # threads lets the scheduler run them side by side.
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        final_future = pool.submit(model.fit, train)
-        cv_scores = [s for s in pool.map(fold_score, range(5)) if s is not None]
-        final = final_future.result()
+    # The fold fits are independent Spark jobs, run side by side.
+    outcomes = run_concurrently([lambda: model.fit(train)] + [lambda f=f: fold_score(f) for f in range(5)])
+    final = outcomes[0]
+    cv_scores = [s for s in outcomes[1:] if s is not None]
     pred = final.transform(test)
     test_acc = acc.evaluate(pred) if test.limit(1).count() else float("nan")
     cv_acc = sum(cv_scores) / len(cv_scores) if cv_scores else float("nan")
-    return confusion(pred), cv_acc, test_acc
+    return confusion_matrix(pred), cv_acc, test_acc
 
 
 def cohort_classifier(spark: SparkSession, base: str, held_out: list[str] | None = None, seed: int = 1,
@@ -422,15 +401,6 @@ def meal_effect_features(spark: SparkSession, base: str) -> DataFrame:
 REGRESSION_FEATURES = ["glucose_before", "calories", "mean_balance", "mean_quality", "meal_B", "meal_L", "meal_D"]
 
 
-def _errors(pred: DataFrame, name: str) -> DataFrame:
-    y, p = F.col("glucose_after"), F.col("prediction")
-    err = p - y
-    return pred.agg(F.lit(name).alias("model"), F.count("*").alias("n_test"),
-                    F.avg(F.abs(err) / F.greatest(F.abs(y), F.lit(2.220446049250313e-16))).alias("mape"),
-                    F.avg(err * err).alias("mse"), F.sqrt(F.avg(err * err)).alias("rmse"),
-                    F.avg(F.abs(err)).alias("mae"))
-
-
 def meal_effect_regression(spark: SparkSession, base: str, seed: int = 1, boost_rounds: int = 1000,
                            out_dir: str | None = None) -> DataFrame:
     """Model job: forest and boosted trees predict the after-meal reading.
@@ -443,11 +413,8 @@ def meal_effect_regression(spark: SparkSession, base: str, seed: int = 1, boost_
     are returned and the cross-validated errors are written beside them.
     """
     rows = cut_lineage(meal_effect_rows(spark, base), "meal_effect_rows")
-    key = [F.col(c) for c in (*KEYS, "reading_ts", "glucose_after")]
-    u = F.xxhash64(F.lit(seed), *key).bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53)
-    rows = rows.withColumn("_test", u < 0.2).withColumn(
-        "_fold", F.pmod(F.xxhash64(F.lit(seed + 1), *key), F.lit(5)).cast("int"))
-    train, test = rows.where(~F.col("_test")), rows.where(F.col("_test"))
+    key = [*KEYS, "reading_ts", "glucose_after"]
+    train, test = hash_split(rows.withColumn("_fold", hash_folds(key, 5, seed + 1)), key, 0.2, seed)
     assembler = VectorAssembler(inputCols=REGRESSION_FEATURES, outputCol="features")
     models = {
         "forest": RandomForestRegressor(labelCol="glucose_after", numTrees=100, featureSubsetStrategy="all",
@@ -462,13 +429,12 @@ def meal_effect_regression(spark: SparkSession, base: str, seed: int = 1, boost_
         if not part.limit(1).count() or not held.limit(1).count():
             return name, fold, None
         model = Pipeline(stages=[assembler, models[name]]).fit(part)
-        return name, fold, cut_lineage(_errors(model.transform(held), name), f"errors_{name}_{fold}")
+        errors = regression_errors(model.transform(held), "glucose_after", name=name)
+        return name, fold, cut_lineage(errors, f"errors_{name}_{fold}")
 
     jobs = [(name, fold) for name in models for fold in (None, 0, 1, 2, 3, 4)]
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        done = list(pool.map(lambda j: fit(*j), jobs))
-    empty = spark.createDataFrame([], "model string, n_test bigint, mape double, mse double, rmse double, mae double")
-    results = empty
+    done = run_concurrently([lambda j=j: fit(*j) for j in jobs])
+    results = spark.createDataFrame([], "model string, n_test bigint, mape double, mse double, rmse double, mae double")
     cv = []
     for name, fold, errs in done:
         if errs is None:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.text import split_tokens, title_and_year
-from strata.operators.relational import top_k
+from strata.operators.relational import drop_copies, top_k
 from strata.session import output_path
 from strata.sources import io
 from strata.sources.tables import load
@@ -38,7 +38,7 @@ def distinct_ratings(spark: SparkSession, base: str, min_rating: float | None =
     r = load(spark, base, "film_ratings").where(F.col("rating").isNotNull())
     if min_rating is not None:
         r = r.where(F.col("rating") >= min_rating)
-    return r.distinct()
+    return drop_copies(r)
 
 
 def film_titles_frame(films: DataFrame) -> DataFrame:
@@ -205,7 +205,7 @@ def ratings_load_clean(spark: SparkSession, base: str, out_dir: str | None = Non
     out = out_dir or output_path(spark, "ratings")
     films = load(spark, base, "films")
     film_titles_df = film_titles_frame(films)
-    ratings = load(spark, base, "film_ratings").distinct()
+    ratings = drop_copies(load(spark, base, "film_ratings"))
     joined = (ratings.join(film_titles_df, "film_id")
                      .select("film_id", "title", "year", "user_id", "rating", "rated_at"))
     io.write_parquet(joined, posixpath.join(out, "joined_ratings"))

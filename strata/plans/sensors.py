@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.times import parse_day_first, round_hour
 from strata.operators import profile
+from strata.operators.relational import drop_copies
+from strata.operators.timeseries import carry_forward, fill_gaps
 from strata.operators.windows import (centered_mean, lag_difference, rolling_mean, rolling_std, standardize)
 from strata.session import output_path
 from strata.sources import io
@@ -48,7 +50,7 @@ def _kept_type(c: str) -> str:
 
 def clean_summary(spark: SparkSession, base: str) -> DataFrame:
     """Distinct summary rows, time parsed, kept measures with sentinels and glitches made NULL."""
-    raw = load(spark, base, "sensor_summary", *REC, "time", *KEPT).dropDuplicates([*REC, "time"])
+    raw = drop_copies(load(spark, base, "sensor_summary", *REC, "time", *KEPT), [*REC, "time"])
     cols = []
     for c in KEPT:
         v = F.col(c)
@@ -129,7 +131,7 @@ def sensor_constant_columns(spark: SparkSession, base: str) -> DataFrame:
     column; the per-recording result (one row per recording) is unpivoted
     and summarised per column.
     """
-    raw = load(spark, base, "sensor_summary").dropDuplicates([*REC, "time"])
+    raw = drop_copies(load(spark, base, "sensor_summary"), [*REC, "time"])
     per_rec = raw.groupBy(*REC).agg(*[x for c in SENSOR_SUMMARY_COLUMNS for x in (
         F.min(F.col(c).cast("double")).alias(f"{c}__min"), F.max(F.col(c).cast("double")).alias(f"{c}__max"),
         F.count(c).alias(f"{c}__n"))])
@@ -147,9 +149,8 @@ def minute_grid(spark: SparkSession, base: str) -> DataFrame:
     s = clean_summary(spark, base).where(F.col("ts").isNotNull())
     s = s.withColumn("minute_start", F.date_trunc("minute", "ts"))
     means = s.groupBy(*REC, "minute_start").agg(F.avg("hr").alias("hr_mean"))
-    grid = fill_gaps(means, F.lit(True), "minute_start", "INTERVAL 1 MINUTE", ["hr_mean"])
-    filled = Window.partitionBy(*REC).orderBy("minute_start").rowsBetween(Window.unboundedPreceding, 0)
-    return grid.withColumn("hr_filled", F.last("hr_mean", ignorenulls=True).over(filled))
+    grid = fill_gaps(means, REC, "minute_start", "INTERVAL 1 MINUTE", ["hr_mean"])
+    return grid.withColumn("hr_filled", carry_forward(REC, "minute_start", "hr_mean"))
 
 
 def summary_resample(spark: SparkSession, base: str) -> DataFrame:
@@ -159,7 +160,7 @@ def summary_resample(spark: SparkSession, base: str) -> DataFrame:
 
 def summary_skip_warmup(spark: SparkSession, base: str, skip: int = WARMUP_ROWS) -> DataFrame:
     """Each recording's rows after the first ``skip`` (the device warm-up), numbered in time order."""
-    raw = load(spark, base, "sensor_summary").dropDuplicates([*REC, "time"])
+    raw = drop_copies(load(spark, base, "sensor_summary"), [*REC, "time"])
     raw = raw.withColumn("ts", parse_day_first(F.col("time"))).where(F.col("ts").isNotNull())
     order = [F.col("ts"), F.col("hr").asc_nulls_first()] + [F.col(c) for c in ["time", *SENSOR_SUMMARY_COLUMNS]]
     numbered = raw.withColumn("position", F.row_number().over(Window.partitionBy(*REC).orderBy(*order)))
@@ -200,7 +201,7 @@ def wave_samples(spark: SparkSession, base: str, channel: str | None = None) ->
     w = load(spark, base, "waveforms")
     if channel is not None:
         w = w.where(F.col("channel") == channel)
-    w = w.dropDuplicates([*REC, "channel", "time"])
+    w = drop_copies(w, [*REC, "channel", "time"])
     return w.withColumn("ts", parse_day_first(F.col("time"))).where(F.col("ts").isNotNull())
 
 
@@ -225,30 +226,7 @@ def align_frame(samples: DataFrame) -> DataFrame:
         F.stddev_samp(on("breathing", "breathing")).alias("b_wf_std"),
         F.avg(on("ecg", "ecg")).alias("ecg_wf_mean"), F.stddev_samp(on("ecg", "ecg")).alias("ecg_wf_std"),
         F.count_if(ch == "accel").alias("_accel"))
-    return fill_gaps(per_second, F.col("_accel") > 0, "second", "INTERVAL 1 SECOND", ALIGNED_COLUMNS)
-
-
-def fill_gaps(rows: DataFrame, in_span, time_col: str, step: str, values: list[str]) -> DataFrame:
-    """Complete each recording's series to every step between its first and last row where ``in_span``.
-
-    One window pass over the (already aggregated) series finds the span and
-    each row's successor; every row inside the span then emits itself and
-    the empty steps up to its successor, with NULL values. No self-join, so
-    the input is computed once.
-    """
-    rec = Window.partitionBy(*REC)
-    nxt = F.lead(time_col).over(rec.orderBy(time_col))
-    t = F.col(time_col)
-    marked = rows.select(*REC, time_col, *values,
-                         F.min(F.when(in_span, t)).over(rec).alias("_a"),
-                         F.max(F.when(in_span, t)).over(rec).alias("_b"), nxt.alias("_next"))
-    one = F.expr(step)
-    stop = F.least(F.coalesce(F.col("_next"), F.col("_b") + one), F.col("_b") + one) - one
-    kept = marked.where(t.between(F.col("_a"), F.col("_b")))
-    filled = kept.select(*REC, *[F.col(v).alias(f"_v_{v}") for v in values], t.alias("_t"),
-                         F.explode(F.sequence(t, stop, one)).alias(time_col))
-    return filled.select(*REC, time_col, *[F.when(F.col(time_col) == F.col("_t"), F.col(f"_v_{v}")).alias(v)
-                                           for v in values])
+    return fill_gaps(per_second, REC, "second", "INTERVAL 1 SECOND", ALIGNED_COLUMNS, F.col("_accel") > 0)
 
 
 def aligned(spark: SparkSession, base: str) -> DataFrame:

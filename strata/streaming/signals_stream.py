@@ -35,11 +35,24 @@ OUT_SCHEMA = ("second timestamp_ntz, " + ", ".join(f"{c} double" for c in ALIGNE
 
 def _update(batch: DataFrame, batch_id: int, raw_path: str, out_path: str) -> None:
     spark = batch.sparkSession
+    batch = batch.persist()
+    try:
+        _store_and_realign(spark, batch, batch_id, raw_path, out_path)
+    finally:
+        batch.unpersist()
+
+
+def _store_and_realign(spark: SparkSession, batch: DataFrame, batch_id: int, raw_path: str,
+                       out_path: str) -> None:
     rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*REC, "batch_id").parquet(raw_path))
     touched = batch.select(*REC).distinct()
-    stored = spark.read.schema(RAW_SCHEMA).parquet(raw_path).join(touched, REC, "left_semi")
+    # A micro-batch touches few recordings; naming them lets the scan skip
+    # every other recording's folder, and the semi join keeps the exact keys.
+    names = [r.recording for r in touched.select("recording").distinct().collect()]
+    stored = (spark.read.schema(RAW_SCHEMA).parquet(raw_path).where(F.col("recording").isin(names))
+              .join(touched, REC, "left_semi"))
     samples = (stored.dropDuplicates([*REC, "channel", "time"])
                      .withColumn("ts", parse_day_first(F.col("time"))).where(F.col("ts").isNotNull()))
     (align_frame(samples).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
