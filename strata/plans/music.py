@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import join_with_blanks
 from strata.operators.extract import extract_profiles, extract_tags
+from strata.operators.ml import from_int_ids, int_id_maps, to_int_ids
 from strata.operators.relational import min_support, resolve_names, top_k, top_k_per_group
 from strata.operators.vectors import approx_cosine_neighbors, group_centroids, pca_scores, top_k_similar
 from strata.session import cut_lineage, output_path, ship_package
@@ -337,9 +338,9 @@ def _als(seed: int, max_iter: int = 10, rank: int = 10) -> ALS:
                regParam=0.1, seed=seed, coldStartStrategy="nan", nonnegative=False)
 
 
-def _als_input(df: DataFrame) -> DataFrame:
-    return df.select(F.col("user_id").cast("int").alias("user_id"),
-                     F.col("artist_id").cast("int").alias("artist_id"), "scaled")
+def _als_input(df: DataFrame, maps: dict) -> DataFrame:
+    """User and artist ids as MLlib's 32-bit ids (re-indexed only if some id does not fit)."""
+    return to_int_ids(df.select("user_id", "artist_id", "scaled"), maps)
 
 
 def factorization_cv(spark: SparkSession, base: str, folds: int = 5, seed: int = 1) -> DataFrame:
@@ -353,10 +354,11 @@ def factorization_cv(spark: SparkSession, base: str, folds: int = 5, seed: int =
     rows = cut_lineage(scale_interactions(spark, base).withColumn(
         "fold", (F.pmod(F.xxhash64(F.lit(seed), "user_id", "artist_id"), F.lit(folds)) + 1).cast("int")),
         "factorization_input")
+    maps = int_id_maps(rows, ["user_id", "artist_id"])
     results = []
     for f in range(1, folds + 1):
-        train = _als_input(rows.where(F.col("fold") != f))
-        test = _als_input(rows.where(F.col("fold") == f))
+        train = _als_input(rows.where(F.col("fold") != f), maps)
+        test = _als_input(rows.where(F.col("fold") == f), maps)
         model = _als(seed).fit(train)
         mean = train.select(F.avg("scaled")).scalar()
         pred = model.transform(test).withColumn(
@@ -385,13 +387,15 @@ def collab_recommend(spark: SparkSession, base: str, n: int = 20, seed: int = 1,
     removed. The recommendations table is written and returned.
     """
     rows = cut_lineage(scale_interactions(spark, base), "collab_input")
-    model = _als(seed).fit(_als_input(rows))
+    maps = int_id_maps(rows, ["user_id", "artist_id"])
+    model = _als(seed).fit(_als_input(rows, maps))
     new_users = distinct_preferences(spark, base).select("user_id").distinct()
     seen = rows.join(new_users, "user_id", "left_semi").select("user_id", "artist_id")
     extra = seen.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    users = (model.userFactors.select(F.col("id").cast("bigint").alias("user_id"), F.col("features").alias("vec"))
-             .join(seen.select("user_id").distinct(), "user_id", "left_semi"))
-    items = model.itemFactors.select(F.col("id").cast("bigint").alias("artist_id"), F.col("features").alias("vec"))
+    users = from_int_ids(model.userFactors.select(F.col("id").alias("user_id"), F.col("features").alias("vec")),
+                         "user_id", maps).join(seen.select("user_id").distinct(), "user_id", "left_semi")
+    items = from_int_ids(model.itemFactors.select(F.col("id").alias("artist_id"), F.col("features").alias("vec")),
+                         "artist_id", maps)
     best = top_k_similar(users, items, n + int(extra), query_id="user_id", cand_id="artist_id", vec="vec",
                          metric="dot", exclude_self=False, out_id="artist_id", score="score")
     unheard = best.join(seen, ["user_id", "artist_id"], "left_anti").drop("rank")

@@ -84,3 +84,15 @@ def test_collab_excludes_heard(spark):
     for r in sorted(recs.collect(), key=lambda r: (r.user_id, r.rank)):
         assert r.score <= prev.get(r.user_id, float("inf")) + 1e-12
         prev[r.user_id] = r.score
+
+
+def test_large_ids_are_reindexed_for_factorisation(spark):
+    from strata.operators.ml import from_int_ids, int_id_maps, to_int_ids
+    df = spark.createDataFrame([(2**40 + 5, 7, 1.0), (3, 2**35, 0.5), (3, 7, 0.2)],
+                               "user_id bigint, artist_id bigint, scaled double")
+    maps = int_id_maps(df, ["user_id", "artist_id"])
+    small = to_int_ids(df, maps)
+    assert dict(small.dtypes)["user_id"] == "int" and dict(small.dtypes)["artist_id"] == "int"
+    back = from_int_ids(from_int_ids(small, "user_id", maps), "artist_id", maps)
+    assert sorted(tuple(r) for r in back.select("user_id", "artist_id", "scaled").collect()) == \
+        sorted(tuple(r) for r in df.collect())
