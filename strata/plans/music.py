@@ -259,6 +259,26 @@ def fit_text_encoder(texts: DataFrame, dim: int = 16):
     return encode
 
 
+def batch_text_encoder(make_predict, batch_size: int = 256):
+    """Wrap a pretrained sentence model as an encoder for :func:`embed_texts`.
+
+    ``make_predict`` is called once per Python worker and returns a function
+    from a NumPy array of texts to a 2-D array of vectors (for example a
+    loaded sentence-transformer's ``encode``). Texts reach it in Arrow
+    batches of ``batch_size``, so the model is loaded once per worker and
+    runs vectorised.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql import types as T
+
+    model = predict_batch_udf(make_predict, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size)
+
+    def encode(df: DataFrame) -> DataFrame:
+        return df.withColumn("embedding", model("text").cast("array<double>"))
+
+    return encode
+
+
 def embed_texts(df: DataFrame, encoder) -> DataFrame:
     """Add an ``embedding`` column from a fitted encoder (a function of a DataFrame with ``text``)."""
     return encoder(df)

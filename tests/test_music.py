@@ -96,3 +96,17 @@ def test_large_ids_are_reindexed_for_factorisation(spark):
     back = from_int_ids(from_int_ids(small, "user_id", maps), "artist_id", maps)
     assert sorted(tuple(r) for r in back.select("user_id", "artist_id", "scaled").collect()) == \
         sorted(tuple(r) for r in df.collect())
+
+
+def test_batch_encoder_runs_model_per_batch(spark):
+    import numpy as np
+
+    def make_predict():
+        # A stand-in model for the test: text length and vowel count.
+        def predict(texts):
+            return np.array([[len(t), sum(ch in "aeiou" for ch in t)] for t in texts], dtype=np.float32)
+        return predict
+
+    df = spark.createDataFrame([(1, "rock, pop"), (2, "jazz")], "artist_id bigint, text string")
+    got = {r.artist_id: r.embedding for r in music.embed_texts(df, music.batch_text_encoder(make_predict)).collect()}
+    assert got == {1: [9.0, 2.0], 2: [4.0, 1.0]}
