@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.text import split_tokens, title_and_year
+from strata.operators.ml import run_concurrently
 from strata.operators.relational import drop_copies, top_k
 from strata.session import output_path
 from strata.sources import io
@@ -247,12 +248,16 @@ def ratings_report_refresh(spark: SparkSession, base: str, out_dir: str | None =
         "most_common_rating": most_common(counts),
         "genre_rating_distribution": genre_rating_counts(ratings, gdf),
     }
-    rows = []
-    for name in REPORTS:
+    def export(name: str) -> tuple[str, int]:
         path = posixpath.join(out, name)
-        rows.append((name, io.export_query(reports[name], path)))
+        written = io.export_query(reports[name], path)
         if name == "rating_distribution":
             io.reload_table(spark, "rating_distribution", path, RATING_DISTRIBUTION_SCHEMA)
+        return name, written
+
+    # Each report is a small job over the same loaded table; submitting them
+    # together keeps the executors busy instead of idling between jobs.
+    rows = run_concurrently([lambda n=n: export(n) for n in REPORTS])
     return spark.createDataFrame(rows, "report string, row_count bigint")
 
 

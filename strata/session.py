@@ -114,6 +114,11 @@ def ship_package(spark: SparkSession) -> None:
     key = sc.applicationId
     if key in _SHIPPED:
         return
+    # Clusters that already ship the package (--py-files) can turn this off.
+    if (_conf(spark, "spark.strata.shipPackage") or "true").lower() == "false" \
+            or "strata" in (_conf(spark, "spark.submit.pyFiles") or ""):
+        _SHIPPED.add(key)
+        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="strata-py-"), "strata.zip")
     with zipfile.ZipFile(archive, "w") as zf:

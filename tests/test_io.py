@@ -22,6 +22,7 @@ def test_delimited_round_trip_replaces(spark):
 
 def test_csv_with_quoted_commas_and_index(spark):
     path = os.path.join(_scratch(), "x.csv")
+    # Made-up addresses for the test, with a quoted comma and a saved index column.
     with open(path, "w") as fh:
         fh.write(',name,price\n0,"Main St, Co. X",100\n1,"Quay",200\n')
     df = io.read_csv(spark, path)

@@ -11,6 +11,7 @@ from strata.operators.windows import rolling_mean, rolling_std
 
 
 def test_resample_matches_pandas_with_gaps(spark):
+    # A made-up reading series for the test.
     base = dt.datetime(2014, 10, 1, 8, 0, 0)
     offsets = [0, 10, 50, 130, 135, 400, 401, 402]  # seconds; minutes 3, 4 and 5 are empty
     values = [1.0, 3.0, None, 8.0, 2.0, 5.0, 6.0, 7.0]
