@@ -209,6 +209,16 @@ def group_means_long(df: DataFrame, key: str, measures: Sequence[str],
     return wide.select(key, F.explode(F.array(*structs)).alias("s")).select("s.measure", key, f"s.{value_name}")
 
 
+def transposed_means(df: DataFrame, key: str, measures: Sequence[str]) -> DataFrame:
+    """One row per measure and one column per group value holding the group's mean.
+
+    Means are aggregated per group first (one row per group), so only that
+    small table is reshaped.
+    """
+    long = group_means_long(df.where(F.col(key).isNotNull()), key, measures)
+    return long.groupBy("measure").pivot(key).agg(F.first("mean_value"))
+
+
 def rank_positions(df: DataFrame, keys: Sequence[str], entity: str, metric: str, name: str) -> Column:
     """0-based position of each entity when its group is sorted by ``metric`` then entity."""
     w = Window.partitionBy(*keys).orderBy(F.col(metric).asc(), F.col(entity).asc())

@@ -80,3 +80,10 @@ def test_pca_matches_numpy(spark):
         row = got[f"t{i}"]
         for j in range(5):
             assert abs(getattr(row, f"pc{j + 1}") - scores[i, j]) < 1e-6
+
+
+def test_transposed_means(spark):
+    df = spark.createDataFrame([("a", 1.0, 10), ("a", 3.0, 20), ("b", 5.0, None), (None, 9.0, 1)],
+                               "kind string, x double, y int")
+    got = {r.measure: (r.a, r.b) for r in profile.transposed_means(df, "kind", ["x", "y"]).collect()}
+    assert got == {"x": (2.0, 5.0), "y": (15.0, None)}
