@@ -57,6 +57,33 @@ def drop_copies(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     return spread.dropDuplicates(cols) if keys else spread.distinct()
 
 
+def positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "position") -> DataFrame:
+    """1-based position of each row within its key, by ``order``, without one task per key.
+
+    A window partitioned by the key would sort a hot key's rows in a single
+    task. Instead the table is sorted globally (range partitioning spreads
+    even one huge key over many tasks), each row gets its partition's
+    running index, the sorted table is written once so those indexes are
+    fixed, per-partition row counts become offsets, and a row's position is
+    its global index minus the first global index of its key.
+    """
+    from strata.session import cut_lineage
+
+    ordered = df.orderBy(*[F.col(k) for k in keys], *order)
+    tagged = cut_lineage(ordered.select("*", F.spark_partition_id().alias("_pid"),
+                                        F.monotonically_increasing_id().alias("_mid")), "positions")
+    # One row per partition: the running total of earlier partitions' rows.
+    offsets = tagged.groupBy("_pid").agg(F.count("*").alias("_n")).select(
+        "_pid", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+                           F.lit(0)).alias("_off"))
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    indexed = tagged.join(F.broadcast(offsets), "_pid").withColumn("_gi", F.col("_off") + local)
+    first = indexed.groupBy(*keys).agg(F.min("_gi").alias("_first"))
+    return (indexed.join(first, list(keys))
+                   .withColumn(name, (F.col("_gi") - F.col("_first") + 1).cast("int"))
+                   .drop("_pid", "_mid", "_off", "_gi", "_first"))
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The one row per key that sorts first by ``order`` (e.g. latest fetch)."""
     w = Window.partitionBy(*keys).orderBy(*order)

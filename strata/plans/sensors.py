@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.times import parse_day_first, round_hour
 from strata.operators import profile
-from strata.operators.relational import drop_copies
+from strata.operators.relational import drop_copies, positions
 from strata.operators.timeseries import carry_forward, fill_gaps
 from strata.operators.windows import (centered_mean, lag_difference, rolling_mean, rolling_std, standardize)
 from strata.session import output_path
@@ -163,8 +163,8 @@ def summary_skip_warmup(spark: SparkSession, base: str, skip: int = WARMUP_ROWS)
     raw = drop_copies(load(spark, base, "sensor_summary"), [*REC, "time"])
     raw = raw.withColumn("ts", parse_day_first(F.col("time"))).where(F.col("ts").isNotNull())
     order = [F.col("ts"), F.col("hr").asc_nulls_first()] + [F.col(c) for c in ["time", *SENSOR_SUMMARY_COLUMNS]]
-    numbered = raw.withColumn("position", F.row_number().over(Window.partitionBy(*REC).orderBy(*order)))
-    return numbered.where(F.col("position") > skip).select(*REC, "ts", F.col("position").cast("int"), "hr", "br")
+    numbered = positions(raw, REC, order)
+    return numbered.where(F.col("position") > skip).select(*REC, "ts", "position", "hr", "br")
 
 
 def hr_seasonal_decompose(spark: SparkSession, base: str, period: int = 60) -> DataFrame:
