@@ -1,8 +1,10 @@
-"""Order-dependent series operators as window expressions.
+"""Order-dependent series operators.
 
-Every operator takes the series keys and a total order and returns a Column
-to select next to the row. Windows are always partitioned by the series
-key; frames count rows, not time.
+The window operators take the series keys and a total order and return a
+Column to select next to the row; their windows are partitioned by the
+series key and use bounded or running row frames, which stream through a
+series without buffering it. Whole-series statistics (``standardize``) are
+grouped aggregations joined back instead of partition-wide windows.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -64,13 +66,15 @@ def rolling_mean(keys, order, col: str, n: int, min_periods: int = 1) -> Column:
 def rolling_std(keys, order, col: str, n: int) -> Column:
     """Trailing sample deviation of the non-NULL values among the current and ``n - 1`` previous rows.
 
-    Computed from running sums of values centred on the series mean,
-    differenced ``n`` rows apart, so the cost per row does not grow with
-    ``n``. NULL below two values.
+    Computed from running sums of values centred on the series' first
+    value, differenced ``n`` rows apart, so the cost per row does not grow
+    with ``n``. NULL below two values.
     """
     w = _w(keys, order)
     running = w.rowsBetween(Window.unboundedPreceding, 0)
-    centre = F.avg(col).over(Window.partitionBy(*keys))
+    # Centre on the series' first value: a running frame, so nothing is
+    # buffered, and it is constant over every row that has a value.
+    centre = F.first(col, ignorenulls=True).over(running)
     x = F.col(col) - centre
     c = F.count(col).over(running)
     s1 = F.coalesce(F.sum(x).over(running), F.lit(0.0))
@@ -96,8 +100,17 @@ def slice_rows(keys, order, start: int = 0, stop: int | None = None, step: int =
     return cond
 
 
-def standardize(keys, col: str) -> Column:
-    """z-score with the population deviation of the series; NULL for NULL or zero deviation."""
-    w = Window.partitionBy(*keys)
-    sd = F.stddev_pop(col).over(w)
-    return F.when(sd > 0, (F.col(col) - F.avg(col).over(w)) / sd)
+def standardize(df: DataFrame, keys: Sequence[str], cols: dict[str, str]) -> DataFrame:
+    """Add z-scores ``{new: source}`` using each series' mean and population deviation.
+
+    NULL for a NULL value or a zero deviation. The statistics are a grouped
+    aggregation (combined map-side, one row per series) joined back, rather
+    than a window that would hold each series in one task.
+    """
+    stats = df.groupBy(*keys).agg(*[x for src in cols.values() for x in (
+        F.avg(src).alias(f"_m_{src}"), F.stddev_pop(src).alias(f"_s_{src}"))])
+    joined = df.join(stats, list(keys))
+    out = joined.select(*df.columns, *[
+        F.when(F.col(f"_s_{src}") > 0, (F.col(src) - F.col(f"_m_{src}")) / F.col(f"_s_{src}")).alias(new)
+        for new, src in cols.items()])
+    return out

@@ -253,9 +253,9 @@ def aligned_signal_windows(spark: SparkSession, base: str) -> DataFrame:
 
 def signal_standardize(spark: SparkSession, base: str) -> DataFrame:
     """Per-recording z-scores of the aligned breathing and ECG means (population deviation)."""
-    a = aligned(spark, base)
-    return a.select(*REC, "second", standardize(REC, "b_wf_mean").alias("b_z"),
-                    standardize(REC, "ecg_wf_mean").alias("ecg_z"))
+    a = aligned(spark, base).select(*REC, "second", "b_wf_mean", "ecg_wf_mean")
+    return standardize(a, REC, {"b_z": "b_wf_mean", "ecg_z": "ecg_wf_mean"}).select(
+        *REC, "second", "b_z", "ecg_z")
 
 
 def sensor_time_slice(spark: SparkSession, base: str, channel: str = "breathing",
