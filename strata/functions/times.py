@@ -49,9 +49,28 @@ def is_decimal(text: Column) -> Column:
     return F.coalesce(F.trim(text).rlike(DECIMAL), F.lit(False))
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal (built from text, so no time zone is applied)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+EPOCH = dt.datetime(1970, 1, 1)
+
+
+def floor_time(ts: Column, seconds: int) -> Column:
+    """Start of the ``seconds``-long bucket holding ``ts`` (timestamp_ntz in, timestamp_ntz out).
+
+    Plain microsecond arithmetic from the epoch: unlike ``date_trunc``, the
+    result stays zone-less and never depends on the session time zone.
+    """
+    epoch = ntz(EPOCH)
+    us = F.timestamp_diff("MICROSECOND", epoch, ts)
+    return F.timestamp_add("MICROSECOND", us - F.pmod(us, F.lit(seconds * 1_000_000)), epoch)
+
+
 def hours_since(ts: Column, origin: dt.datetime) -> Column:
     """Hours (with fraction) from ``origin`` to ``ts``."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(origin).cast("timestamp_ntz"), ts)
+    micros = F.timestamp_diff("MICROSECOND", ntz(origin), ts)
     return micros / 3.6e9
 
 

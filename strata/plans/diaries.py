@@ -24,8 +24,8 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.times import (clock_text, combine_date_time, hours_since, is_decimal, minute_of_day,
-                                    repair_decimal)
+from strata.functions.times import (clock_text, combine_date_time, floor_time, hours_since, is_decimal,
+                                    minute_of_day, ntz, repair_decimal)
 from strata.operators import profile
 from strata.operators.ml import (confusion_matrix, hash_folds, hash_split, regression_errors, run_concurrently,
                                  stratified_folds)
@@ -232,7 +232,7 @@ def glucose_trend(spark: SparkSession, base: str) -> DataFrame:
 def shifted_readings(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """(readings moved onto the study calendar, per-subject day shift)."""
     r = raw_readings(spark, base).where(F.col("reading_ts").isNotNull())
-    start = F.lit(STUDY_START).cast("timestamp_ntz")
+    start = ntz(STUDY_START)
     first = r.groupBy(*KEYS).agg(F.min("reading_ts").alias("_first"))
     behind = F.timestamp_diff("MICROSECOND", F.col("_first"), start)
     shift = first.select(*KEYS, F.when(behind > 0, F.ceil(behind / 86_400_000_000)).otherwise(F.lit(0))
@@ -244,9 +244,9 @@ def shifted_readings(spark: SparkSession, base: str) -> tuple[DataFrame, DataFra
 
 def hourly_grid(spark: SparkSession, base: str) -> DataFrame:
     moved, _ = shifted_readings(spark, base)
-    start, end = F.lit(STUDY_START).cast("timestamp_ntz"), F.lit(GRID_END).cast("timestamp_ntz")
+    start, end = ntz(STUDY_START), ntz(GRID_END)
     hours = (moved.where(F.col("glucose").isNotNull())
-                  .withColumn("hour_start", F.date_trunc("hour", "reading_ts"))
+                  .withColumn("hour_start", floor_time(F.col("reading_ts"), 3600))
                   .where(F.col("hour_start").between(start, end))
                   .groupBy(*KEYS, "hour_start").agg(F.avg("glucose").alias("hour_mean")))
     subjects = load(spark, base, "glucose_log", *KEYS).distinct()
@@ -260,7 +260,7 @@ def glucose_hourly_grid(spark: SparkSession, base: str) -> DataFrame:
 
 
 def window_features(grid: DataFrame, hours: int) -> DataFrame:
-    start = F.lit(STUDY_START).cast("timestamp_ntz")
+    start = ntz(STUDY_START)
     idx = F.floor(hours_since(F.col("hour_start"), STUDY_START) / hours).cast("int")
     b = (grid.where(F.col("hour_mean").isNotNull())
              .withColumn("bucket_start", F.timestamp_add("HOUR", idx * hours, start)))

@@ -17,7 +17,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.times import parse_day_first, round_hour
+from strata.functions.times import floor_time, ntz, parse_day_first, round_hour
 from strata.operators import profile
 from strata.operators.relational import drop_copies, positions
 from strata.operators.timeseries import carry_forward, fill_gaps
@@ -147,7 +147,7 @@ def sensor_constant_columns(spark: SparkSession, base: str) -> DataFrame:
 def minute_grid(spark: SparkSession, base: str) -> DataFrame:
     """(recording keys, minute_start, hr_mean, hr_filled) on a gap-free minute grid."""
     s = clean_summary(spark, base).where(F.col("ts").isNotNull())
-    s = s.withColumn("minute_start", F.date_trunc("minute", "ts"))
+    s = s.withColumn("minute_start", floor_time(F.col("ts"), 60))
     means = s.groupBy(*REC, "minute_start").agg(F.avg("hr").alias("hr_mean"))
     grid = fill_gaps(means, REC, "minute_start", "INTERVAL 1 MINUTE", ["hr_mean"])
     return grid.withColumn("hr_filled", carry_forward(REC, "minute_start", "hr_mean"))
@@ -212,7 +212,7 @@ def align_frame(samples: DataFrame) -> DataFrame:
     channel-conditional aggregates; the per-second table, not the raw
     samples, is joined onto the grid of accel seconds.
     """
-    s = samples.withColumn("second", F.date_trunc("second", "ts"))
+    s = samples.withColumn("second", floor_time(F.col("ts"), 1))
     ch = F.col("channel")
 
     def on(name, col):
@@ -264,7 +264,7 @@ def sensor_time_slice(spark: SparkSession, base: str, channel: str = "breathing"
     """Raw samples of one channel with time in [start, end], both ends included."""
     value = {"accel": "vertical", "breathing": "breathing", "ecg": "ecg"}[channel]
     s = wave_samples(spark, base, channel)
-    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    lo, hi = ntz(start), ntz(end)
     return s.where(F.col("ts").between(lo, hi)).select(*REC, "ts", F.col(value).alias("value"))
 
 
