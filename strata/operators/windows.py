@@ -37,6 +37,11 @@ def centered_weighted_mean(keys, order, col: str) -> Column:
             + F.lead(x, 2).over(w)) / 8.0
 
 
+def ema_depth(alpha: float, tolerance: float = 1e-17) -> int:
+    """Rows back after which a value's weight ``(1-alpha)^K`` in the EMA is below ``tolerance``."""
+    return max(1, math.ceil(math.log(tolerance) / math.log(1.0 - alpha))) if alpha < 1 else 0
+
+
 def ema(keys, order, col: str, alpha: float, tolerance: float = 1e-17) -> Column:
     """Exponential moving average ``e[i] = alpha*x[i] + (1-alpha)*e[i-1]``, seeded by the first value.
 
@@ -45,7 +50,7 @@ def ema(keys, order, col: str, alpha: float, tolerance: float = 1e-17) -> Column
     ``tolerance``, so rows near the start are exact and later rows differ
     from the full recursion by less than ``tolerance`` times the data range.
     """
-    depth = max(1, math.ceil(math.log(tolerance) / math.log(1.0 - alpha))) if alpha < 1 else 0
+    depth = ema_depth(alpha, tolerance)
     frame = _w(keys, order).rowsBetween(-depth, 0)
     values = F.collect_list(F.col(col).cast("double")).over(frame)
     return F.aggregate(F.slice(values, 2, depth + 1), values[0],
@@ -114,3 +119,31 @@ def standardize(df: DataFrame, keys: Sequence[str], cols: dict[str, str]) -> Dat
         F.when(F.col(f"_s_{src}") > 0, (F.col(src) - F.col(f"_m_{src}")) / F.col(f"_s_{src}")).alias(new)
         for new, src in cols.items()])
     return out
+
+
+BLOCK_ROWS = 100_000
+
+
+def block_series(df: DataFrame, pos_col: str, reach_back: int, reach_ahead: int,
+                 block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Cut series into blocks of ``block_rows`` positions, padded for frames that cross a cut.
+
+    Adds ``_blk`` (the block a copy belongs to) and ``_own`` (true for the
+    row's own block). A row also goes, as padding, to the next block when it
+    lies within ``reach_back`` positions of that block's start, and to the
+    previous block when within ``reach_ahead`` of its end. Window operators
+    partitioned by (series keys, ``_blk``) then see every neighbour their
+    frames reach, each block is a bounded task however long the series, and
+    keeping ``_own`` rows gives each row once. ``pos_col`` holds 0- or
+    1-based consecutive positions within the series.
+    """
+    if reach_back >= block_rows or reach_ahead >= block_rows:
+        raise ValueError("frames must be shorter than a block")
+    pos = F.col(pos_col)
+    own = F.floor(pos / block_rows)
+    copies = F.array(
+        F.struct(own.alias("b"), F.lit(True).alias("own")),
+        F.when(pos >= (own + 1) * block_rows - reach_back, F.struct((own + 1).alias("b"), F.lit(False).alias("own"))),
+        F.when(pos < own * block_rows + reach_ahead, F.struct((own - 1).alias("b"), F.lit(False).alias("own"))))
+    return (df.select("*", F.explode(F.filter(copies, lambda c: c.isNotNull())).alias("_copy"))
+              .select("*", F.col("_copy.b").alias("_blk"), F.col("_copy.own").alias("_own")).drop("_copy"))

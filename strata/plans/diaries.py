@@ -30,7 +30,8 @@ from strata.operators import profile
 from strata.operators.ml import (confusion_matrix, hash_folds, hash_split, regression_errors, run_concurrently,
                                  stratified_folds)
 from strata.operators.timeseries import linear_trend
-from strata.operators.windows import centered_mean, centered_weighted_mean, ema
+from strata.operators.relational import positions
+from strata.operators.windows import BLOCK_ROWS, block_series, centered_mean, centered_weighted_mean, ema, ema_depth
 from strata.session import cut_lineage, output_path
 from strata.sources import io
 from strata.sources.tables import load
@@ -210,15 +211,25 @@ def cgm_series(spark: SparkSession, base: str) -> DataFrame:
                                        & F.col("glucose").isNotNull())
 
 
-def glucose_smoothing(spark: SparkSession, base: str) -> DataFrame:
-    """Centred 15 and 30 point means, the 2x4 weighted mean and the 0.9 EMA per subject."""
+def glucose_smoothing(spark: SparkSession, base: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Centred 15 and 30 point means, the 2x4 weighted mean and the 0.9 EMA per subject.
+
+    Readings are numbered within each subject without a per-subject task
+    (:func:`strata.operators.relational.positions`), then cut into padded
+    blocks so every window runs on a bounded slice of a series.
+    """
     s = cgm_series(spark, base).select(*KEYS, "reading_ts", "glucose")
-    order = [F.col("reading_ts"), F.col("glucose")]
-    return s.select(*KEYS, "reading_ts", "glucose",
-                    centered_mean(KEYS, order, "glucose", 15).alias("c15"),
-                    centered_mean(KEYS, order, "glucose", 30).alias("c30"),
-                    centered_weighted_mean(KEYS, order, "glucose").alias("w2x4"),
-                    ema(KEYS, order, "glucose", 0.9).alias("ema"))
+    s = positions(s, KEYS, [F.col("reading_ts"), F.col("glucose")])
+    alpha = 0.9
+    blocks = block_series(s, "position", reach_back=max(14, ema_depth(alpha)), reach_ahead=15,
+                          block_rows=block_rows)
+    keys, order = [*KEYS, "_blk"], [F.col("position")]
+    smoothed = blocks.select(*KEYS, "reading_ts", "glucose", "_own",
+                             centered_mean(keys, order, "glucose", 15).alias("c15"),
+                             centered_mean(keys, order, "glucose", 30).alias("c30"),
+                             centered_weighted_mean(keys, order, "glucose").alias("w2x4"),
+                             ema(keys, order, "glucose", alpha).alias("ema"))
+    return smoothed.where("_own").drop("_own")
 
 
 def glucose_trend(spark: SparkSession, base: str) -> DataFrame:

@@ -21,7 +21,8 @@ from strata.functions.times import floor_time, ntz, parse_day_first, round_hour
 from strata.operators import profile
 from strata.operators.relational import drop_copies, positions
 from strata.operators.timeseries import carry_forward, fill_gaps
-from strata.operators.windows import (centered_mean, lag_difference, rolling_mean, rolling_std, standardize)
+from strata.operators.windows import (BLOCK_ROWS, block_series, centered_mean, lag_difference, rolling_mean,
+                                      rolling_std, standardize)
 from strata.session import output_path
 from strata.sources import io
 from strata.sources.schemas import SENSOR_INT_COLUMNS, SENSOR_SUMMARY_COLUMNS
@@ -240,15 +241,29 @@ def align_signals(spark: SparkSession, base: str, out_dir: str | None = None) ->
     return spark.read.schema(ALIGNED_SCHEMA).parquet(path).select(*REC, "second", *ALIGNED_COLUMNS)
 
 
-def aligned_signal_windows(spark: SparkSession, base: str) -> DataFrame:
-    """Lag differences and trailing rolling statistics of the aligned breathing and ECG means."""
-    a = aligned(spark, base)
-    order = [F.col("second")]
-    return a.select(*REC, "second",
-                    lag_difference(REC, order, "b_wf_mean", 1).alias("b_diff1"),
-                    lag_difference(REC, order, "b_wf_mean", 25).alias("b_diff25"),
-                    rolling_mean(REC, order, "b_wf_mean", 25, 1).alias("b_roll25"),
-                    rolling_std(REC, order, "ecg_wf_mean", 1500).alias("ecg_roll_std1500"))
+def aligned_signal_windows(spark: SparkSession, base: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Lag differences and trailing rolling statistics of the aligned breathing and ECG means.
+
+    The 1 Hz grid has no gaps, so a row's position is its offset in seconds
+    from the recording's first second; recordings are cut into blocks
+    padded with the 1500 seconds the widest frame reaches back, so no
+    window holds a whole recording.
+    """
+    return signal_windows(aligned(spark, base), block_rows)
+
+
+def signal_windows(a: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The lag and rolling columns of :func:`aligned_signal_windows` for any gap-free 1 Hz table."""
+    start = a.groupBy(*REC).agg(F.min("second").alias("_start"))
+    a = a.join(start, REC).withColumn("_pos", F.timestamp_diff("SECOND", F.col("_start"), F.col("second")))
+    blocks = block_series(a, "_pos", reach_back=1500, reach_ahead=0, block_rows=block_rows)
+    keys, order = [*REC, "_blk"], [F.col("second")]
+    out = blocks.select(*REC, "second", "_own",
+                        lag_difference(keys, order, "b_wf_mean", 1).alias("b_diff1"),
+                        lag_difference(keys, order, "b_wf_mean", 25).alias("b_diff25"),
+                        rolling_mean(keys, order, "b_wf_mean", 25, 1).alias("b_roll25"),
+                        rolling_std(keys, order, "ecg_wf_mean", 1500).alias("ecg_roll_std1500"))
+    return out.where("_own").drop("_own")
 
 
 def signal_standardize(spark: SparkSession, base: str) -> DataFrame:

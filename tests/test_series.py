@@ -87,3 +87,20 @@ def test_transposed_means(spark):
                                "kind string, x double, y int")
     got = {r.measure: (r.a, r.b) for r in profile.transposed_means(df, "kind", ["x", "y"]).collect()}
     assert got == {"x": (2.0, 5.0), "y": (15.0, None)}
+
+
+def test_blocked_windows_equal_unblocked(spark):
+    from strata.plans import diaries, sensors
+    from tests.conftest import sf_dir
+    from tests.oracle import rows_of
+    base = sf_dir("0.1")
+    assert rows_of(diaries.glucose_smoothing(spark, base, block_rows=37)) == \
+        rows_of(diaries.glucose_smoothing(spark, base))
+    # A made-up gap-free 1 Hz recording of 5000 seconds, long enough to be cut.
+    rng = np.random.default_rng(9)
+    start = dt.datetime(2014, 10, 1)
+    rows = [("c", "s", "r", start + dt.timedelta(seconds=i), float(rng.normal(600, 30)) if i % 97 else None,
+             float(rng.normal(500, 20))) for i in range(5000)]
+    a = spark.createDataFrame(rows, "cohort string, subject string, recording string, second timestamp_ntz, "
+                                    "b_wf_mean double, ecg_wf_mean double")
+    assert rows_of(sensors.signal_windows(a, block_rows=1600), 7) == rows_of(sensors.signal_windows(a), 7)
