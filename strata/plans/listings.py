@@ -160,3 +160,16 @@ def listing_province_prices(spark: SparkSession, base: str) -> DataFrame:
     return (cleaned_listings(spark, base).groupBy("province", "new_build")
             .agg(F.count("*").alias("listings"), F.count("price_amount").alias("priced"),
                  F.avg("price_amount").alias("mean_price")))
+
+
+def listing_price_per_m2(spark: SparkSession, base: str) -> DataFrame:
+    """Median asking price per square metre by county and property type.
+
+    Over cleaned listings with a price, a known county and a positive floor
+    area; the exact median per group comes from one grouped aggregation.
+    """
+    rows = cleaned_listings(spark, base).where(
+        F.col("price_amount").isNotNull() & F.col("county").isNotNull() & (F.col("area_m2") > 0))
+    per_m2 = F.col("price_amount") / F.col("area_m2")
+    return rows.groupBy("county", "property_type").agg(
+        F.count("*").alias("listings"), F.median(per_m2).alias("median_price_per_m2"))

@@ -299,3 +299,14 @@ def waveform_quantiles_approx(spark: SparkSession, base: str, accuracy: int = 10
     return (pairs.groupBy(*REC, "measure").agg(F.count("*").alias("n"), q.alias("_q"))
                  .select(*REC, "measure", "n", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
                          F.col("_q")[2].alias("q75")))
+
+
+def subject_sensor_days(spark: SparkSession, base: str) -> DataFrame:
+    """Per subject and calendar day: hours worn and mean cleaned heart and breathing rate.
+
+    Each summary row is one second of wear, so worn hours are distinct
+    summary rows with a parsed time over 3600.
+    """
+    s = clean_summary(spark, base).where(F.col("ts").isNotNull())
+    return s.groupBy("cohort", "subject", F.to_date("ts").alias("day")).agg(
+        (F.count("*") / 3600.0).alias("worn_hours"), F.avg("hr").alias("mean_hr"), F.avg("br").alias("mean_br"))

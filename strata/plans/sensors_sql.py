@@ -150,3 +150,9 @@ SENSOR_TIME_SLICE_SQL = _WAVES + """
 SELECT cohort, subject, recording, ts, breathing AS value FROM s
 WHERE channel = 'breathing' AND ts BETWEEN TIMESTAMP '2014-10-01 00:00:00' AND TIMESTAMP '2014-10-04 23:59:59.999'
 """
+
+SUBJECT_SENSOR_DAYS_SQL = _CLEAN + """
+SELECT cohort, subject, CAST(ts AS DATE) AS day, count(*) / 3600.0 AS worn_hours, avg(hr) AS mean_hr,
+       avg(br) AS mean_br
+FROM clean WHERE ts IS NOT NULL GROUP BY ALL
+"""

@@ -82,3 +82,18 @@ def test_crawl_resume(spark):
     for r in missing.collect():
         assert r.url not in ok_urls
         assert r.url.endswith(f"from={r.page_no * 20}&pageSize=20")
+
+
+def test_price_per_m2_matches_brute_force(spark):
+    import statistics
+    base = sf_dir("0.1")
+    rows = listings.cleaned_listings(spark, base).collect()
+    groups = {}
+    for r in rows:
+        if r.price_amount is not None and r.county is not None and r.area_m2 is not None and r.area_m2 > 0:
+            groups.setdefault((r.county, r.property_type), []).append(r.price_amount / r.area_m2)
+    got = {(r.county, r.property_type): (r.listings, r.median_price_per_m2)
+           for r in listings.listing_price_per_m2(spark, base).collect()}
+    assert set(got) == set(groups)
+    for k, vals in groups.items():
+        assert got[k][0] == len(vals) and abs(got[k][1] - statistics.median(vals)) < 1e-6

@@ -69,3 +69,8 @@ def test_decompose_parts_add_up(spark):
     for r in rows:
         if r.resid is not None:
             assert abs(r.trend + r.seasonal + r.resid - r.hr) < 1e-9
+
+
+def test_subject_sensor_days_matches_sql(spark):
+    for base in (sf_dir("0.01"), odd_dir()):
+        assert_matches(sensors.subject_sensor_days(spark, base), duck(base), sensors_sql.SUBJECT_SENSOR_DAYS_SQL)
