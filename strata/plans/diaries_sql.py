@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the diary queries that SQL can state."""
+"""DuckDB SQL stating what the diary queries return, where SQL can state it; the tests compare."""
 
 _READINGS = r"""
 WITH g AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the music queries that SQL can state."""
+"""DuckDB SQL stating what the music queries return, where SQL can state it; the tests compare."""
 
 ARTISTS_MISSING_TAGS_SQL = """
 SELECT DISTINCT artist_id, name FROM artists

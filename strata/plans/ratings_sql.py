@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the rating reports.
+"""DuckDB SQL stating what the rating reports return.
 
 Each constant states what the report of the same name returns, over views
 named after the raw tables. Tests compare the Spark results with them.

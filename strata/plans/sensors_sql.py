@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sensor queries that SQL can state."""
+"""DuckDB SQL stating what the sensor queries return, where SQL can state it; the tests compare."""
 
 _KEPT = ["hr", "br", "posture", "activity", "peak_accel", "battery_level", "ecg_amplitude", "ecg_noise",
          "hr_confidence", "vertical_min", "vertical_peak", "lateral_min", "lateral_peak", "sagittal_min",
