@@ -367,41 +367,49 @@ def encoded_meals(spark: SparkSession, base: str) -> DataFrame:
 def meal_effect_rows(spark: SparkSession, base: str) -> DataFrame:
     """After-meal readings with the prior reading and the meals strictly between the two.
 
-    Reading times and meals form one timeline per subject. Each meal takes
-    the last reading time at or before it and the first after it from two
-    running windows; it belongs to the gap only when strictly inside it.
-    Meals are summed per gap end, then joined to the after-meal readings
-    that close each gap.
+    Reading times and meals form one timeline per subject, numbered by the
+    skew-safe :func:`strata.operators.relational.positions` (a reading sorts
+    before a meal at the same time). Consecutive reading times j and j+1
+    bound a run of timeline positions; expanding each run gives exactly one
+    row per meal inside it, which then joins the meals on (subject,
+    position). Every step is a grouped aggregation or an equi-join on fine
+    keys, so no subject's timeline is gathered into one task.
     """
-    r = raw_readings(spark, base).where(F.col("reading_ts").isNotNull() & F.col("glucose").isNotNull())
+    return meal_effect_frame(raw_readings(spark, base), encoded_meals(spark, base))
+
+
+def meal_effect_frame(readings_df: DataFrame, meals: DataFrame) -> DataFrame:
+    """:func:`meal_effect_rows` over given readings (cohort, subject, reading_ts, glucose, type)
+    and encoded meals (cohort, subject, meal_ts, calories, balance, quality)."""
+    r = readings_df.where(F.col("reading_ts").isNotNull() & F.col("glucose").isNotNull())
     times = r.groupBy(*KEYS, "reading_ts").agg(F.max("glucose").alias("_g"))
-    by_time = Window.partitionBy(*KEYS).orderBy("reading_ts")
-    times = times.select(*KEYS, "reading_ts", F.lag("reading_ts").over(by_time).alias("prior_ts"),
-                         F.lag("_g").over(by_time).alias("glucose_before"))
-    meals = encoded_meals(spark, base)
+    values = ["calories", "balance", "quality"]
     events = (times.select(*KEYS, F.col("reading_ts").alias("ts"), F.lit(0).alias("kind"),
-                           F.col("reading_ts").alias("_r"), *[F.lit(None).cast("double").alias(c) for c in
-                                                             ("calories", "balance", "quality")])
-              .unionByName(meals.select(*KEYS, F.col("meal_ts").alias("ts"), F.lit(1).alias("kind"),
-                                        F.lit(None).cast("timestamp_ntz").alias("_r"),
-                                        "calories", "balance", "quality")))
-    up = Window.partitionBy(*KEYS).orderBy("ts", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    down = Window.partitionBy(*KEYS).orderBy(F.col("ts").desc(), F.col("kind").desc()) \
-        .rowsBetween(Window.unboundedPreceding, 0)
-    placed = (events.withColumn("_before", F.last("_r", ignorenulls=True).over(up))
-                    .withColumn("_after", F.last("_r", ignorenulls=True).over(down))
-                    .where((F.col("kind") == 1) & (F.col("_before") < F.col("ts")) & (F.col("ts") < F.col("_after"))))
-    gaps = placed.groupBy(*KEYS, F.col("_after").alias("reading_ts")).agg(
+                           *[F.lit(None).cast("double").alias(c) for c in values])
+              .unionByName(meals.select(*KEYS, F.col("meal_ts").alias("ts"), F.lit(1).alias("kind"), *values)))
+    timeline = positions(events, KEYS, [F.col("ts"), F.col("kind")] + [F.col(c) for c in values], "_at")
+    stops = timeline.where(F.col("kind") == 0).select(*KEYS, "ts", "_at")
+    order = positions(times.select(*KEYS, F.col("reading_ts").alias("ts"), "_g"), KEYS, [F.col("ts")], "_j")
+    prior = order.join(stops, [*KEYS, "ts"]).select(*KEYS, F.col("_j"), F.col("ts").alias("prior_ts"),
+                                                    F.col("_g").alias("glucose_before"), F.col("_at").alias("_a0"))
+    after = order.join(stops, [*KEYS, "ts"]).select(*KEYS, (F.col("_j") - 1).alias("_j"),
+                                                    F.col("ts").alias("reading_ts"), F.col("_at").alias("_a1"))
+    gaps = prior.join(after, [*KEYS, "_j"])
+    slots = gaps.where(F.col("_a1") - F.col("_a0") > 1).select(
+        *KEYS, "prior_ts", "reading_ts", F.explode(F.sequence(F.col("_a0") + 1, F.col("_a1") - 1)).alias("_at"))
+    inside = (slots.join(timeline.where(F.col("kind") == 1).select(*KEYS, "_at", "ts", *values), [*KEYS, "_at"])
+                   .where(F.col("ts") > F.col("prior_ts")))
+    sums = inside.groupBy(*KEYS, "reading_ts").agg(
         F.sum("calories").alias("calories"), F.avg("balance").alias("mean_balance"),
         F.avg("quality").alias("mean_quality"))
-    after = r.where(F.col("type").startswith("A")).select(*KEYS, "reading_ts", F.col("glucose").alias("glucose_after"),
-                                                          "type")
+    closing = r.where(F.col("type").startswith("A")).select(*KEYS, "reading_ts", F.col("glucose").alias("glucose_after"),
+                                                            "type")
     meal = F.substring("type", 2, 1)
-    return (after.join(times.where(F.col("prior_ts").isNotNull()), [*KEYS, "reading_ts"])
-                 .join(gaps, [*KEYS, "reading_ts"])
-                 .select(*KEYS, "reading_ts", "glucose_after", "glucose_before", "calories", "mean_balance",
-                         "mean_quality", meal.alias("meal"),
-                         *[(meal == x).cast("int").alias(f"meal_{x}") for x in ("B", "L", "D")]))
+    return (closing.join(gaps.select(*KEYS, "reading_ts", "glucose_before"), [*KEYS, "reading_ts"])
+                   .join(sums, [*KEYS, "reading_ts"])
+                   .select(*KEYS, "reading_ts", "glucose_after", "glucose_before", "calories", "mean_balance",
+                           "mean_quality", meal.alias("meal"),
+                           *[(meal == x).cast("int").alias(f"meal_{x}") for x in ("B", "L", "D")]))
 
 
 def meal_effect_features(spark: SparkSession, base: str) -> DataFrame:

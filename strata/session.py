@@ -26,7 +26,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Stored pages are large; keep Arrow batches for the pandas stages small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }

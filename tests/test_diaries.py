@@ -46,8 +46,7 @@ def test_smoothing_matches_sql_and_recursion(spark, base):
 def test_window_examples(spark):
     df = spark.createDataFrame([("a", i, float(i)) for i in range(1, 7)], "k string, i int, x double")
     order = [F.col("i")]
-    got = [r.c for r in df.select(centered_mean(["k"], order, "x", 4).alias("c")).orderBy("i").collect()] \
-        if False else [r.c for r in df.select("i", centered_mean(["k"], order, "x", 4).alias("c")).orderBy("i").collect()]
+    got = [r.c for r in df.select("i", centered_mean(["k"], order, "x", 4).alias("c")).orderBy("i").collect()]
     assert got == [None, 2.5, 3.5, 4.5, None, None]
     e = [r.e for r in spark.createDataFrame([("a", 1, 10.0), ("a", 2, 20.0), ("a", 3, 30.0)], "k string, i int, x double")
          .select("i", ema(["k"], order, "x", 0.9).alias("e")).orderBy("i").collect()]
@@ -79,3 +78,56 @@ def test_subject_choice_and_meal_features_run(spark):
         assert len({(r.cohort, r.subject) for r in t}) == len(t)
         for r in diaries.meal_effect_features(spark, base).collect():
             assert r.glucose_before is not None and r.meal in ("B", "L", "D")
+
+
+def _brute_meal_effects(readings, meals):
+    out = []
+    for (c, s) in {(r[0], r[1]) for r in readings}:
+        rs = [r for r in readings if (r[0], r[1]) == (c, s) and r[2] is not None and r[3] is not None]
+        times = sorted({r[2] for r in rs})
+        best = {t: max(r[3] for r in rs if r[2] == t) for t in times}
+        for r in rs:
+            if not r[4].startswith("A"):
+                continue
+            earlier = [t for t in times if t < r[2]]
+            if not earlier:
+                continue
+            prior = earlier[-1]
+            between = [m for m in meals if (m[0], m[1]) == (c, s) and prior < m[2] < r[2]]
+            if not between:
+                continue
+            out.append((c, s, r[2], r[3], best[prior], float(sum(m[3] for m in between)),
+                        sum(m[4] for m in between) / len(between), sum(m[5] for m in between) / len(between), r[4][1]))
+    return sorted(out)
+
+
+def test_meal_effects_match_brute_force(spark):
+    import datetime as dt
+    import random
+    rnd = random.Random(3)
+    t0 = dt.datetime(2014, 10, 1)
+    # Made-up diaries for the test: readings every few minutes with repeats at the same time,
+    # meals landing exactly on reading times, before the first and after the last reading.
+    readings, meals = [], []
+    for subj in ("a", "b"):
+        for i in range(120):
+            ts = t0 + dt.timedelta(minutes=7 * i + rnd.choice([0, 0, 3]))
+            kind = rnd.choice(["BB", "AB", "BL", "AL", "BD", "AD", "cgm"])
+            readings.append(("h", subj, ts, float(rnd.randint(40, 120)) / 10, kind))
+            if rnd.random() < 0.15:
+                readings.append(("h", subj, ts, float(rnd.randint(40, 120)) / 10, "AB"))
+        for i in range(60):
+            ts = t0 + dt.timedelta(minutes=rnd.randint(-30, 7 * 125))
+            if rnd.random() < 0.2:
+                ts = rnd.choice(readings)[2]
+            meals.append(("h", subj, ts, float(rnd.randint(100, 900)), float(rnd.choice([0, 1])),
+                          float(rnd.choice([0, 2, 3]))))
+    rdf = spark.createDataFrame(readings, "cohort string, subject string, reading_ts timestamp_ntz, glucose double, type string")
+    mdf = spark.createDataFrame(meals, "cohort string, subject string, meal_ts timestamp_ntz, calories double, "
+                                       "balance double, quality double")
+    got = sorted((r.cohort, r.subject, r.reading_ts, r.glucose_after, r.glucose_before, r.calories,
+                  round(r.mean_balance, 9), round(r.mean_quality, 9), r.meal)
+                 for r in diaries.meal_effect_frame(rdf, mdf).collect())
+    want = [w[:6] + (round(w[6], 9), round(w[7], 9), w[8]) for w in _brute_meal_effects(readings, meals)]
+    assert len(want) > 20
+    assert got == want
