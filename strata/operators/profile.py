@@ -150,26 +150,23 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
     """Equal-width bin counts of the non-NULL values of ``col``, empty bins included.
 
     Bin ``i`` covers ``[lo + i*w, lo + (i+1)*w)``; the last bin also holds the
-    maximum. A constant column gives one bin holding every value.
+    maximum. A constant column gives one bin holding every value. The data
+    is read once, into counts per distinct value (combined map-side); the
+    bounds and the bins are computed from that small table.
     """
-    v = df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
-    bounds = v.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    # Scalar subqueries: the bounds are computed once and read as constants.
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
+    counts = (df.select(F.col(col).cast("double").alias("v")).where(F.col("v").isNotNull())
+                .groupBy("v").agg(F.count("*").alias("n")))
+    bounds = counts.agg(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi")).alias("b")).scalar()
+    lo, hi = bounds["lo"], bounds["hi"]
     w = (hi - lo) / bins
-    idx = F.when(hi == lo, F.lit(0)).otherwise(
-        F.least(F.floor((F.col("v") - lo) / w), F.lit(bins - 1)).cast("int"))
-    counted = v.select(idx.alias("bin")).groupBy("bin").agg(F.count("*").alias("count"))
+    idx = F.when(hi == lo, F.lit(0)).otherwise(F.least(F.floor((F.col("v") - lo) / w), F.lit(bins - 1)).cast("int"))
+    binned = counts.select(idx.alias("bin"), "n").groupBy("bin").agg(F.sum("n").alias("count"))
     b = F.col("bin")
-    grid = bounds.select(
-        "lo", "hi",
-        F.explode(F.when(F.col("hi") == F.col("lo"), F.array(F.lit(0)))
-                  .otherwise(F.sequence(F.lit(0), F.lit(bins - 1)))).alias("bin"))
-    width = (F.col("hi") - F.col("lo")) / bins
-    lower = F.when(F.col("hi") == F.col("lo"), F.col("lo")).otherwise(F.col("lo") + b * width)
-    upper = F.when(F.col("hi") == F.col("lo"), F.col("lo")).otherwise(
-        F.when(b == bins - 1, F.col("hi")).otherwise(F.col("lo") + (b + 1) * width))
-    return (grid.join(counted, "bin", "left")
+    grid = counts.limit(1).select(
+        F.explode(F.when(hi == lo, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(bins - 1)))).alias("bin"))
+    lower = F.when(hi == lo, lo).otherwise(lo + b * w)
+    upper = F.when(hi == lo, lo).otherwise(F.when(b == bins - 1, hi).otherwise(lo + (b + 1) * w))
+    return (grid.join(binned, "bin", "left")
                 .select(b.cast("int").alias("bin"), lower.alias("lower"), upper.alias("upper"),
                         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))
 
