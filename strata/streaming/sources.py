@@ -28,12 +28,14 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def state_paths(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
+def state_paths(spark: SparkSession, job: str, source: str, version: int = 1) -> tuple[str, str]:
     """(checkpoint folder, result folder) of a streaming job reading ``source``.
 
     Both are keyed by the source path, so the same job over another input
-    keeps separate progress and state instead of mixing the two.
+    keeps separate progress and state instead of mixing the two, and by the
+    job's state-layout ``version``, so a changed query starts fresh instead
+    of failing on an incompatible checkpoint.
     """
-    key = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    key = hashlib.sha1(f"{version}:{source.rstrip('/')}".encode()).hexdigest()[:12]
     return (posixpath.join(checkpoint_root(spark), "streams", f"{job}-{key}"),
             output_path(spark, "streams", f"{job}-{key}"))
