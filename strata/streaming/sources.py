@@ -22,12 +22,23 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if not _is_dir(spark, path):
         reader = reader.option("pathGlobFilter", posixpath.basename(path))
         path = posixpath.dirname(path)
     return reader.parquet(path)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the path's own file system (local, HDFS, object store)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.getFileStatus(hpath).isDirectory())
+    except Exception:
+        return os.path.isdir(path)
+
+
 def state_paths(spark: SparkSession, job: str, source: str, version: int = 1) -> tuple[str, str]:
     """(checkpoint folder, result folder) of a streaming job reading ``source``.
 
