@@ -8,7 +8,6 @@ column is read once by the scan and never shuffled.
 
 from __future__ import annotations
 
-import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -13,7 +13,6 @@ collaborative factorisation model.
 
 from __future__ import annotations
 
-import posixpath
 
 from pyspark.ml.feature import IDF, HashingTF, Normalizer, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
