@@ -104,16 +104,26 @@ def tag_list(html: str, n: int = 5) -> list[str]:
     return [a.text() for a in parse(html).find_all("a", "tag")[:n]]
 
 
-def extract_tags(pages: DataFrame, key: str = "artist_id", n: int = 5) -> DataFrame:
-    """(key, tag1..tagN) from tag pages with columns (key, html); missing tags are NULL."""
+def _passthrough(pages: DataFrame, keys: list[str]) -> str:
+    types = dict(pages.dtypes)
+    return ", ".join(f"{k} {types[k]}" for k in keys)
+
+
+def extract_tags(pages: DataFrame, key: str | list[str] = "artist_id", n: int = 5) -> DataFrame:
+    """(keys, tag1..tagN) from tag pages with columns (keys, html); missing tags are NULL.
+
+    ``key`` names one or more columns carried through unchanged.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            tags = [tag_list(h, n) if h is not None else [] for h in batch["html"]]
-            yield pd.DataFrame({key: batch[key], "tags": tags})
+            out = batch[keys].copy()
+            out["tags"] = [tag_list(h, n) if h is not None else [] for h in batch["html"]]
+            yield out
 
-    arr = pages.select(key, "html").mapInPandas(run, f"{key} bigint, tags array<string>")
-    return arr.select(key, *[F.try_element_at("tags", F.lit(i)).alias(f"tag{i}") for i in range(1, n + 1)])
+    arr = pages.select(*keys, "html").mapInPandas(run, f"{_passthrough(pages, keys)}, tags array<string>")
+    return arr.select(*keys, *[F.try_element_at("tags", F.lit(i)).alias(f"tag{i}") for i in range(1, n + 1)])
 
 
 def profile_fields(html: str, similar: int = 3) -> tuple:
@@ -128,17 +138,17 @@ def profile_fields(html: str, similar: int = 3) -> tuple:
     return (_text(when), *sims)
 
 
-def extract_profiles(pages: DataFrame, key: str = "artist_id", similar: int = 3) -> DataFrame:
-    """(key, years_active, sim1..simN) from profile pages with columns (key, html)."""
+def extract_profiles(pages: DataFrame, key: str | list[str] = "artist_id", similar: int = 3) -> DataFrame:
+    """(keys, years_active, sim1..simN) from profile pages with columns (keys, html)."""
+    keys = [key] if isinstance(key, str) else list(key)
     names = ["years_active"] + [f"sim{i}" for i in range(1, similar + 1)]
-    schema = f"{key} bigint, " + ", ".join(f"{c} string" for c in names)
+    schema = f"{_passthrough(pages, keys)}, " + ", ".join(f"{c} string" for c in names)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [profile_fields(h, similar) if h is not None else (None,) * (similar + 1)
                     for h in batch["html"]]
-            out = pd.DataFrame(rows, columns=names)
-            out.insert(0, key, batch[key].to_numpy())
-            yield out
+            out = pd.DataFrame(rows, columns=names, index=batch.index)
+            yield pd.concat([batch[keys], out], axis=1)
 
-    return pages.select(key, "html").mapInPandas(run, schema)
+    return pages.select(*keys, "html").mapInPandas(run, schema)

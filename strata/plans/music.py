@@ -41,21 +41,28 @@ def rating_weight(c: Column) -> Column:
 
 # ---------------------------------------------------------------- pages
 
-def _latest_pages(spark: SparkSession, base: str, kind: str) -> tuple[DataFrame, DataFrame]:
-    """(pages with html of ``kind``, winners (page_id, artist_id) per artist)."""
+def _page_rows(spark: SparkSession, base: str, kind: str) -> DataFrame:
+    """Stored pages of ``kind`` that have html, with the columns that pick the latest fetch."""
     pages = load(spark, base, "artist_pages", "page_id", "artist_id", "kind", "fetched_at", "html")
-    usable = pages.where((F.col("kind") == kind) & F.col("html").isNotNull())
-    winners = (usable.groupBy("artist_id")
-                     .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("page_id")))
-    return usable.select("page_id", "html"), winners
+    return pages.where((F.col("kind") == kind) & F.col("html").isNotNull()).drop("kind")
+
+
+def _latest(fields: DataFrame, columns: list[str]) -> DataFrame:
+    """Per artist, the fields of the latest fetch (ties: larger page_id), from the small extracted rows."""
+    best = F.max_by(F.struct(*columns), F.struct("fetched_at", "page_id"))
+    return fields.groupBy("artist_id").agg(best.alias("_b")).select("artist_id", *[f"_b.{c}" for c in columns])
 
 
 def tag_rows(spark: SparkSession, base: str) -> DataFrame:
-    """(artist_id, tag1..tag5) from each artist's latest tag page."""
+    """(artist_id, tag1..tag5) from each artist's latest tag page.
+
+    Pages are parsed where they are scanned, carrying their artist and
+    fetch time; the latest fetch is then chosen among the extracted rows,
+    so the html column is read once and never shuffled.
+    """
     ship_package(spark)
-    pages, winners = _latest_pages(spark, base, "tags")
-    tags = extract_tags(pages, key="page_id", n=5)
-    return tags.join(winners, "page_id").select("artist_id", *TAGS)
+    tags = extract_tags(_page_rows(spark, base, "tags"), key=["page_id", "artist_id", "fetched_at"], n=5)
+    return _latest(tags, TAGS)
 
 
 def artist_tags_extract(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -75,9 +82,9 @@ def artists_missing_tags(spark: SparkSession, base: str) -> DataFrame:
 def artist_profile_extract(spark: SparkSession, base: str) -> DataFrame:
     """(artist_id, years_active, sim1..sim3) from each artist's latest profile page."""
     ship_package(spark)
-    pages, winners = _latest_pages(spark, base, "profile")
-    fields = extract_profiles(pages, key="page_id", similar=3)
-    return fields.join(winners, "page_id").select("artist_id", "years_active", "sim1", "sim2", "sim3")
+    fields = extract_profiles(_page_rows(spark, base, "profile"), key=["page_id", "artist_id", "fetched_at"],
+                              similar=3)
+    return _latest(fields, ["years_active", "sim1", "sim2", "sim3"])
 
 
 # ---------------------------------------------------------------- tag statistics

@@ -110,3 +110,28 @@ def test_batch_encoder_runs_model_per_batch(spark):
     df = spark.createDataFrame([(1, "rock, pop"), (2, "jazz")], "artist_id bigint, text string")
     got = {r.artist_id: r.embedding for r in music.embed_texts(df, music.batch_text_encoder(make_predict)).collect()}
     assert got == {1: [9.0, 2.0], 2: [4.0, 1.0]}
+
+
+@pytest.mark.parametrize("base", [sf_dir("0.1"), odd_dir()], ids=["sf0.1", "odd"])
+def test_latest_page_fields_match_brute_force(spark, base):
+    import pyarrow.parquet as pq
+    from strata.operators.extract import profile_fields, tag_list
+    pages = pq.read_table(f"{base}/artist_pages.parquet").to_pylist()
+    want_tags, want_prof = {}, {}
+    for kind, want in (("tags", want_tags), ("profile", want_prof)):
+        best = {}
+        for p in pages:
+            if p["kind"] == kind and p["html"] is not None:
+                key = (p["fetched_at"], p["page_id"])
+                if p["artist_id"] not in best or key > best[p["artist_id"]][0]:
+                    best[p["artist_id"]] = (key, p["html"])
+        for aid, (_, html) in best.items():
+            if kind == "tags":
+                tags = tag_list(html, 5)
+                want[aid] = tuple(tags + [None] * (5 - len(tags)))
+            else:
+                want[aid] = profile_fields(html, 3)
+    got_tags = {r.artist_id: tuple(r)[1:] for r in music.tag_rows(spark, base).collect()}
+    got_prof = {r.artist_id: tuple(r)[1:] for r in music.artist_profile_extract(spark, base).collect()}
+    assert got_tags == want_tags
+    assert got_prof == want_prof
