@@ -135,3 +135,24 @@ def test_latest_page_fields_match_brute_force(spark, base):
     got_prof = {r.artist_id: tuple(r)[1:] for r in music.artist_profile_extract(spark, base).collect()}
     assert got_tags == want_tags
     assert got_prof == want_prof
+
+
+def test_approx_recall_with_a_huge_group_of_equal_vectors(spark):
+    rng = np.random.default_rng(8)
+    mat = rng.standard_normal((900, 8))
+    mat[:300] = mat[0] * 2.0  # made-up catalogue: a third of the items share one direction
+    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(mat)], "id bigint, vec array<double>")
+    want = _brute(list(range(900)), mat, 5)
+    got = {}
+    for r in approx_cosine_neighbors(df, 5, bucket_rows=100).collect():
+        got.setdefault(r.id, []).append((r.rank, r.neighbor_id, r.similarity))
+        assert r.neighbor_id != r.id
+    recall = np.mean([len(set(want[i]) & {n for _, n, _ in got.get(i, [])}) / len(want[i]) for i in want])
+    assert recall >= 0.9
+    for i, rows in got.items():
+        rows.sort()
+        sims = [s for _, _, s in rows]
+        assert sims == sorted(sims, reverse=True) and len({n for _, n, _ in rows}) == len(rows)
+        for _, n, s in rows:
+            exact = mat[i] @ mat[n] / (np.linalg.norm(mat[i]) * np.linalg.norm(mat[n]))
+            assert abs(s - exact) <= 1e-6 * max(1.0, abs(exact))
