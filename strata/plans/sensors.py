@@ -160,11 +160,16 @@ def summary_resample(spark: SparkSession, base: str) -> DataFrame:
 
 
 def summary_skip_warmup(spark: SparkSession, base: str, skip: int = WARMUP_ROWS) -> DataFrame:
-    """Each recording's rows after the first ``skip`` (the device warm-up), numbered in time order."""
-    raw = drop_copies(load(spark, base, "sensor_summary"), [*REC, "time"])
+    """Each recording's rows after the first ``skip`` (the device warm-up), numbered in time order.
+
+    Rows are numbered by time, then heart rate, then the time text. After
+    copies are removed on (recording, time text) that order is total within
+    a recording, so later columns can never break a tie and only the
+    needed columns are read.
+    """
+    raw = drop_copies(load(spark, base, "sensor_summary", *REC, "time", "hr", "br"), [*REC, "time"])
     raw = raw.withColumn("ts", parse_day_first(F.col("time"))).where(F.col("ts").isNotNull())
-    order = [F.col("ts"), F.col("hr").asc_nulls_first()] + [F.col(c) for c in ["time", *SENSOR_SUMMARY_COLUMNS]]
-    numbered = positions(raw, REC, order)
+    numbered = positions(raw, REC, [F.col("ts"), F.col("hr").asc_nulls_first(), F.col("time")])
     return numbered.where(F.col("position") > skip).select(*REC, "ts", "position", "hr", "br")
 
 
