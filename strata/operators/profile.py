@@ -82,7 +82,7 @@ def share_where(df: DataFrame, conditions: dict[str, Column]) -> DataFrame:
     return _long(wide, names, ["share"], "condition")
 
 
-def correlation_pairs(df: DataFrame, measures: Sequence[str]) -> DataFrame:
+def correlation_pairs(df: DataFrame, measures: Sequence[str], shift_from: DataFrame | None = None) -> DataFrame:
     """(a, b, n, r) for each pair with ``a`` listed before ``b``.
 
     Each pair uses only rows where both are present; ``r`` is NULL for
@@ -92,12 +92,17 @@ def correlation_pairs(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     moments (counts, sums, sums of squares and products of mean-shifted
     values, minima and maxima) with NumPy; Spark sums them over tasks. The
     cost is one scan, and the plan stays small however many pairs there are.
+
+    Values are shifted by per-column means for numerical conditioning; any
+    typical value serves, so ``shift_from`` (for example the first rows of
+    the raw input) can supply them without a separate pass over ``df``.
     """
     from strata.session import ship_package
 
     ship_package(df.sparkSession)
     d = len(measures)
-    means = df.agg(*[F.avg(F.col(m).cast("double")) for m in measures]).first()
+    means = (shift_from if shift_from is not None else df).agg(
+        *[F.avg(F.col(m).cast("double")) for m in measures]).first()
     shift = np.array([0.0 if v is None else float(v) for v in means])
     names = ["n", "sx", "sxx", "sxy", "lo", "hi"]
 

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 
 def fill_gaps(rows: DataFrame, keys: Sequence[str], time_col: str, step: str, values: Sequence[str],
-              in_span: Column | None = None) -> DataFrame:
+              in_span: Column | None = None, index: tuple[str, str] | None = None) -> DataFrame:
     """Complete each series to every ``step`` between its first and last row where ``in_span``.
 
     ``rows`` holds at most one row per (keys, time). One window pass finds
     the span and each row's successor; every row inside the span emits
     itself and the empty steps up to its successor, with NULL values. There
-    is no self-join, so the input is computed once.
+    is no self-join, so the input is computed once. ``index = (name, unit)``
+    adds each row's step number since its series start (``unit`` is the
+    step's unit, e.g. ``"SECOND"``), a ready-made position for later windows.
     """
     in_span = F.lit(True) if in_span is None else in_span
     series = Window.partitionBy(*keys)
@@ -27,10 +29,11 @@ def fill_gaps(rows: DataFrame, keys: Sequence[str], time_col: str, step: str, va
     one = F.expr(step)
     stop = F.least(F.coalesce(F.col("_next"), F.col("_b") + one), F.col("_b") + one) - one
     kept = marked.where(t.between(F.col("_a"), F.col("_b")))
-    filled = kept.select(*keys, *[F.col(v).alias(f"_v_{v}") for v in values], t.alias("_t"),
+    filled = kept.select(*keys, *[F.col(v).alias(f"_v_{v}") for v in values], t.alias("_t"), "_a",
                          F.explode(F.sequence(t, stop, one)).alias(time_col))
+    extra = [F.timestamp_diff(index[1], F.col("_a"), F.col(time_col)).alias(index[0])] if index else []
     return filled.select(*keys, time_col, *[F.when(F.col(time_col) == F.col("_t"), F.col(f"_v_{v}")).alias(v)
-                                            for v in values])
+                                            for v in values], *extra)
 
 
 def resample(df: DataFrame, keys: Sequence[str], ts: str, every: str, aggs: dict[str, Column],

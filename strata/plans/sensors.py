@@ -51,7 +51,11 @@ def _kept_type(c: str) -> str:
 
 def clean_summary(spark: SparkSession, base: str) -> DataFrame:
     """Distinct summary rows, time parsed, kept measures with sentinels and glitches made NULL."""
-    raw = drop_copies(load(spark, base, "sensor_summary", *REC, "time", *KEPT), [*REC, "time"])
+    return clean_measures(drop_copies(load(spark, base, "sensor_summary", *REC, "time", *KEPT), [*REC, "time"]))
+
+
+def clean_measures(raw: DataFrame) -> DataFrame:
+    """Parse the time and make sentinels and impossible readings NULL in the kept measures."""
     cols = []
     for c in KEPT:
         v = F.col(c)
@@ -112,7 +116,9 @@ def sensor_share_where(spark: SparkSession, base: str) -> DataFrame:
 
 def sensor_correlation(spark: SparkSession, base: str) -> DataFrame:
     """Pearson r of each pair of kept measures over rows where both are present."""
-    return profile.correlation_pairs(clean_summary(spark, base), KEPT)
+    # The first rows of the input give the conditioning shifts without another pass.
+    sample = clean_measures(load(spark, base, "sensor_summary", *REC, "time", *KEPT).limit(1000))
+    return profile.correlation_pairs(clean_summary(spark, base), KEPT, shift_from=sample)
 
 
 def hr_histogram(spark: SparkSession, base: str, bins: int = 10) -> DataFrame:
@@ -211,7 +217,7 @@ def wave_samples(spark: SparkSession, base: str, channel: str | None = None) ->
     return w.withColumn("ts", parse_day_first(F.col("time"))).where(F.col("ts").isNotNull())
 
 
-def align_frame(samples: DataFrame) -> DataFrame:
+def align_frame(samples: DataFrame, index: str | None = None) -> DataFrame:
     """1 Hz means and sample deviations of the three channels on each recording's accel span.
 
     One aggregation by (recording, second) computes all ten statistics with
@@ -232,7 +238,8 @@ def align_frame(samples: DataFrame) -> DataFrame:
         F.stddev_samp(on("breathing", "breathing")).alias("b_wf_std"),
         F.avg(on("ecg", "ecg")).alias("ecg_wf_mean"), F.stddev_samp(on("ecg", "ecg")).alias("ecg_wf_std"),
         F.count_if(ch == "accel").alias("_accel"))
-    return fill_gaps(per_second, REC, "second", "INTERVAL 1 SECOND", ALIGNED_COLUMNS, F.col("_accel") > 0)
+    return fill_gaps(per_second, REC, "second", "INTERVAL 1 SECOND", ALIGNED_COLUMNS, F.col("_accel") > 0,
+                     index=(index, "SECOND") if index else None)
 
 
 def aligned(spark: SparkSession, base: str) -> DataFrame:
@@ -254,13 +261,18 @@ def aligned_signal_windows(spark: SparkSession, base: str, block_rows: int = BLO
     padded with the 1500 seconds the widest frame reaches back, so no
     window holds a whole recording.
     """
-    return signal_windows(aligned(spark, base), block_rows)
+    return signal_windows(align_frame(wave_samples(spark, base), index="_pos"), block_rows)
 
 
 def signal_windows(a: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """The lag and rolling columns of :func:`aligned_signal_windows` for any gap-free 1 Hz table."""
-    start = a.groupBy(*REC).agg(F.min("second").alias("_start"))
-    a = a.join(start, REC).withColumn("_pos", F.timestamp_diff("SECOND", F.col("_start"), F.col("second")))
+    """The lag and rolling columns of :func:`aligned_signal_windows` for any gap-free 1 Hz table.
+
+    ``_pos`` (seconds since the recording's first second) is used when
+    present, else derived from the recording's first second.
+    """
+    if "_pos" not in a.columns:
+        start = a.groupBy(*REC).agg(F.min("second").alias("_start"))
+        a = a.join(start, REC).withColumn("_pos", F.timestamp_diff("SECOND", F.col("_start"), F.col("second")))
     blocks = block_series(a, "_pos", reach_back=1500, reach_ahead=0, block_rows=block_rows)
     keys, order = [*REC, "_blk"], [F.col("second")]
     out = blocks.select(*REC, "second", "_own",
