@@ -337,13 +337,15 @@ def cohort_classifier(spark: SparkSession, base: str, held_out: list[str] | None
         held = shift.where(F.col("shift_days") > 0).select("subject")
     else:
         held = spark.createDataFrame([(s,) for s in held_out], "subject string")
-    metrics, result = [], None
-    for hours, name in ((6, "6h"), (24, "1d")):
+    def run(hours: int, name: str):
         feats = cut_lineage(window_features(grid, hours), f"features_{name}")
         conf, cv_acc, test_acc = _forest_run(feats, held, seed)
-        metrics.append((name, float(cv_acc), float(test_acc)))
-        if hours == 6:
-            result = cut_lineage(conf, "confusion_6h")
+        return name, float(cv_acc), float(test_acc), cut_lineage(conf, f"confusion_{name}")
+
+    # Both bucket sizes are independent model runs, submitted side by side.
+    runs = run_concurrently([lambda: run(6, "6h"), lambda: run(24, "1d")])
+    metrics = [r[:3] for r in runs]
+    result = runs[0][3]
     out = out_dir or output_path(spark, "diaries", "cohort_classifier")
     io.write_parquet(spark.createDataFrame(metrics, "buckets string, cv_accuracy double, test_accuracy double"),
                      posixpath.join(out, "metrics"))

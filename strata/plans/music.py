@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import join_with_blanks
 from strata.operators.extract import extract_profiles, extract_tags
-from strata.operators.ml import from_int_ids, int_id_maps, to_int_ids
+from strata.operators.ml import from_int_ids, int_id_maps, run_concurrently, to_int_ids
 from strata.operators.relational import min_support, resolve_names, top_k, top_k_per_group
 from strata.operators.vectors import approx_cosine_neighbors, group_centroids, pca_scores, top_k_similar
 from strata.session import cut_lineage, output_path, ship_package
@@ -381,8 +381,8 @@ def factorization_cv(spark: SparkSession, base: str, folds: int = 5, seed: int =
         "fold", (F.pmod(F.xxhash64(F.lit(seed), "user_id", "artist_id"), F.lit(folds)) + 1).cast("int")),
         "factorization_input")
     maps = int_id_maps(rows, ["user_id", "artist_id"])
-    results = []
-    for f in range(1, folds + 1):
+
+    def fold_errors(f: int) -> DataFrame:
         train = _als_input(rows.where(F.col("fold") != f), maps)
         test = _als_input(rows.where(F.col("fold") == f), maps)
         model = _als(seed).fit(train)
@@ -391,8 +391,12 @@ def factorization_cv(spark: SparkSession, base: str, folds: int = 5, seed: int =
             "prediction", F.when(F.isnan("prediction") | F.col("prediction").isNull(), mean)
                            .otherwise(F.col("prediction")))
         err = F.col("prediction") - F.col("scaled")
-        results.append(pred.agg(F.lit(f).alias("fold"), F.count("*").alias("n_test"),
-                                F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae")))
+        return cut_lineage(pred.agg(F.lit(f).alias("fold"), F.count("*").alias("n_test"),
+                                    F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae")),
+                           f"factorization_fold_{f}")
+
+    # The fold fits are independent; they run side by side.
+    results = run_concurrently([lambda f=f: fold_errors(f) for f in range(1, folds + 1)])
     per_fold = results[0]
     for r in results[1:]:
         per_fold = per_fold.unionByName(r)

@@ -131,3 +131,16 @@ def test_meal_effects_match_brute_force(spark):
     want = [w[:6] + (round(w[6], 9), round(w[7], 9), w[8]) for w in _brute_meal_effects(readings, meals)]
     assert len(want) > 20
     assert got == want
+
+
+def test_cohort_classifier_laws(spark):
+    base = sf_dir("0.1")
+    conf = {(r.actual, r.predicted): r.n for r in diaries.cohort_classifier(spark, base).collect()}
+    assert set(conf) == {(0, 0), (0, 1), (1, 0), (1, 1)}
+    feats = diaries.glucose_window_features(spark, base)
+    _, shift = diaries.shifted_readings(spark, base)
+    held = {r.subject for r in shift.where("shift_days > 0").collect()}
+    test = [r for r in feats.collect() if r.day == 4 or r.subject in held]
+    assert sum(conf.values()) == len(test)
+    for label in (0, 1):
+        assert conf[(label, 0)] + conf[(label, 1)] == sum(1 for r in test if r.label == label)
