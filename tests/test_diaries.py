@@ -144,3 +144,16 @@ def test_cohort_classifier_laws(spark):
     assert sum(conf.values()) == len(test)
     for label in (0, 1):
         assert conf[(label, 0)] + conf[(label, 1)] == sum(1 for r in test if r.label == label)
+
+
+def test_meal_effect_regression_laws(spark):
+    import math
+    base = sf_dir("0.1")
+    rows = {r.model: r for r in diaries.meal_effect_regression(spark, base).collect()}
+    assert set(rows) == {"forest", "boosted"}
+    n_rows = diaries.meal_effect_features(spark, base).count()
+    for r in rows.values():
+        assert 0 < r.n_test <= n_rows
+        assert abs(r.rmse - math.sqrt(r.mse)) < 1e-9 and r.mae <= r.rmse + 1e-12
+    again = {r.model: r.n_test for r in diaries.meal_effect_regression(spark, base).collect()}
+    assert again == {m: r.n_test for m, r in rows.items()}
