@@ -60,13 +60,27 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = Fa
     return path
 
 
+def arrange_for_folders(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Order rows so a per-key write makes few files without a per-key task.
+
+    Range partitioning on the keys and then a deterministic row hash gives
+    each task a contiguous run of keys (so a key's rows land in few files
+    rather than one file per task), while a key holding a large share of
+    the rows is still split over several tasks. The hash keeps the layout
+    identical when a task is retried.
+    """
+    return df.repartitionByRange(*[F.col(k) for k in keys], F.xxhash64(*[F.col(c) for c in df.columns]))
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Replace ``path`` with ``df`` as Parquet, optionally one folder per key."""
-    writer = df.write.mode("overwrite")
     if partition_by:
         # Static overwrite: the whole output is replaced, not only the
         # partitions present in this run.
-        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+        writer = (arrange_for_folders(df, partition_by).write.mode("overwrite")
+                  .option("partitionOverwriteMode", "static").partitionBy(*partition_by))
+    else:
+        writer = df.write.mode("overwrite")
     writer.parquet(path)
     return path
 

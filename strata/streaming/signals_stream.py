@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.times import parse_day_first
 from strata.plans.sensors import ALIGNED_COLUMNS, REC, align_frame
-from strata.sources.io import table_path
+from strata.sources.io import arrange_for_folders, table_path
 from strata.sources.schemas import WAVEFORMS
 from strata.streaming.sources import file_stream, state_paths
 
@@ -55,8 +55,8 @@ def _store_and_realign(spark: SparkSession, batch: DataFrame, batch_id: int, raw
               .join(touched, REC, "left_semi"))
     samples = (stored.dropDuplicates([*REC, "channel", "time"])
                      .withColumn("ts", parse_day_first(F.col("time"))).where(F.col("ts").isNotNull()))
-    (align_frame(samples).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*REC).parquet(out_path))
+    (arrange_for_folders(align_frame(samples), REC).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*REC).parquet(out_path))
 
 
 def start_align_stream(spark: SparkSession, waveforms_path: str, checkpoint: str, result_path: str,
