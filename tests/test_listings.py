@@ -97,3 +97,37 @@ def test_price_per_m2_matches_brute_force(spark):
     assert set(got) == set(groups)
     for k, vals in groups.items():
         assert got[k][0] == len(vals) and abs(got[k][1] - statistics.median(vals)) < 1e-6
+
+
+def test_listing_profiles_match_brute_force(spark):
+    import statistics
+    base = sf_dir("0.1")
+    rows = [r.asDict() for r in listings.cleaned_listings(spark, base).collect()]
+    types = {}
+    for r in rows:
+        if r["property_type"] is not None:
+            types[r["property_type"]] = types.get(r["property_type"], 0) + 1
+    assert {r.property_type: r.listings for r in listings.listing_type_counts(spark, base).collect()} == types
+    distinct = {c: len({r[c] for r in rows if r[c] is not None}) for c in listings.CLEAN_COLUMNS}
+    assert {r.column_name: r.distinct_values for r in listings.listing_distinct_counts(spark, base).collect()} == distinct
+    prov = {}
+    for r in rows:
+        g = prov.setdefault((r["province"], r["new_build"]), [0, []])
+        g[0] += 1
+        if r["price_amount"] is not None:
+            g[1].append(r["price_amount"])
+    got = {(r.province, r.new_build): r for r in listings.listing_province_prices(spark, base).collect()}
+    assert set(got) == set(prov)
+    for k, (n, prices) in prov.items():
+        assert got[k].listings == n and got[k].priced == len(prices)
+        assert (got[k].mean_price is None and not prices) or abs(got[k].mean_price - statistics.mean(prices)) < 1e-6
+    desc = {r.measure: r for r in listings.listing_describe(spark, base).collect()}
+    for m in listings.MEASURES:
+        vals = sorted(float(r[m]) for r in rows if r[m] is not None)
+        assert desc[m]["count"] == len(vals)
+        assert abs(desc[m].q50 - statistics.median(vals)) < 1e-6
+        assert abs(desc[m].std - statistics.stdev(vals)) < 1e-6
+    means = {(r.measure, r.property_type): r.mean_value for r in listings.listing_means_by_type(spark, base).collect()}
+    for (m, t), v in means.items():
+        vals = [r[m] for r in rows if r["property_type"] == t and r[m] is not None]
+        assert (v is None and not vals) or abs(v - statistics.mean(vals)) < 1e-6

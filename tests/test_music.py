@@ -156,3 +156,51 @@ def test_approx_recall_with_a_huge_group_of_equal_vectors(spark):
         for _, n, s in rows:
             exact = mat[i] @ mat[n] / (np.linalg.norm(mat[i]) * np.linalg.norm(mat[n]))
             assert abs(s - exact) <= 1e-6 * max(1.0, abs(exact))
+
+
+def test_tag_queries_match_brute_force(spark):
+    import pyarrow.parquet as pq
+    base = sf_dir("0.1")
+    tags = {r.artist_id: [r.tag1, r.tag2, r.tag3, r.tag4, r.tag5] for r in music.tag_rows(spark, base).collect()}
+    # tag frequency and tag text
+    counts = {}
+    for ts in tags.values():
+        for t in ts:
+            if t is not None:
+                counts[t] = counts.get(t, 0) + 1
+    top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode()))[:20]
+    got = [(r.tag, r.tag_count) for r in sorted(music.tag_frequency(spark, base).collect(), key=lambda r: r.rank)]
+    assert got == top
+    texts = {r.artist_id: r.text for r in music.artist_tag_text(spark, base).collect()}
+    assert texts == {a: ", ".join(t if t is not None else " " for t in ts) for a, ts in tags.items()}
+    # centroids of first tags
+    artists = pq.read_table(f"{base}/artists.parquet").to_pylist()
+    groups = {}
+    for a in artists:
+        ts = tags.get(a["artist_id"])
+        if a["genre_vec"] is not None and ts and ts[0] is not None:
+            groups.setdefault(ts[0], []).append(np.array(a["genre_vec"], dtype=np.float64))
+    cents = {r.tag: r for r in music.genre_centroids(spark, base).collect()}
+    assert set(cents) == set(groups)
+    for t, vs in groups.items():
+        assert cents[t].n_artists == len(vs)
+        assert np.allclose(cents[t].centroid, np.mean(vs, axis=0), atol=1e-9)
+    # cold start: artists carrying a chosen genre, by distinct play rows
+    plays = {tuple(sorted(p.items())) for p in pq.read_table(f"{base}/artist_plays.parquet").to_pylist()}
+    listeners = {}
+    for p in plays:
+        d = dict(p)
+        listeners[d["artist_id"]] = listeners.get(d["artist_id"], 0) + 1
+    prefs = {tuple(sorted(p.items())) for p in pq.read_table(f"{base}/preferences.parquet").to_pylist()}
+    wanted = {}
+    for p in prefs:
+        d = dict(p)
+        if d["kind"] == "genre":
+            wanted.setdefault(d["user_id"], set()).add(d["subject"])
+    got = {}
+    for r in music.cold_start_recommend(spark, base).collect():
+        got.setdefault(r.user_id, []).append((r.rank, r.artist_id, r.listeners))
+    for u, genres in wanted.items():
+        cands = [(listeners.get(a, 0), a) for a, ts in tags.items() if any(t in genres for t in ts if t is not None)]
+        best = sorted(cands, key=lambda x: (-x[0], x[1]))[:20]
+        assert sorted(got.get(u, [])) == [(i + 1, a, n) for i, (n, a) in enumerate(best)]
