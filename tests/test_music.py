@@ -204,3 +204,65 @@ def test_tag_queries_match_brute_force(spark):
         cands = [(listeners.get(a, 0), a) for a, ts in tags.items() if any(t in genres for t in ts if t is not None)]
         best = sorted(cands, key=lambda x: (-x[0], x[1]))[:20]
         assert sorted(got.get(u, [])) == [(i + 1, a, n) for i, (n, a) in enumerate(best)]
+
+
+def _prefs_and_names(base):
+    import pyarrow.parquet as pq
+    prefs = [dict(p) for p in {tuple(sorted(p.items())) for p in pq.read_table(f"{base}/preferences.parquet").to_pylist()}]
+    artists = pq.read_table(f"{base}/artists.parquet").to_pylist()
+    by_name = {}
+    for a in artists:
+        by_name.setdefault(a["name"], []).append(a["artist_id"])
+    resolved = {n: ids[0] for n, ids in by_name.items() if len(ids) == 1}
+    return prefs, artists, resolved
+
+
+def test_preference_text_matches_brute_force(spark):
+    base = sf_dir("0.1")
+    prefs, _, resolved = _prefs_and_names(base)
+    tags = {r.artist_id: [r.tag1, r.tag2, r.tag3, r.tag4, r.tag5] for r in music.tag_rows(spark, base).collect()}
+    weights = {"okay": 3, "good": 4, "great": 5, "amazing": 6}
+    want = {}
+    for u in {p["user_id"] for p in prefs}:
+        mine = [p for p in prefs if p["user_id"] == u]
+        words = []
+        for p in sorted((p for p in mine if p["kind"] == "genre" and p["rating"] in weights),
+                        key=lambda p: (p["position"], p["subject"].encode())):
+            words += [p["subject"]] * weights[p["rating"]]
+        liked = sorted(((p["position"], p["subject"].encode(), resolved[p["subject"]]) for p in mine
+                        if p["kind"] == "artist" and p["subject"] in resolved))
+        for i in range(5):
+            words += [tags[a][i] for _, _, a in liked if a in tags and tags[a][i] is not None]
+        if words:
+            want[u] = ", ".join(words)
+    assert {r.user_id: r.text for r in music.preference_text(spark, base).collect()} == want
+
+
+def test_neighbor_vote_matches_brute_force(spark):
+    base = sf_dir("0.1")
+    prefs, artists, resolved = _prefs_and_names(base)
+    vecs = {}
+    for a in artists:
+        if a["genre_vec"] is not None and a["artist_id"] not in vecs:
+            v = np.array(a["genre_vec"], dtype=np.float64)
+            if np.linalg.norm(v) > 0:
+                vecs[a["artist_id"]] = v
+    ids = sorted(vecs)
+
+    def nearest(a, n=20):
+        sims = [((vecs[a] @ vecs[b]) / (np.linalg.norm(vecs[a]) * np.linalg.norm(vecs[b])), b) for b in ids if b != a]
+        return [b for _, b in sorted(sims, key=lambda t: (-t[0], t[1]))[:n]]
+
+    got = {}
+    for r in music.neighbor_vote_recommend(spark, base).collect():
+        got.setdefault(r.user_id, []).append((r.rank, r.artist_id, r.votes))
+    for u in {p["user_id"] for p in prefs}:
+        liked = {resolved[p["subject"]] for p in prefs if p["user_id"] == u and p["kind"] == "artist"
+                 and p["subject"] in resolved}
+        votes = {}
+        for a in liked:
+            if a in vecs:
+                for b in nearest(a):
+                    votes[b] = votes.get(b, 0) + 1
+        best = sorted(((v, b) for b, v in votes.items() if b not in liked), key=lambda t: (-t[0], t[1]))[:40]
+        assert sorted(got.get(u, [])) == [(i + 1, b, v) for i, (v, b) in enumerate(best)]
