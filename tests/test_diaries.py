@@ -157,3 +157,30 @@ def test_meal_effect_regression_laws(spark):
         assert abs(r.rmse - math.sqrt(r.mse)) < 1e-9 and r.mae <= r.rmse + 1e-12
     again = {r.model: r.n_test for r in diaries.meal_effect_regression(spark, base).collect()}
     assert again == {m: r.n_test for m, r in rows.items()}
+
+
+def test_subject_choice_matches_brute_force(spark):
+    import pyarrow.parquet as pq
+    base = sf_dir("0.1")
+    food = {tuple(sorted(r.items(), key=lambda kv: kv[0])) for r in pq.read_table(f"{base}/food_log.parquet").to_pylist()}
+    meals = {}
+    for row in food:
+        d = dict(row)
+        meals[(d["cohort"], d["subject"])] = meals.get((d["cohort"], d["subject"]), 0) + 1
+    reads = {}
+    for r in diaries.readings(spark, base).where("glucose IS NOT NULL").collect():
+        reads[(r.cohort, r.subject)] = reads.get((r.cohort, r.subject), 0) + 1
+    subjects = {(r["cohort"], r["subject"]) for r in pq.read_table(f"{base}/glucose_log.parquet").to_pylist()} | \
+        {(dict(r)["cohort"], dict(r)["subject"]) for r in food}
+    want = {}
+    for cohort in {c for c, _ in subjects}:
+        mine = sorted(s for c, s in subjects if c == cohort)
+        mpos = {s: i for i, s in enumerate(sorted(mine, key=lambda s: (meals.get((cohort, s), 0), s)))}
+        rpos = {s: i for i, s in enumerate(sorted(mine, key=lambda s: (reads.get((cohort, s), 0), s)))}
+        chosen = set(sorted(mine, key=lambda s: (-(mpos[s] + rpos[s]), s))[:5])
+        for s in mine:
+            want[(cohort, s)] = (meals.get((cohort, s), 0), reads.get((cohort, s), 0), mpos[s], rpos[s],
+                                 mpos[s] + rpos[s], s in chosen)
+    got = {(r.cohort, r.subject): (r.meals, r.readings, r.meal_pos, r.reading_pos, r.rank_sum, r.chosen)
+           for r in diaries.subject_activity(spark, base).collect()}
+    assert got == want
