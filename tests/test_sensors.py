@@ -74,3 +74,25 @@ def test_decompose_parts_add_up(spark):
 def test_subject_sensor_days_matches_sql(spark):
     for base in (sf_dir("0.01"), odd_dir()):
         assert_matches(sensors.subject_sensor_days(spark, base), duck(base), sensors_sql.SUBJECT_SENSOR_DAYS_SQL)
+
+
+def test_constant_columns_and_null_profile_match_pandas(spark):
+    import pyarrow.parquet as pq
+    from strata.sources.schemas import SENSOR_SUMMARY_COLUMNS
+    base = sf_dir("0.1")
+    raw = pq.read_table(f"{base}/sensor_summary.parquet").to_pandas()
+    prof = {r.column_name: r.non_null for r in sensors.sensor_null_profile(spark, base).collect()}
+    assert prof == {c: int(raw[c].notna().sum()) for c in raw.columns}
+    distinct = raw.drop_duplicates(["cohort", "subject", "recording", "time"])
+    want = {}
+    for c in SENSOR_SUMMARY_COLUMNS:
+        g = distinct.groupby(["cohort", "subject", "recording"])[c].agg(["count", "min", "max"])
+        const = g[(g["count"] > 1) & (g["min"] == g["max"])]["min"].astype(float)
+        if len(const):
+            want[c] = (len(const), const.mean(), const.std() if len(const) > 1 else None, const.min(), const.max())
+    got = {r.column_name: r for r in sensors.sensor_constant_columns(spark, base).collect()}
+    assert set(got) == set(want)
+    for c, (n, mean, std, lo, hi) in want.items():
+        r = got[c]
+        assert r.recordings == n and abs(r.mean - mean) < 1e-6 and r.min == lo and r.max == hi
+        assert (std is None and r.std is None) or abs(r.std - std) < 1e-6
