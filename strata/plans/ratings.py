@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -282,3 +282,21 @@ def ratings_by_year(spark: SparkSession, base: str) -> DataFrame:
                 .agg(F.sum("rating").alias("_s"), F.count("*").alias("_n")))
     kept = per_film.join(film_ids(spark, base), "film_id", "left_semi")
     return kept.groupBy("year").agg(F.sum("_n").alias("rating_count"), (F.sum("_s") / F.sum("_n")).alias("mean_rating"))
+
+
+def film_reception_by_year(spark: SparkSession, base: str) -> DataFrame:
+    """Per film and calendar year (UTC) of rating: rating count, mean rating and the
+    change of the mean since the film's previous rated year.
+
+    Films whose mean moves a lot between years are titles whose reception
+    changed over time. Ratings are summed per (film, year) before the join to
+    the titles, so a popular film reaches the join as one row per year; the
+    change is a window over those few yearly rows of each film.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int"))
+    per_year = (distinct_ratings(spark, base).groupBy("film_id", F.year(day).alias("rated_year"))
+                .agg(F.count("*").alias("rating_count"), F.avg("rating").alias("mean_rating")))
+    by_film = Window.partitionBy("film_id").orderBy("rated_year")
+    return (per_year.join(titles(spark, base), "film_id")
+            .select("film_id", "title", "rated_year", "rating_count", "mean_rating",
+                    (F.col("mean_rating") - F.lag("mean_rating").over(by_film)).alias("mean_change")))

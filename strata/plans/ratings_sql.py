@@ -104,3 +104,12 @@ SELECT CAST(year(make_timestamp(rated_at * 1000000)) AS INTEGER) AS year, count(
        avg(rating) AS mean_rating
 FROM ratings GROUP BY 1
 """
+
+FILM_RECEPTION_BY_YEAR_SQL = _RATED + """
+SELECT film_id, title, rated_year, rating_count, mean_rating,
+       mean_rating - lag(mean_rating) OVER (PARTITION BY film_id ORDER BY rated_year) AS mean_change
+FROM (SELECT film_id, CAST(year(make_timestamp(rated_at * 1000000)) AS INTEGER) AS rated_year,
+             count(*) AS rating_count, avg(rating) AS mean_rating
+      FROM ratings GROUP BY 1, 2)
+JOIN titled USING (film_id)
+"""

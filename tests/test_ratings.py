@@ -19,6 +19,7 @@ CASES = [
     (ratings.ratings_load_clean, ratings_sql.RATINGS_LOAD_CLEAN_SQL),
     (ratings.genre_mean_rating, ratings_sql.GENRE_MEAN_RATING_SQL),
     (ratings.ratings_by_year, ratings_sql.RATINGS_BY_YEAR_SQL),
+    (ratings.film_reception_by_year, ratings_sql.FILM_RECEPTION_BY_YEAR_SQL),
 ]
 
 
