@@ -9,7 +9,7 @@ column is read once by the scan and never shuffled.
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.prices import first_word, price_amount, price_status, region_candidate
@@ -172,3 +172,53 @@ def listing_price_per_m2(spark: SparkSession, base: str) -> DataFrame:
     per_m2 = F.col("price_amount") / F.col("area_m2")
     return rows.groupBy("county", "property_type").agg(
         F.count("*").alias("listings"), F.median(per_m2).alias("median_price_per_m2"))
+
+
+def listing_repeat_fetch_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Cards whose price changed between the two latest fetches of a url fetched more than once.
+
+    A fetch counts when its page yielded listing rows; the latest such fetch
+    of each url is compared with the one before it. Cards are matched by their
+    place on the page (card and unit number); both addresses are returned so
+    that a reader can see whether the place still holds the same property. A
+    card changed when its euro amount differs (NULL-safe), or, when neither
+    fetch has an amount, when its price text differs.
+
+    Pages are parsed once, where they are scanned, so page bodies are never
+    shuffled. The extracted rows of repeated urls are ranked by fetch within
+    their url (the rank filter becomes a per-task group limit before the
+    shuffle, so a url fetched very often sends only its two latest fetches),
+    and the two fetches of a card are paired by one aggregation on the same
+    url partitioning instead of a self-join that would parse the pages again.
+    """
+    ship_package(spark)
+    pages = load(spark, base, "listing_pages", "page_id", "url", "fetched_at", "html")
+    light = pages.select("page_id", "url", "fetched_at")
+    repeated = light.groupBy("url").agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
+    fetches = light.join(repeated.select("url"), "url", "left_semi")
+    records = (extract_listings(pages.where(F.col("html").isNotNull()).select("page_id", "html"))
+               .select("page_id", "card_no", "unit_no", "price_text", "address",
+                       price_amount(F.col("price_text")).alias("price_amount"))
+               .join(fetches, "page_id"))
+    order = Window.partitionBy("url").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
+    ranked = records.withColumn("_r", F.dense_rank().over(order)).where(F.col("_r") <= 2)
+    fields = ("fetched_at", "price_text", "price_amount", "address")
+
+    def side(r: int):
+        return F.max(F.when(F.col("_r") == r, F.struct(*fields)))
+
+    pair = (ranked.groupBy("url", "card_no", "unit_no").agg(side(2).alias("_e"), side(1).alias("_l"))
+            .where(F.col("_e").isNotNull() & F.col("_l").isNotNull())
+            .select("url", "card_no", "unit_no",
+                    *[F.col(f"_e.{c}").alias(f"earlier_{c}") for c in fields],
+                    *[F.col(f"_l.{c}").alias(f"latest_{c}") for c in fields]))
+    amounts_differ = ~F.col("earlier_price_amount").eqNullSafe(F.col("latest_price_amount"))
+    texts_differ = (F.col("earlier_price_amount").isNull() & F.col("latest_price_amount").isNull()
+                    & ~F.col("earlier_price_text").eqNullSafe(F.col("latest_price_text")))
+    page_no = F.floor(F.try_divide(url_param(F.col("url"), "from"), url_param(F.col("url"), "pageSize")))
+    return pair.where(amounts_differ | texts_differ).select(
+        "url", page_no.cast("int").alias("page_no"), "card_no", "unit_no",
+        "earlier_fetched_at", "latest_fetched_at", "earlier_price_text", "latest_price_text",
+        "earlier_price_amount", "latest_price_amount",
+        (F.col("latest_price_amount") - F.col("earlier_price_amount")).alias("price_change"),
+        "earlier_address", "latest_address")

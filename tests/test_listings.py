@@ -131,3 +131,72 @@ def test_listing_profiles_match_brute_force(spark):
     for (m, t), v in means.items():
         vals = [r[m] for r in rows if r["property_type"] == t and r[m] is not None]
         assert (v is None and not vals) or abs(v - statistics.mean(vals)) < 1e-6
+
+
+def _price_changes_brute_force(pages: list[tuple]) -> set[tuple]:
+    """(url, card_no, unit_no, earlier_text, latest_text) by plain Python over (page_id, url, fetched_at, html)."""
+    import re
+    fetch_count = {}
+    for _, url, _, _ in pages:
+        fetch_count[url] = fetch_count.get(url, 0) + 1
+    by_url = {}
+    for pid, url, at, html in pages:
+        if fetch_count[url] > 1 and html is not None:
+            recs = {(r[1], r[2]): r for r in listing_records(pid, html)}
+            if recs:
+                by_url.setdefault(url, []).append((at, pid, recs))
+
+    def amount(text):
+        m = re.search(r"€([0-9][0-9,]*)", text) if text is not None else None
+        return int(m.group(1).replace(",", "")) if m else None
+
+    out = set()
+    for url, fetched in by_url.items():
+        if len(fetched) < 2:
+            continue
+        fetched.sort(key=lambda f: (f[0], f[1]), reverse=True)
+        latest, earlier = fetched[0][2], fetched[1][2]
+        for key in latest.keys() & earlier.keys():
+            a, b = earlier[key][3], latest[key][3]
+            if amount(a) != amount(b) or (amount(a) is None and a != b):
+                out.add((url, key[0], key[1], a, b))
+    return out
+
+
+def test_repeat_fetch_changes_match_brute_force(spark):
+    for base in (sf_dir("0.1"), odd_dir()):
+        raw = spark.read.parquet(f"{base}/listing_pages.parquet").select("page_id", "url", "fetched_at", "html")
+        expected = _price_changes_brute_force([tuple(r) for r in raw.collect()])
+        got = listings.listing_repeat_fetch_changes(spark, base).collect()
+        assert {(r.url, r.card_no, r.unit_no, r.earlier_price_text, r.latest_price_text) for r in got} == expected
+        assert len(got) == len(expected)
+
+
+def _card(price: str, address: str) -> str:
+    return (f'<li class="result-card"><span class="card-price">{price}</span>'
+            f'<p class="card-address">{address}</p><p class="card-type">House</p></li>')
+
+
+def test_repeat_fetch_changes_rules(spark, scratch):
+    import os
+    from datetime import datetime
+    # Made-up pages for the test: url a is fetched three times (the oldest is
+    # not compared) and its newest fetch failed; url b is fetched once.
+    page = lambda *cards: "<ul>" + "".join(cards) + "</ul>"
+    a, b = "https://x/all?from=20&pageSize=20", "https://x/all?from=0&pageSize=20"
+    rows = [
+        (1, a, datetime(2026, 1, 1), page(_card("€1", "Old"), _card("€1", "Old"))),
+        (2, a, datetime(2026, 1, 2), page(_card("€100,000", "One St"), _card("Price on Application", "Two St"),
+                                          _card("€5", "Three St"))),
+        (3, a, datetime(2026, 1, 3), page(_card("€120,000", "One St"), _card("AMV: Price on Application", "Two St"))),
+        (4, a, datetime(2026, 1, 4), None),
+        (5, b, datetime(2026, 1, 1), page(_card("€9", "Only"))),
+    ]
+    base = os.path.join(scratch, "repeat-fetch")
+    spark.createDataFrame(rows, "page_id bigint, url string, fetched_at timestamp_ntz, html string") \
+        .write.mode("overwrite").parquet(os.path.join(base, "listing_pages.parquet"))
+    got = sorted(tuple(r) for r in listings.listing_repeat_fetch_changes(spark, base)
+                 .select("url", "page_no", "card_no", "unit_no", "earlier_price_amount", "latest_price_amount",
+                         "price_change", "latest_price_text").collect())
+    assert got == [(a, 1, 1, 0, 100000, 120000, 20000, "€120,000"),
+                   (a, 1, 2, 0, None, None, None, "AMV: Price on Application")]
