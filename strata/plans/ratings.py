@@ -300,3 +300,31 @@ def film_reception_by_year(spark: SparkSession, base: str) -> DataFrame:
     return (per_year.join(titles(spark, base), "film_id")
             .select("film_id", "title", "rated_year", "rating_count", "mean_rating",
                     (F.col("mean_rating") - F.lag("mean_rating").over(by_film)).alias("mean_change")))
+
+
+def user_genre_affinity(spark: SparkSession, base: str) -> DataFrame:
+    """Per user and genre: rating count, mean rating, and the offset of that mean from
+    the user's mean over all their ratings; a rating counts once in each genre of its film.
+
+    A positive offset marks a genre the user rates above their own habit, a
+    feature for genre-aware recommendation. The ratings are read and
+    de-duplicated once: each rating row is emitted once per genre of its film
+    and once more under a NULL genre standing for all of the user's ratings,
+    so one partial (map-side) aggregation gives both the genre means and the
+    user means. The user mean reaches the genre rows by a window over each
+    user's aggregated rows (one per genre), not over raw ratings. The join to
+    the films is left to adaptive execution, which broadcasts the films when
+    they are small and splits the partitions of very popular films otherwise.
+    """
+    films = load(spark, base, "films", "film_id", "genres").distinct()
+    tokens = F.coalesce(F.array_distinct(split_tokens(F.col("genres"), "|")), F.array().cast("array<string>"))
+    with_all = F.concat(tokens, F.array(F.lit(None).cast("string")))
+    rows = (distinct_ratings(spark, base).select("user_id", "film_id", "rating")
+            .join(films.select("film_id", with_all.alias("_genres")), "film_id")
+            .select("user_id", F.explode("_genres").alias("genre"), "rating"))
+    stats = rows.groupBy("user_id", "genre").agg(F.count("*").alias("rating_count"),
+                                                 F.avg("rating").alias("mean_rating"))
+    user_mean = F.max(F.when(F.col("genre").isNull(), F.col("mean_rating"))).over(Window.partitionBy("user_id"))
+    return (stats.select("*", user_mean.alias("_user_mean")).where(F.col("genre").isNotNull())
+            .select("user_id", "genre", "rating_count", "mean_rating",
+                    (F.col("mean_rating") - F.col("_user_mean")).alias("mean_offset")))

@@ -113,3 +113,14 @@ FROM (SELECT film_id, CAST(year(make_timestamp(rated_at * 1000000)) AS INTEGER)
       FROM ratings GROUP BY 1, 2)
 JOIN titled USING (film_id)
 """
+
+USER_GENRE_AFFINITY_SQL = _RATED + """
+, genres AS (
+  SELECT DISTINCT film_id, g AS genre
+  FROM (SELECT film_id, unnest(string_split(genres, '|')) AS g FROM films_d WHERE genres IS NOT NULL)
+  WHERE length(g) > 0)
+SELECT r.user_id, g.genre, count(*) AS rating_count, avg(r.rating) AS mean_rating,
+       avg(r.rating) - any_value(u.mean_rating) AS mean_offset
+FROM ratings r JOIN genres g USING (film_id) JOIN users u USING (user_id)
+GROUP BY r.user_id, g.genre
+"""

@@ -20,6 +20,7 @@ CASES = [
     (ratings.genre_mean_rating, ratings_sql.GENRE_MEAN_RATING_SQL),
     (ratings.ratings_by_year, ratings_sql.RATINGS_BY_YEAR_SQL),
     (ratings.film_reception_by_year, ratings_sql.FILM_RECEPTION_BY_YEAR_SQL),
+    (ratings.user_genre_affinity, ratings_sql.USER_GENRE_AFFINITY_SQL),
 ]
 
 
