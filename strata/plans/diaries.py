@@ -144,6 +144,35 @@ def subject_glucose_summary(spark: SparkSession, base: str) -> DataFrame:
         F.count_if(F.col("type") == "manual").alias("manual"))
 
 
+# Consensus target range for continuous glucose, in mmol/L: below 3.9 is low,
+# above 10.0 is high.
+TARGET_LOW = 3.9
+TARGET_HIGH = 10.0
+
+
+def glucose_time_in_range(spark: SparkSession, base: str, reading_type: str = "cgm",
+                          low: float = TARGET_LOW, high: float = TARGET_HIGH) -> DataFrame:
+    """Per subject: shares of continuous readings below, within and above the target range
+    (ends included in the range), mean glucose and coefficient of variation
+    (population deviation over mean).
+
+    The continuous series is sampled at a fixed interval, so a share of
+    readings is a share of time. One partial (map-side) aggregation per
+    subject; a subject holding most readings adds only one aggregation row
+    per task to the shuffle.
+    """
+    g = F.col("glucose")
+    rows = readings(spark, base).where((F.col("type") == reading_type) & g.isNotNull())
+    n = F.count("*")
+    return rows.groupBy(*KEYS).agg(
+        n.alias("readings"),
+        (F.count_if(g < low) / n).alias("below_share"),
+        (F.count_if((g >= low) & (g <= high)) / n).alias("in_range_share"),
+        (F.count_if(g > high) / n).alias("above_share"),
+        F.avg(g).alias("mean_glucose"),
+        (F.stddev_pop(g) / F.avg(g)).alias("cv"))
+
+
 def subject_activity(spark: SparkSession, base: str, n: int = 5, extra: str | None = None) -> DataFrame:
     """Per subject: meals, readings, their 0-based ranks within the cohort, and the choice."""
     meals = load(spark, base, "food_log").distinct().groupBy(*KEYS).agg(F.count("*").alias("meals"))

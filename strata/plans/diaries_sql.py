@@ -165,3 +165,12 @@ w AS (SELECT *,
       FROM s WINDOW o AS (PARTITION BY cohort, subject ORDER BY reading_ts, glucose))
 SELECT cohort, subject, reading_ts, glucose, c15, c30, w2x4 FROM w
 """
+
+GLUCOSE_TIME_IN_RANGE_SQL = _READINGS + """
+SELECT cohort, subject, count(*) AS readings,
+       count_if(glucose < 3.9) / count(*) AS below_share,
+       count_if(glucose >= 3.9 AND glucose <= 10.0) / count(*) AS in_range_share,
+       count_if(glucose > 10.0) / count(*) AS above_share,
+       avg(glucose) AS mean_glucose, stddev_pop(glucose) / avg(glucose) AS cv
+FROM readings WHERE type = 'cgm' AND glucose IS NOT NULL GROUP BY cohort, subject
+"""

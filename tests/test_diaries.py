@@ -12,6 +12,7 @@ CASES = [
     (diaries.diary_type_audit, diaries_sql.DIARY_TYPE_AUDIT_SQL),
     (diaries.diary_value_domains, diaries_sql.DIARY_VALUE_DOMAINS_SQL),
     (diaries.subject_glucose_summary, diaries_sql.SUBJECT_GLUCOSE_SUMMARY_SQL),
+    (diaries.glucose_time_in_range, diaries_sql.GLUCOSE_TIME_IN_RANGE_SQL),
     (diaries.mean_meal_time, diaries_sql.MEAN_MEAL_TIME_SQL),
     (diaries.hourly_glucose_profile, diaries_sql.HOURLY_GLUCOSE_PROFILE_SQL),
     (diaries.glucose_box_stats, diaries_sql.GLUCOSE_BOX_STATS_SQL),
