@@ -151,3 +151,20 @@ def covered(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     np.add.at(steps, starts, 1)
     np.subtract.at(steps, ends, 1)
     return np.cumsum(steps[:-1]) > 0
+
+
+class HashSet:
+    """A fixed set of 64-bit hashes that arrays are tested against."""
+
+    def __init__(self, values: np.ndarray):
+        self.values = np.unique(values)
+        size = 1 << max(16, int(len(self.values) * 16).bit_length())
+        self.mask, self.seen = np.uint64(size - 1), np.zeros(size, bool)
+        self.seen[self.values & self.mask] = True
+
+    def holds(self, values: np.ndarray) -> np.ndarray:
+        found = self.seen[values & self.mask]
+        maybe = np.flatnonzero(found)
+        at = np.searchsorted(self.values, values[maybe])
+        found[maybe] = self.values[np.minimum(at, len(self.values) - 1)] == values[maybe] if len(self.values) else False
+        return found
