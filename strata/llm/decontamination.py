@@ -7,12 +7,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.automaton import SuffixAutomaton, mixed_pair
 from strata.llm.batches import map_slices
 from strata.llm.words import LETTERS_AND_DIGITS, LOWER_ASCII, HashSet, Words, find_words
+from strata.session import cut_lineage
 from strata.sources.io import read_table
 
 WINDOW = 10
@@ -102,3 +104,30 @@ def contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
     return hits.select("doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                        F.sha2(names.cast("binary"), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
+
+
+def remove_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW, coverage: float = COVERAGE) -> DataFrame:
+    """``docs`` without the passages that lie in windows of ``items``, in the same columns.
+
+    A passage is cut from its first hit word to its last; the rest of the text stays as it was. A document with more
+    than ``coverage`` of its words hit goes as a whole. Rows without hits, null texts among them, stay untouched.
+    """
+    hits = cut_lineage(benchmark_hits(docs, items, window).where("size(hits) > 0").select("doc_id", F.col("hits").alias("_hits"), "n_words"), "benchmark-hits")
+    joined = docs.join(hits, "doc_id", "left").where(F.col("_hits").isNull() | (F.size("_hits") <= coverage * F.col("n_words")))
+
+    def cut(text: str, hit: np.ndarray) -> str:
+        words = find_words(pa.array([text]), LETTERS_AND_DIGITS, LOWER_ASCII)
+        first = np.diff(hit, prepend=-2) > 1
+        starts, ends = words.starts[hit[first]], words.ends[hit[np.append(first[1:], True)]]
+        raw, at = text.encode(), np.concatenate([[0], ends])
+        return b"".join(raw[a:b] for a, b in zip(at, np.append(starts, len(raw)))).decode()
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found, names = batch.column("_hits"), [n for n in batch.schema.names if n != "_hits"]
+        rows = found.is_valid()
+        if rows.true_count:
+            new = [cut(t.as_py(), np.array(h.as_py())) for t, h in zip(batch.column("text").filter(rows), found.filter(rows))]
+            batch = batch.set_column(batch.schema.get_field_index("text"), "text", pc.replace_with_mask(batch.column("text"), rows, pa.array(new, batch.schema.field("text").type)))
+        return batch.select(names)
+
+    return map_slices(joined.select(*docs.columns, "_hits"), work, docs.schema)
