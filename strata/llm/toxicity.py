@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -211,17 +213,19 @@ def window_scores(net: dict, text: Text) -> np.ndarray:
     return np.concatenate([forward(net, text.windows[a:a + size], words)[0] for a in range(0, len(text.windows), size)] or [np.zeros(0)])
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """A score from 0 to 1 for each text of ``docs``, learnt from the text and toxic of ``labelled``: doc_id, score.
+def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """A score from 0 to 1 for each text of ``docs``, learnt from those in ``labels`` (doc_id, toxic): doc_id, score.
 
     A document scores as its most toxic window; windows of WINDOW words overlap by half and cover the whole text. Texts
-    without words score 0, and so do all if ``labelled`` lacks toxic or clean documents. The network is fitted in the
-    driver on at most SAMPLE labelled documents of each class, of at most SAMPLE_BYTES each.
+    without words score 0, and so do all if ``labels`` lacks toxic or clean documents. The network is fitted in the
+    driver on SAMPLE labelled documents of each class, chosen by a hash of their id, less those of over SAMPLE_BYTES.
     """
-    fit = labelled.where(f"toxic in (0, 1) and octet_length(text) between 1 and {SAMPLE_BYTES}").select("text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("text").alias("at"))
-    rows = [r for label in (0, 1) for r in fit.where(F.col("toxic") == label).orderBy("at", "text").limit(SAMPLE).collect()]
-    labels = np.array([r.toxic for r in rows], np.int64)
-    net = train([r.text for r in rows], labels) if 0 < labels.sum() < len(labels) else None
+    ids = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    chosen = reduce(DataFrame.unionAll, [ids.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE) for label in (0, 1)])
+    rows = docs.join(F.broadcast(chosen), "doc_id").where(F.octet_length("text").between(1, SAMPLE_BYTES)).select("doc_id", "text", "toxic").collect()
+    rows.sort()
+    marks = np.array([r.toxic for r in rows], np.int64)
+    net = train([r.text for r in rows], marks) if 0 < marks.sum() < len(marks) else None
     shared = docs.sparkSession.sparkContext.broadcast(net)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -239,5 +243,5 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, sf_dir, "labels").where("toxic is not null").select("doc_id", "toxic").where(~held_out)
-    found = score_toxicity(docs, docs.join(labels, "doc_id"))
+    found = score_toxicity(docs, labels)
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= FLAGGED).cast("int").alias("predicted"))
