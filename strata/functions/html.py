@@ -105,16 +105,17 @@ class _Builder(HTMLParser):
                 del self.stack[i:]
                 return
 
+    def parse_marked_section(self, i, report=1):
+        """Read ``<![...>`` as browsers do, as a comment up to the next ``>``."""
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data):
         self.stack[-1].children.append(data)
 
 
 def parse(html: str) -> Node:
-    """Parse a page into a tree; never raises on malformed markup."""
+    """Parse a page into a tree; malformed markup is read as far as browsers would."""
     builder = _Builder()
-    try:
-        builder.feed(html)
-        builder.close()
-    except Exception:
-        pass
+    builder.feed(html)
+    builder.close()
     return builder.root

@@ -33,8 +33,8 @@ def price_status(text: Column, amount: Column) -> Column:
 
 
 def region_candidate(address: Column) -> Column:
-    """Last comma field of an address, after any ``Co. ``, trimmed."""
-    return strip_ws(F.substring_index(F.substring_index(address, ",", -1), "Co. ", -1))
+    """Last comma field of an address, trimmed, without ``Co. `` at its start."""
+    return strip_ws(F.regexp_replace(strip_ws(F.substring_index(address, ",", -1)), "^Co\\. ", ""))
 
 
 def first_word(c: Column) -> Column:

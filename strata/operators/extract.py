@@ -30,6 +30,11 @@ def _text(node):
     return node.text() if node is not None else None
 
 
+def _count(value: str) -> int | None:
+    """A whole number that fits the 32-bit columns; NULL beyond."""
+    return int(value) if len(value) < 19 and int(value) < 1 << 31 else None
+
+
 def _read_details(parts: list[str], with_area: bool) -> tuple:
     """Parse ``<value> <unit>`` details into (beds, baths, area_m2).
 
@@ -43,9 +48,9 @@ def _read_details(parts: list[str], with_area: bool) -> tuple:
             continue
         value, unit = tokens[0], tokens[1]
         if unit == "Bed" and beds is None and _INTEGER.match(value):
-            beds = int(value)
+            beds = _count(value)
         elif unit == "Bath" and baths is None and _INTEGER.match(value):
-            baths = int(value)
+            baths = _count(value)
         elif with_area and area is None and unit == "m²" and _NUMBER.match(value):
             area = float(value)
         elif with_area and area is None and unit == "ac" and _NUMBER.match(value):

@@ -55,8 +55,8 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = False) -> str:
-    """Replace ``path`` with ``df`` as delimited text."""
-    df.write.mode("overwrite").option("sep", sep).option("header", header).csv(path)
+    """Replace ``path`` with ``df`` as delimited text that ``read_csv`` reads back: quotes inside a field are doubled."""
+    df.write.mode("overwrite").option("sep", sep).option("header", header).option("escape", '"').csv(path)
     return path
 
 
