@@ -1,5 +1,7 @@
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from strata.operators.vectors import approx_cosine_neighbors, top_k_similar
 from strata.plans import music, music_sql
@@ -41,8 +43,8 @@ def test_top_k_matches_brute_force_with_ties_and_zero(spark):
     ids = list(range(100, 160))
     df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in zip(ids, mat)], "id bigint, vec array<double>")
     want = _brute(ids, mat, 5)
-    # a tiny chunk bound forces several broadcast chunks
-    got = top_k_similar(df, df, 5, chunk_bytes=300).collect()
+    # a tiny bound forces many blocks
+    got = top_k_similar(df, df, 5, block_bytes=300).collect()
     by = {}
     for r in sorted(got, key=lambda r: (r.id, r.rank)):
         by.setdefault(r.id, []).append(r.neighbor_id)
@@ -52,7 +54,7 @@ def test_top_k_matches_brute_force_with_ties_and_zero(spark):
 def test_approx_recall(spark):
     vecs = music.artist_vectors(spark, sf_dir("0.1"))
     exact = music.artist_neighbors(spark, sf_dir("0.1")).collect()
-    approx = approx_cosine_neighbors(vecs, 5, id_col="artist_id", vec="genre_vec", bucket_rows=50).collect()
+    approx = approx_cosine_neighbors(vecs, 5, id_col="artist_id", vec="genre_vec").collect()
     e, a = {}, {}
     for r in exact:
         e.setdefault(r.artist_id, set()).add(r.neighbor_id)
@@ -63,6 +65,36 @@ def test_approx_recall(spark):
     assert recall >= 0.9
 
 
+def test_top_k_leaves_out_excluded_pairs(spark):
+    rng = np.random.default_rng(5)
+    mat = rng.standard_normal((40, 4))
+    df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(mat)], "id bigint, vec array<double>")
+    known = {(0, j) for j in range(1, 36)} | {(3, 7), (3, 8)}  # one query leaves out nearly all candidates
+    pairs = spark.createDataFrame(sorted(known), "id bigint, neighbor_id bigint")
+    got = {}
+    for r in top_k_similar(df, df, 5, metric="dot", exclude=pairs, block_bytes=400).orderBy("id", "rank").collect():
+        got.setdefault(r.id, []).append(r.neighbor_id)
+    scores = mat @ mat.T
+    for i in range(40):
+        rest = [j for j in range(40) if j != i and (i, j) not in known]
+        assert got[i] == sorted(rest, key=lambda j: -scores[i, j])[:5]
+
+
+@pytest.mark.parametrize("n", [500, 5_000, 50_000])
+def test_approx_recall_holds_as_the_catalogue_grows(spark, n):
+    rng = np.random.default_rng(n)
+    mat = rng.standard_normal((n, 16))  # made-up vectors without clusters, the hardest case for cells
+    mat /= np.linalg.norm(mat, axis=1, keepdims=True)
+    df = spark.createDataFrame(pa.table({"id": np.arange(n), "vec": list(mat)}))
+    asked = rng.choice(n, 300, replace=False)
+    found = approx_cosine_neighbors(df, 5).where(F.col("id").isin(asked.tolist())).collect()
+    got = {(r.id, r.neighbor_id) for r in found}
+    scores = mat[asked] @ mat.T
+    scores[np.arange(300), asked] = -2
+    want = {(int(i), int(j)) for i, row in zip(asked, np.argsort(-scores, axis=1)[:, :5]) for j in row}
+    assert len(got) == 1500 and len(got & want) >= 0.9 * len(want)
+
+
 def test_preference_text_order(spark):
     rows = {r.user_id: r.text for r in music.preference_text(spark, odd_dir()).collect()}
     assert all(t and not t.startswith(", ") for t in rows.values())
@@ -144,7 +176,7 @@ def test_approx_recall_with_a_huge_group_of_equal_vectors(spark):
     df = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(mat)], "id bigint, vec array<double>")
     want = _brute(list(range(900)), mat, 5)
     got = {}
-    for r in approx_cosine_neighbors(df, 5, bucket_rows=100).collect():
+    for r in approx_cosine_neighbors(df, 5, block_bytes=2000).collect():
         got.setdefault(r.id, []).append((r.rank, r.neighbor_id, r.similarity))
         assert r.neighbor_id != r.id
     recall = np.mean([len(set(want[i]) & {n for _, n, _ in got.get(i, [])}) / len(want[i]) for i in want])
