@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import join_with_blanks
 from strata.operators.extract import extract_profiles, extract_tags
-from strata.operators.ml import from_int_ids, int_id_maps, run_concurrently, to_int_ids
-from strata.operators.relational import min_support, resolve_names, top_k, top_k_per_group
-from strata.operators.vectors import approx_cosine_neighbors, group_centroids, pca_scores, top_k_similar
+from strata.operators.ml import from_int_ids, hash_folds, int_id_maps, run_concurrently, to_int_ids
+from strata.operators.relational import min_support, resolve_names, top_k, top_k_per_group, union_all
+from strata.operators.vectors import approx_cosine_neighbors, group_centroids, pca_scores, top_k_similar, vector_norm
 from strata.session import cut_lineage, output_path, ship_package
 from strata.sources import io
 from strata.sources.tables import load
@@ -249,8 +249,8 @@ def fit_text_encoder(texts: DataFrame, dim: int = 16):
     """An offline lexical sentence encoder: hashed term counts, IDF-weighted, unit length.
 
     It stands in for a pretrained sentence model, which can be supplied to
-    :func:`embed_texts` instead; ``dim`` matches the genre vectors so the
-    two can be compared by dot product.
+    :func:`embed_texts` instead. Its vectors can be compared with each other;
+    :func:`fit_tag_encoder` places texts among the genre vectors.
     """
     tok = RegexTokenizer(inputCol="text", outputCol="_tok", pattern="[^\\p{L}\\p{N}]+", toLowercase=True)
     tf = HashingTF(inputCol="_tok", outputCol="_tf", numFeatures=dim)
@@ -296,27 +296,78 @@ def embed_tag_text(spark: SparkSession, base: str) -> DataFrame:
     return embed_texts(texts, fit_text_encoder(texts)).select("artist_id", "embedding")
 
 
+def _words(texts: DataFrame, *keep: str) -> DataFrame:
+    """Each comma-separated tag of the texts, lower-cased and trimmed, with its number of uses."""
+    tags = texts.select(*keep, F.explode(F.split(F.lower("text"), ",")).alias("tag")).withColumn("tag", F.trim("tag"))
+    return tags.where("tag != ''").groupBy(*keep, "tag").agg(F.count("*").alias("uses"))
+
+
+def fit_tag_encoder(texts: DataFrame, shrink: float = 3.0, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Learn where tags lie in the space of the genre vectors, from rows (artist_id, text, genre_vec).
+
+    Returns a table (tag, vec): under the empty tag the mean genre vector,
+    and for each tag how far its artists lie from that mean. A tag of few
+    artists is drawn towards the mean, as if ``shrink`` average artists
+    carried it too. With ``keys`` there is one such encoder per key. The table
+    can be written and read back.
+    """
+    points = texts.select(*keys, "artist_id", F.posexplode(F.col("genre_vec").cast("array<double>")).alias("pos", "x"))
+    mean = points.groupBy(*keys, "pos").agg(F.avg("x").alias("mean"))
+    tagged = _words(texts, *keys, "artist_id").join(points, [*keys, "artist_id"])
+    sums = tagged.groupBy(*keys, "tag", "pos").agg(F.sum("x").alias("sum"), F.count("*").alias("n"))
+    away = sums.join(F.broadcast(mean), [*keys, "pos"]).select(  # one row per dimension and key
+        *keys, "tag", "pos", ((F.col("sum") - F.col("n") * F.col("mean")) / (F.col("n") + shrink)).alias("x"))
+    rows = away.unionByName(mean.select(*keys, F.lit("").alias("tag"), "pos", F.col("mean").alias("x")))
+    return rows.groupBy(*keys, "tag").agg(F.transform(F.array_sort(F.collect_list(F.struct("pos", "x"))), lambda p: p["x"]).alias("vec"))
+
+
+def encode_tags(texts: DataFrame, encoder: DataFrame, key: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """(key, text_vec): the mean genre vector moved by each tag of the text, as often as it is used. Unknown tags move nothing."""
+    texts = texts.select(key, *by, "text")
+    start = texts.select(key, *by, F.lit("").alias("tag"), F.lit(1).cast("long").alias("uses"))
+    moves = _words(texts, key, *by).unionByName(start).join(encoder, [*by, "tag"])
+    points = moves.select(key, "uses", F.posexplode("vec").alias("pos", "x")).groupBy(key, "pos").agg(F.sum(F.col("uses") * F.col("x")).alias("x"))
+    return points.groupBy(key).agg(F.transform(F.array_sort(F.collect_list(F.struct("pos", "x"))), lambda p: p["x"]).alias("text_vec"))
+
+
+def tagged_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """(artist_id, text, genre_vec) of the artists with a genre vector and at least one tag."""
+    tags = tag_rows(spark, base).where(F.length(F.trim(F.concat_ws("", *TAGS))) > 0)
+    return tag_text(tags).join(artist_vectors(spark, base), "artist_id")
+
+
+def tag_text_encoder(spark: SparkSession, base: str, folds: int = 5, seed: int = 1, out_dir: str | None = None) -> DataFrame:
+    """Encoder job: learn to place tag texts among the genre vectors, save the encoder, and test it on artists left out.
+
+    Each artist's text is encoded by what the other folds teach, and compared
+    with its own genre vector. The saved table, fitted on all artists, encodes
+    any text by ``encode_tags``.
+    """
+    rows = cut_lineage(tagged_vectors(spark, base).withColumn("fold", hash_folds(["artist_id"], folds, seed) + 1), "tagged-vectors")
+    io.write_parquet(fit_tag_encoder(rows), out_dir or output_path(spark, "music", "tag_encoder"))
+    others = F.filter(F.sequence(F.lit(1), F.lit(folds)), lambda f: f != F.col("fold"))
+    learnt = fit_tag_encoder(rows.withColumn("fold", F.explode(others)), keys=("fold",))
+    texts = encode_tags(rows, learnt, "artist_id", by=("fold",))
+    dot = F.aggregate(F.zip_with("text_vec", "genre_vec", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
+    lengths = vector_norm(F.col("text_vec")) * vector_norm(F.col("genre_vec"))
+    return rows.join(texts, "artist_id").select("artist_id", "fold", "text_vec", F.when(lengths > 0, dot / lengths).otherwise(0.0).alias("cosine"))
+
+
 def content_recommend(spark: SparkSession, base: str, n: int = 20, out_dir: str | None = None) -> DataFrame:
-    """Content job: embed each new user's preference text and rank unchosen artists by dot product.
+    """Content job: place each new user's preference text among the genre vectors and rank unchosen artists by dot product.
 
-    The encoder is fitted on the artists' tag texts; users' sentences are
-    embedded with it and scored against the genre vectors by the chunked
-    top-k search, over-fetching by the largest number of chosen artists so
-    that excluding them still leaves ``n``. The result is written and returned.
+    The encoder is learnt from the artists' own tags and genre vectors. The
+    result is written and returned.
     """
     tags = cut_lineage(tag_rows(spark, base), "tag_rows")
-    encoder = fit_text_encoder(tag_text(tags))
-    users = embed_texts(preference_texts(spark, base, tags), encoder).select(
-        "user_id", F.col("embedding").alias("vec"))
-    liked = liked_artists(spark, base)
-    extra = liked.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    vecs = artist_vectors(spark, base).select("artist_id", F.col("genre_vec").alias("vec"))
-    best = top_k_similar(users, vecs, n + int(extra), query_id="user_id", cand_id="artist_id", vec="vec",
-                         metric="dot", exclude_self=False, out_id="artist_id", score="score")
-    kept = best.join(liked, ["user_id", "artist_id"], "left_anti").drop("rank")
-    ranked = top_k_per_group(kept, ["user_id"], [F.col("score").desc(), F.col("artist_id").asc()], n)
+    vecs = artist_vectors(spark, base)
+    encoder = cut_lineage(fit_tag_encoder(tag_text(tags).join(vecs, "artist_id")), "tag-encoder")
+    users = cut_lineage(encode_tags(preference_texts(spark, base, tags), encoder, "user_id"), "user-texts")
+    best = top_k_similar(users.withColumnRenamed("text_vec", "vec"), vecs.withColumnRenamed("genre_vec", "vec"), n,
+                         query_id="user_id", cand_id="artist_id", metric="dot", exclude_self=False,
+                         exclude=liked_artists(spark, base), out_id="artist_id", score="score")
     path = out_dir or output_path(spark, "music", "content_recommendations")
-    io.write_parquet(ranked.select("user_id", "rank", "artist_id", "score"), path)
+    io.write_parquet(best, path)
     return spark.read.parquet(path)
 
 
@@ -359,14 +410,40 @@ def scale_interactions(spark: SparkSession, base: str) -> DataFrame:
     return scale_rows(interactions(spark, base))
 
 
-def _als(seed: int, max_iter: int = 10, rank: int = 10) -> ALS:
-    return ALS(userCol="user_id", itemCol="artist_id", ratingCol="scaled", maxIter=max_iter, rank=rank,
-               regParam=0.1, seed=seed, coldStartStrategy="nan", nonnegative=False)
+class Factorization:
+    """Scaled play values as overall mean + user offset + artist offset + low-rank factors, fitted on ``rows``.
 
+    ``users`` and ``items`` are tables (id, vec) whose dot products are the
+    predictions: the factors, followed by the offsets. An offset of few rows is
+    drawn towards 0, as if ``shrink`` average rows were there too.
+    """
 
-def _als_input(df: DataFrame, maps: dict) -> DataFrame:
-    """User and artist ids as MLlib's 32-bit ids (re-indexed only if some id does not fit)."""
-    return to_int_ids(df.select("user_id", "artist_id", "scaled"), maps)
+    def __init__(self, rows: DataFrame, maps: dict[str, DataFrame], seed: int, max_iter: int = 10, rank: int = 10, shrink: float = 5.0):
+        self.mean = mean = rows.select(F.avg("scaled")).scalar()
+        shrunk = lambda x: (F.sum(x) / (F.count("*") + shrink))
+        users = rows.groupBy("user_id").agg(shrunk(F.col("scaled") - mean).alias("user_offset"))
+        left = rows.join(users, "user_id").withColumn("scaled", F.col("scaled") - mean - F.col("user_offset"))
+        items = left.groupBy("artist_id").agg(shrunk(F.col("scaled")).alias("artist_offset"))
+        left = left.join(items, "artist_id").withColumn("scaled", F.col("scaled") - F.col("artist_offset"))
+        als = ALS(userCol="user_id", itemCol="artist_id", ratingCol="scaled", maxIter=max_iter, rank=rank, regParam=0.1, seed=seed)
+        model = als.fit(to_int_ids(left.select("user_id", "artist_id", "scaled"), maps))
+
+        def table(factors: DataFrame, col: str, offsets: DataFrame, *more: Column) -> DataFrame:
+            known = from_int_ids(factors.select(F.col("id").alias(col), F.col("features").cast("array<double>").alias("f")), col, maps)
+            return known.join(offsets, col).select(col, F.concat("f", F.array(*more)).alias("vec"))
+
+        one = F.lit(1.0)
+        self.users = table(model.userFactors, "user_id", users, F.col("user_offset") + mean, one)
+        self.items = table(model.itemFactors, "artist_id", items, one, F.col("artist_offset"))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their prediction, within 0 to 1. A user or an artist unknown to the model adds nothing."""
+        u = self.users.select("user_id", F.col("vec").alias("_u"))
+        i = self.items.select("artist_id", F.col("vec").alias("_i"))
+        dot = F.aggregate(F.zip_with("_u", "_i", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
+        value = F.coalesce(dot, F.element_at("_u", -2), F.element_at("_i", -1) + self.mean, F.lit(self.mean))
+        known = rows.join(u, "user_id", "left").join(i, "artist_id", "left")
+        return known.withColumn("prediction", F.greatest(F.lit(0.0), F.least(F.lit(1.0), value))).drop("_u", "_i")
 
 
 def factorization_cv(spark: SparkSession, base: str, folds: int = 5, seed: int = 1) -> DataFrame:
@@ -374,33 +451,21 @@ def factorization_cv(spark: SparkSession, base: str, folds: int = 5, seed: int =
 
     Folds come from a seeded hash of (user, artist), so they partition the
     rows independently of partitioning. The input is written once to the
-    checkpoint folder and every fold reads it. A fold row whose user or
-    artist is absent from training is predicted by the training mean.
+    checkpoint folder and every fold reads it.
     """
     rows = cut_lineage(scale_interactions(spark, base).withColumn(
-        "fold", (F.pmod(F.xxhash64(F.lit(seed), "user_id", "artist_id"), F.lit(folds)) + 1).cast("int")),
-        "factorization_input")
+        "fold", hash_folds(["user_id", "artist_id"], folds, seed) + 1), "factorization_input")
     maps = int_id_maps(rows, ["user_id", "artist_id"])
 
     def fold_errors(f: int) -> DataFrame:
-        train = _als_input(rows.where(F.col("fold") != f), maps)
-        test = _als_input(rows.where(F.col("fold") == f), maps)
-        model = _als(seed).fit(train)
-        mean = train.select(F.avg("scaled")).scalar()
-        pred = model.transform(test).withColumn(
-            "prediction", F.when(F.isnan("prediction") | F.col("prediction").isNull(), mean)
-                           .otherwise(F.col("prediction")))
+        pred = Factorization(rows.where(F.col("fold") != f), maps, seed).predict(rows.where(F.col("fold") == f))
         err = F.col("prediction") - F.col("scaled")
         return cut_lineage(pred.agg(F.lit(f).alias("fold"), F.count("*").alias("n_test"),
                                     F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae")),
                            f"factorization_fold_{f}")
 
     # The fold fits are independent; they run side by side.
-    results = run_concurrently([lambda f=f: fold_errors(f) for f in range(1, folds + 1)])
-    per_fold = results[0]
-    for r in results[1:]:
-        per_fold = per_fold.unionByName(r)
-    per_fold = cut_lineage(per_fold, "factorization_folds")
+    per_fold = cut_lineage(union_all(*run_concurrently([lambda f=f: fold_errors(f) for f in range(1, folds + 1)])), "factorization_folds")
     total = per_fold.agg(F.lit(0).alias("fold"), F.sum("n_test").alias("n_test"),
                          F.avg("rmse").alias("rmse"), F.avg("mae").alias("mae"))
     return per_fold.unionByName(total).select(F.col("fold").cast("int"), F.col("n_test").cast("bigint"),
@@ -411,27 +476,18 @@ def collab_recommend(spark: SparkSession, base: str, n: int = 20, seed: int = 1,
                      out_dir: str | None = None) -> DataFrame:
     """Collaborative job: fit on all scaled rows, recommend unheard artists to each new user.
 
-    Scores are dot products of the model's user and artist factors,
-    computed by the chunked top-k search for the new users only and
-    over-fetched by each user's row count so that heard artists can be
-    removed. The recommendations table is written and returned.
+    Scores are the model's predictions, computed for the new users only. The
+    recommendations table is written and returned.
     """
     rows = cut_lineage(scale_interactions(spark, base), "collab_input")
-    maps = int_id_maps(rows, ["user_id", "artist_id"])
-    model = _als(seed).fit(_als_input(rows, maps))
+    model = Factorization(rows, int_id_maps(rows, ["user_id", "artist_id"]), seed)
     new_users = distinct_preferences(spark, base).select("user_id").distinct()
     seen = rows.join(new_users, "user_id", "left_semi").select("user_id", "artist_id")
-    extra = seen.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
-    users = from_int_ids(model.userFactors.select(F.col("id").alias("user_id"), F.col("features").alias("vec")),
-                         "user_id", maps).join(seen.select("user_id").distinct(), "user_id", "left_semi")
-    items = from_int_ids(model.itemFactors.select(F.col("id").alias("artist_id"), F.col("features").alias("vec")),
-                         "artist_id", maps)
-    best = top_k_similar(users, items, n + int(extra), query_id="user_id", cand_id="artist_id", vec="vec",
-                         metric="dot", exclude_self=False, out_id="artist_id", score="score")
-    unheard = best.join(seen, ["user_id", "artist_id"], "left_anti").drop("rank")
-    ranked = top_k_per_group(unheard, ["user_id"], [F.col("score").desc(), F.col("artist_id").asc()], n)
+    users = cut_lineage(model.users.join(new_users, "user_id", "left_semi"), "user-factors")
+    best = top_k_similar(users, cut_lineage(model.items, "artist-factors"), n, query_id="user_id", cand_id="artist_id",
+                         metric="dot", exclude_self=False, exclude=seen, out_id="artist_id", score="score")
     names = load(spark, base, "artists", "artist_id", "name").dropDuplicates(["artist_id"])
-    out = ranked.join(names, "artist_id", "left").select("user_id", "rank", "artist_id", "name", "score")
+    out = best.join(names, "artist_id", "left").select("user_id", "rank", "artist_id", "name", "score")
     path = out_dir or output_path(spark, "music", "collab_recommendations")
     io.write_parquet(out, path)
     return spark.read.parquet(path)

@@ -108,6 +108,43 @@ def test_factorization_laws(spark):
         assert 0 <= f.mae <= f.rmse
 
 
+def test_factorization_beats_the_mean(spark):
+    rows = music.scale_interactions(spark, sf_dir("0.1"))
+    spread = rows.agg(F.stddev_pop("scaled")).first()[0]
+    assert [r.rmse for r in music.factorization_cv(spark, sf_dir("0.1")).collect() if r.fold == 0][0] < spread
+
+
+def test_tag_encoder_places_texts_near_their_artists(spark):
+    base = sf_dir("0.1")
+    rows = music.tag_text_encoder(spark, base).collect()
+    vecs = {r.artist_id: np.array(r.genre_vec, float) for r in music.tagged_vectors(spark, base).collect()}
+    assert sorted(r.artist_id for r in rows) == sorted(vecs) and {r.fold for r in rows} == {1, 2, 3, 4, 5}
+    places, plain = [], []
+    for r in rows:
+        own, text = vecs[r.artist_id], np.array(r.text_vec)
+        assert r.cosine == pytest.approx(own @ text / (np.linalg.norm(own) * np.linalg.norm(text)))
+        scores = [v @ text for v in vecs.values()]
+        places.append(np.mean(np.array(scores) < own @ text))
+        mean = np.mean([vecs[o.artist_id] for o in rows if o.fold != r.fold], axis=0)
+        plain.append(own @ mean / (np.linalg.norm(own) * np.linalg.norm(mean)))
+    assert np.mean(places) > 0.7  # 0.5 is chance
+    assert np.mean([r.cosine for r in rows]) > np.mean(plain) + 0.1
+
+
+def test_saved_tag_encoder_takes_any_text(spark):
+    known = spark.createDataFrame([(1, "Rock,  pop", [1.0, 0.0]), (2, "jazz", [0.0, 1.0])], "artist_id bigint, text string, genre_vec array<float>")
+    texts = spark.createDataFrame([(1, " ROCK "), (2, "rock"), (3, "unheard of"), (4, ""), (5, "rock, rock")], "user_id bigint, text string")
+    got = {r.user_id: r.text_vec for r in music.encode_tags(texts, music.fit_tag_encoder(known, shrink=1.0), "user_id").collect()}
+    assert got == {1: [0.75, 0.25], 2: [0.75, 0.25], 3: [0.5, 0.5], 4: [0.5, 0.5], 5: [1.0, 0.0]}
+
+
+def test_content_recommend_leaves_chosen_artists_out(spark):
+    base = sf_dir("0.1")
+    recs = music.content_recommend(spark, base)
+    assert recs.count() == 20 * music.preference_text(spark, base).count()
+    assert recs.join(music.liked_artists(spark, base), ["user_id", "artist_id"]).count() == 0
+
+
 def test_collab_excludes_heard(spark):
     recs = music.collab_recommend(spark, sf_dir("0.01"))
     rows = music.scale_interactions(spark, sf_dir("0.01"))
