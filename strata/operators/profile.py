@@ -1,9 +1,9 @@
 """Profiling: per-column statistics, distributions and correlations.
 
-The column-wise profiles compute every statistic of every column in one
+The column-wise profiles compute the plain statistics of every column in one
 aggregation (partial aggregates per task, one small merge), then reshape
-the single result row into one row per column. Raw values are never
-unpivoted and shuffled by column name.
+the single result row into one row per column. Quantiles and modes come from
+counts of equal values, sorted over all tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import cut_lineage
+
 QUARTILES = [0.25, 0.5, 0.75]
 
 
@@ -41,36 +43,59 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     return _long(wide, names, ["distinct_values"], "column_name")
 
 
-def describe(df: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """count, mean, sample std, min, exact interpolated quartiles, max per measure.
+def exact_ranks(values: DataFrame, keys: Sequence[str], points: Sequence[float]) -> DataFrame:
+    """(keys, quantiles, mode) of the column ``value`` per key, exact for groups and value counts of any size.
 
-    Quartiles use linear interpolation at ``p * (n - 1)``, as ``percentile``
-    does; ``percentile`` keeps a per-value count map, so its size follows
-    the number of distinct values, not rows.
+    Quantiles interpolate linearly at ``p * (n - 1)``; the mode is the most
+    frequent value, the smallest on ties; NULLs don't count. Equal values are
+    counted first. The counts are then sorted over all tasks and written once,
+    and each task's running counts start from the totals of the tasks before
+    it, so that neither a key nor its values meet in one place.
     """
-    aggs = []
-    for m in measures:
-        v = F.col(m).cast("double")
-        q = F.percentile(v, QUARTILES)
-        aggs += [F.count(v).alias(f"{m}__count"), F.avg(v).alias(f"{m}__mean"),
-                 F.stddev_samp(v).alias(f"{m}__std"), F.min(v).alias(f"{m}__min"),
-                 q.alias(f"{m}__q"), F.max(v).alias(f"{m}__max")]
-    wide = df.agg(*aggs)
-    wide = wide.select(*[c for m in measures for c in (
-        F.col(f"{m}__count"), F.col(f"{m}__mean"), F.col(f"{m}__std"), F.col(f"{m}__min"),
-        F.col(f"{m}__q")[0].alias(f"{m}__q25"), F.col(f"{m}__q")[1].alias(f"{m}__q50"),
-        F.col(f"{m}__q")[2].alias(f"{m}__q75"), F.col(f"{m}__max"))])
-    return _long(wide, measures, ["count", "mean", "std", "min", "q25", "q50", "q75", "max"], "measure")
+    counts = values.where("value is not null").groupBy(*keys, "value").agg(F.count("*").alias("_n"))
+    counts = cut_lineage(counts.orderBy(*keys, "value").withColumn("_task", F.spark_partition_id()), "value-counts")
+    before = Window.partitionBy(*keys).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    tasks = counts.groupBy(*keys, "_task").agg(F.sum("_n").alias("_of_task"))  # at most one row per key and task
+    tasks = tasks.select(*keys, "_task", F.coalesce(F.sum("_of_task").over(before), F.lit(0)).alias("_before"),
+                         F.sum("_of_task").over(Window.partitionBy(*keys)).alias("_total"))
+    same = [F.col(f"c.{k}").eqNullSafe(F.col(f"t.{k}")) for k in [*keys, "_task"]]
+    placed = counts.alias("c").join(F.broadcast(tasks).alias("t"), same).select("c.*", "_before", "_total")
+    running = F.sum("_n").over(Window.partitionBy(*keys, "_task").orderBy("value"))
+    placed = placed.withColumn("_end", F.col("_before") + running)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_n")), F.col("value")))
+
+    def quantile(p: float) -> Column:
+        place = F.lit(p) * (F.max("_total") - 1)
+        row_place = F.lit(p) * (F.col("_total") - 1)
+        low, high = at(F.floor(row_place)), at(F.ceil(row_place))
+        return F.when(low == high, low).otherwise((F.ceil(place) - place) * low + (place - F.floor(place)) * high)
+
+    return placed.groupBy(*keys).agg(F.array(*[quantile(p) for p in points]).alias("quantiles"),
+                                     F.max_by("value", F.struct("_n", -F.col("value"))).alias("mode"))
+
+
+def _measure_ranks(df: DataFrame, measures: Sequence[str], points: Sequence[float]) -> DataFrame:
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+    return exact_ranks(df.select(F.inline(pairs)), ["measure"], points)
+
+
+def describe(df: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """count, mean, sample std, min, exact interpolated quartiles, max per measure."""
+    wide = df.agg(*[x.alias(f"{m}__{name}") for m in measures for v in [F.col(m).cast("double")] for name, x in (
+        ("count", F.count(v)), ("mean", F.avg(v)), ("std", F.stddev_samp(v)), ("min", F.min(v)), ("max", F.max(v)))])
+    plain = _long(wide, measures, ["count", "mean", "std", "min", "max"], "measure")
+    q = F.col("quantiles")
+    return plain.join(_measure_ranks(df, measures, QUARTILES), "measure", "left").select(
+        "measure", "count", "mean", "std", "min", q[0].alias("q25"), q[1].alias("q50"), q[2].alias("q75"), "max")
 
 
 def central_tendency(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """(measure, median, mean, mode): mode is the most frequent value, smallest on ties."""
-    aggs = []
-    for m in measures:
-        v = F.col(m).cast("double")
-        aggs += [F.median(v).alias(f"{m}__median"), F.avg(v).alias(f"{m}__mean"),
-                 F.mode(v, deterministic=True).alias(f"{m}__mode")]
-    return _long(df.agg(*aggs), measures, ["median", "mean", "mode"], "measure")
+    means = _long(df.agg(*[F.avg(F.col(m).cast("double")).alias(f"{m}__mean") for m in measures]), measures, ["mean"], "measure")
+    return means.join(_measure_ranks(df, measures, [0.5]), "measure", "left").select(
+        "measure", F.col("quantiles")[0].alias("median"), "mean", "mode")
 
 
 def share_where(df: DataFrame, conditions: dict[str, Column]) -> DataFrame:
@@ -82,7 +107,7 @@ def share_where(df: DataFrame, conditions: dict[str, Column]) -> DataFrame:
     return _long(wide, names, ["share"], "condition")
 
 
-def correlation_pairs(df: DataFrame, measures: Sequence[str], shift_from: DataFrame | None = None) -> DataFrame:
+def correlation_pairs(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """(a, b, n, r) for each pair with ``a`` listed before ``b``.
 
     Each pair uses only rows where both are present; ``r`` is NULL for
@@ -93,16 +118,13 @@ def correlation_pairs(df: DataFrame, measures: Sequence[str], shift_from: DataFr
     values, minima and maxima) with NumPy; Spark sums them over tasks. The
     cost is one scan, and the plan stays small however many pairs there are.
 
-    Values are shifted by per-column means for numerical conditioning; any
-    typical value serves, so ``shift_from`` (for example the first rows of
-    the raw input) can supply them without a separate pass over ``df``.
+    Values are shifted by per-column means for numerical conditioning.
     """
     from strata.session import ship_package
 
     ship_package(df.sparkSession)
     d = len(measures)
-    means = (shift_from if shift_from is not None else df).agg(
-        *[F.avg(F.col(m).cast("double")) for m in measures]).first()
+    means = df.agg(*[F.avg(F.col(m).cast("double")) for m in measures]).first()
     shift = np.array([0.0 if v is None else float(v) for v in means])
     names = ["n", "sx", "sxx", "sxy", "lo", "hi"]
 

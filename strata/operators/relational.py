@@ -84,12 +84,6 @@ def positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name:
                    .drop("_pid", "_mid", "_off", "_gi", "_first"))
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """The one row per key that sorts first by ``order`` (e.g. latest fetch)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
-
-
 def union_all(*dfs: DataFrame) -> DataFrame:
     """Append frames by column name, keeping duplicates; missing columns are NULL."""
     out = dfs[0]

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.windows import block_series
+from strata.session import cut_lineage
+
 
 def fill_gaps(rows: DataFrame, keys: Sequence[str], time_col: str, step: str, values: Sequence[str],
               in_span: Column | None = None, index: tuple[str, str] | None = None) -> DataFrame:
@@ -55,6 +58,38 @@ def carry_forward(keys: Sequence[str], order: str, col: str) -> Column:
     return F.last(col, ignorenulls=True).over(running)
 
 
+def decompose(series: DataFrame, keys: Sequence[str], position: str, value: str, period: int) -> DataFrame:
+    """Add the additive parts ``trend``, ``seasonal`` and ``resid`` of ``value`` to each row.
+
+    ``position`` numbers each series from 0 and ``value`` has no NULLs. The
+    trend is the centred mean over one period (an even period takes half of
+    each outermost row); at both ends it goes on along the least-squares line
+    through the nearest ``period`` such means. The seasonal part is the mean
+    of what the trend leaves per place in the period, less the mean of all
+    places. Series shorter than two periods get NULL parts.
+    """
+    half, i = period // 2, F.col(position)
+    lengths = series.groupBy(*keys).agg((F.max(position) + 1).alias("_len"))
+    blocks = block_series(series.join(lengths, list(keys)).where(F.col("_len") >= 2 * period), keys, position, half, half)
+    w = Window.partitionBy(*keys, "_blk").orderBy(position)
+    means = [F.avg(value).over(w.rowsBetween(-half + even, half - (1 - even))) for even in (0, 1)] if period % 2 == 0 \
+        else [F.avg(value).over(w.rowsBetween(-half, half))] * 2
+    inner = (i >= half) & (i < F.col("_len") - half)
+    rows = cut_lineage(blocks.withColumn("_mean", F.when(inner, (means[0] + means[1]) / 2)).where("_own").drop("_blk", "_own"), "trend")
+
+    from_end = i - F.col("_len")
+    head, tail = F.when(i < half + period, F.col("_mean")), F.when(from_end >= -half - period, F.col("_mean"))
+    lines = rows.groupBy(*keys).agg(F.regr_slope(head, i).alias("_hs"), F.regr_intercept(head, i).alias("_hi"),
+                                    F.regr_slope(tail, from_end).alias("_ts"), F.regr_intercept(tail, from_end).alias("_ti"))
+    trend = F.coalesce("_mean", F.when(i < half, F.col("_hs") * i + F.col("_hi")).otherwise(F.col("_ts") * from_end + F.col("_ti")))
+    rows = rows.join(lines, list(keys)).select(*series.columns, trend.alias("trend"), F.pmod(i, F.lit(period)).alias("_phase"))
+    phases = rows.groupBy(*keys, "_phase").agg(F.avg(F.col(value) - F.col("trend")).alias("_s"))
+    phases = phases.select(*keys, "_phase", (F.col("_s") - F.avg("_s").over(Window.partitionBy(*keys))).alias("seasonal"))
+    whole = rows.join(phases, [*keys, "_phase"]).select(*series.columns, "trend", "seasonal", (F.col(value) - F.col("trend") - F.col("seasonal")).alias("resid"))
+    short = series.join(lengths.where(F.col("_len") < 2 * period).select(*keys), list(keys), "left_semi")
+    return whole.unionByName(short, allowMissingColumns=True)
+
+
 def linear_trend(df: DataFrame, keys: Sequence[str], t: str, col: str) -> DataFrame:
     """Least-squares slope and intercept of ``col`` against ``t`` per series (NULL without spread in t)."""
     g = df.where(F.col(t).isNotNull() & F.col(col).isNotNull()).groupBy(*keys).agg(

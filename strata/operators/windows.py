@@ -91,14 +91,9 @@ def rolling_std(keys, order, col: str, n: int) -> Column:
     return F.when(cn >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
 
 
-def position(keys, order) -> Column:
-    """1-based position of the row in its series."""
-    return F.row_number().over(_w(keys, order))
-
-
-def slice_rows(keys, order, start: int = 0, stop: int | None = None, step: int = 1) -> Column:
-    """Predicate for a positional slice ``[start:stop:step]`` of each series (0-based)."""
-    i = position(keys, order) - 1
+def slice_rows(position: Column, start: int = 0, stop: int | None = None, step: int = 1) -> Column:
+    """Predicate for a slice ``[start:stop:step]`` of each series by its 0-based positions."""
+    i = position
     cond = (i >= start) & (F.pmod(i - start, F.lit(step)) == 0)
     if stop is not None:
         cond = cond & (i < stop)
@@ -124,7 +119,7 @@ def standardize(df: DataFrame, keys: Sequence[str], cols: dict[str, str]) -> Dat
 BLOCK_ROWS = 100_000
 
 
-def block_series(df: DataFrame, pos_col: str, reach_back: int, reach_ahead: int,
+def block_series(df: DataFrame, keys: Sequence[str], pos_col: str, reach_back: int, reach_ahead: int,
                  block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Cut series into blocks of ``block_rows`` positions, padded for frames that cross a cut.
 
@@ -134,7 +129,9 @@ def block_series(df: DataFrame, pos_col: str, reach_back: int, reach_ahead: int,
     previous block when within ``reach_ahead`` of its end. Window operators
     partitioned by (series keys, ``_blk``) then see every neighbour their
     frames reach, each block is a bounded task however long the series, and
-    keeping ``_own`` rows gives each row once. ``pos_col`` holds 0- or
+    keeping ``_own`` rows gives each row once. The rows are dealt to tasks by
+    series and block, since a table already dealt by series would otherwise
+    stay so. ``pos_col`` holds 0- or
     1-based consecutive positions within the series.
     """
     if reach_back >= block_rows or reach_ahead >= block_rows:
@@ -146,4 +143,5 @@ def block_series(df: DataFrame, pos_col: str, reach_back: int, reach_ahead: int,
         F.when(pos >= (own + 1) * block_rows - reach_back, F.struct((own + 1).alias("b"), F.lit(False).alias("own"))),
         F.when(pos < own * block_rows + reach_ahead, F.struct((own - 1).alias("b"), F.lit(False).alias("own"))))
     return (df.select("*", F.explode(F.filter(copies, lambda c: c.isNotNull())).alias("_copy"))
-              .select("*", F.col("_copy.b").alias("_blk"), F.col("_copy.own").alias("_own")).drop("_copy"))
+              .select("*", F.col("_copy.b").alias("_blk"), F.col("_copy.own").alias("_own")).drop("_copy")
+              .repartition(*keys, "_blk"))

@@ -250,7 +250,7 @@ def glucose_smoothing(spark: SparkSession, base: str, block_rows: int = BLOCK_RO
     s = cgm_series(spark, base).select(*KEYS, "reading_ts", "glucose")
     s = positions(s, KEYS, [F.col("reading_ts"), F.col("glucose")])
     alpha = 0.9
-    blocks = block_series(s, "position", reach_back=max(14, ema_depth(alpha)), reach_ahead=15,
+    blocks = block_series(s, KEYS, "position", reach_back=max(14, ema_depth(alpha)), reach_ahead=15,
                           block_rows=block_rows)
     keys, order = [*KEYS, "_blk"], [F.col("position")]
     smoothed = blocks.select(*KEYS, "reading_ts", "glucose", "_own",
@@ -451,6 +451,12 @@ def meal_effect_features(spark: SparkSession, base: str) -> DataFrame:
 REGRESSION_FEATURES = ["glucose_before", "calories", "mean_balance", "mean_quality", "meal_B", "meal_L", "meal_D"]
 
 
+def fill_unknown(rows: DataFrame, features: list[str]) -> DataFrame:
+    """NULL features set to their mean over all rows, or 0 where all are NULL."""
+    means = rows.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in features]).first()
+    return rows.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(means[c])) for c in features})
+
+
 def meal_effect_regression(spark: SparkSession, base: str, seed: int = 1, boost_rounds: int = 1000,
                            out_dir: str | None = None) -> DataFrame:
     """Model job: forest and boosted trees predict the after-meal reading.
@@ -461,8 +467,11 @@ def meal_effect_regression(spark: SparkSession, base: str, seed: int = 1, boost_
     twelve fits are independent Spark jobs submitted side by side, since a
     boosted model's rounds are sequential. Test errors (MAPE, MSE, RMSE, MAE)
     are returned and the cross-validated errors are written beside them.
+
+    A feature can be unknown, as when none of a subject's meals has a
+    balance; it then takes the feature's mean, or 0 if it is never known.
     """
-    rows = cut_lineage(meal_effect_rows(spark, base), "meal_effect_rows")
+    rows = cut_lineage(fill_unknown(meal_effect_rows(spark, base), REGRESSION_FEATURES), "meal_effect_rows")
     key = [*KEYS, "reading_ts", "glucose_after"]
     train, test = hash_split(rows.withColumn("_fold", hash_folds(key, 5, seed + 1)), key, 0.2, seed)
     assembler = VectorAssembler(inputCols=REGRESSION_FEATURES, outputCol="features")

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from strata.functions.prices import first_word, price_amount, price_status, region_candidate
 from strata.operators import profile
 from strata.operators.extract import LISTING_SCHEMA, extract_listings
-from strata.session import output_path, ship_package
+from strata.operators.profile import exact_ranks
+from strata.session import cut_lineage, output_path, ship_package
 from strata.sources import io
 from strata.sources.tables import load
 
@@ -165,13 +166,15 @@ def listing_price_per_m2(spark: SparkSession, base: str) -> DataFrame:
     """Median asking price per square metre by county and property type.
 
     Over cleaned listings with a price, a known county and a positive floor
-    area; the exact median per group comes from one grouped aggregation.
+    area. The medians are exact.
     """
     rows = cleaned_listings(spark, base).where(
         F.col("price_amount").isNotNull() & F.col("county").isNotNull() & (F.col("area_m2") > 0))
-    per_m2 = F.col("price_amount") / F.col("area_m2")
-    return rows.groupBy("county", "property_type").agg(
-        F.count("*").alias("listings"), F.median(per_m2).alias("median_price_per_m2"))
+    rows = cut_lineage(rows.select("county", "property_type", (F.col("price_amount") / F.col("area_m2")).alias("value")), "prices-per-m2")
+    counts = rows.groupBy("county", "property_type").agg(F.count("*").alias("listings")).alias("n")
+    medians = exact_ranks(rows, ["county", "property_type"], [0.5]).alias("m")
+    same = [F.col(f"n.{c}").eqNullSafe(F.col(f"m.{c}")) for c in ("county", "property_type")]
+    return counts.join(medians, same).select("n.*", F.col("quantiles")[0].alias("median_price_per_m2"))
 
 
 def listing_repeat_fetch_changes(spark: SparkSession, base: str) -> DataFrame:

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from strata.functions.times import floor_time, ntz, parse_day_first, round_hour
 from strata.operators import profile
 from strata.operators.relational import drop_copies, positions
-from strata.operators.timeseries import carry_forward, fill_gaps
-from strata.operators.windows import (BLOCK_ROWS, block_series, centered_mean, lag_difference, rolling_mean,
-                                      rolling_std, standardize)
-from strata.session import output_path
+from strata.operators.timeseries import carry_forward, decompose, fill_gaps
+from strata.operators.windows import (BLOCK_ROWS, block_series, lag_difference, rolling_mean, rolling_std,
+                                      slice_rows, standardize)
+from strata.session import cut_lineage, output_path
 from strata.sources import io
 from strata.sources.schemas import SENSOR_INT_COLUMNS, SENSOR_SUMMARY_COLUMNS
 from strata.sources.tables import load
@@ -116,9 +116,7 @@ def sensor_share_where(spark: SparkSession, base: str) -> DataFrame:
 
 def sensor_correlation(spark: SparkSession, base: str) -> DataFrame:
     """Pearson r of each pair of kept measures over rows where both are present."""
-    # The first rows of the input give the conditioning shifts without another pass.
-    sample = clean_measures(load(spark, base, "sensor_summary", *REC, "time", *KEPT).limit(1000))
-    return profile.correlation_pairs(clean_summary(spark, base), KEPT, shift_from=sample)
+    return profile.correlation_pairs(clean_summary(spark, base), KEPT)
 
 
 def hr_histogram(spark: SparkSession, base: str, bins: int = 10) -> DataFrame:
@@ -179,31 +177,20 @@ def summary_skip_warmup(spark: SparkSession, base: str, skip: int = WARMUP_ROWS)
     return numbered.where(F.col("position") > skip).select(*REC, "ts", "position", "hr", "br")
 
 
-def hr_seasonal_decompose(spark: SparkSession, base: str, period: int = 60) -> DataFrame:
+def hr_seasonal_decompose(spark: SparkSession, base: str, period: int = 10) -> DataFrame:
     """Additive split of each recording's per-minute heart rate into trend, seasonal and residual.
 
-    Trend is the centred moving average over one period (2 x period for an
-    even period), NULL where the window is incomplete; seasonal is the mean
-    detrended value of each phase, centred to sum to zero over a period;
-    residual is what remains. The carried-forward minute series is used so
-    gaps do not break the windows.
+    The carried-forward minute series is used, so gaps do not break it. Most
+    recordings last well under two hours, hence a period of ten minutes.
+    Recordings shorter than two periods, and minutes before the first heart
+    rate, keep their rows with NULL parts.
     """
-    g = minute_grid(spark, base).select(*REC, "minute_start", F.col("hr_filled").alias("hr"))
-    order = [F.col("minute_start")]
-    g = g.withColumn("_i", F.row_number().over(Window.partitionBy(*REC).orderBy(*order)) - 1)
-    if period % 2:
-        trend = centered_mean(REC, order, "hr", period)
-    else:
-        w = Window.partitionBy(*REC).orderBy(*order)
-        a, b = w.rowsBetween(-(period // 2), period // 2 - 1), w.rowsBetween(-(period // 2) + 1, period // 2)
-        full = (F.count("hr").over(a) == period) & (F.count("hr").over(b) == period)
-        trend = F.when(full, (F.avg("hr").over(a) + F.avg("hr").over(b)) / 2)
-    g = g.withColumn("trend", trend).withColumn("_phase", F.pmod(F.col("_i"), F.lit(period)))
-    phase = g.groupBy(*REC, "_phase").agg(F.avg(F.col("hr") - F.col("trend")).alias("_s"))
-    phase = phase.withColumn("seasonal", F.col("_s") - F.avg("_s").over(Window.partitionBy(*REC)))
-    out = g.join(phase.select(*REC, "_phase", "seasonal"), [*REC, "_phase"], "left")
-    return out.select(*REC, "minute_start", "hr", "trend", "seasonal",
-                      (F.col("hr") - F.col("trend") - F.col("seasonal")).alias("resid"))
+    g = cut_lineage(minute_grid(spark, base).select(*REC, "minute_start", F.col("hr_filled").alias("hr")), "minute-grid")
+    known = g.where("hr is not null")
+    start = known.groupBy(*REC).agg(F.min("minute_start").alias("_start"))
+    series = known.join(start, REC).withColumn("_i", F.timestamp_diff("MINUTE", "_start", "minute_start")).drop("_start")
+    parts = decompose(series, REC, "_i", "hr", period).drop("_i")
+    return parts.unionByName(g.where("hr is null"), allowMissingColumns=True)
 
 
 # ---------------------------------------------------------------- raw signals
@@ -273,7 +260,7 @@ def signal_windows(a: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     if "_pos" not in a.columns:
         start = a.groupBy(*REC).agg(F.min("second").alias("_start"))
         a = a.join(start, REC).withColumn("_pos", F.timestamp_diff("SECOND", F.col("_start"), F.col("second")))
-    blocks = block_series(a, "_pos", reach_back=1500, reach_ahead=0, block_rows=block_rows)
+    blocks = block_series(a, REC, "_pos", reach_back=1500, reach_ahead=0, block_rows=block_rows)
     keys, order = [*REC, "_blk"], [F.col("second")]
     out = blocks.select(*REC, "second", "_own",
                         lag_difference(keys, order, "b_wf_mean", 1).alias("b_diff1"),
@@ -327,3 +314,18 @@ def subject_sensor_days(spark: SparkSession, base: str) -> DataFrame:
     s = clean_summary(spark, base).where(F.col("ts").isNotNull())
     return s.groupBy("cohort", "subject", F.to_date("ts").alias("day")).agg(
         (F.count("*") / 3600.0).alias("worn_hours"), F.avg("hr").alias("mean_hr"), F.avg("br").alias("mean_br"))
+
+
+def breathing_decompose(spark: SparkSession, base: str, period: int = 25) -> DataFrame:
+    """Trend, seasonal and residual parts of each recording's raw breathing signal; a period is one second."""
+    w = wave_samples(spark, base, "breathing").where("breathing is not null").select(*REC, "ts", "breathing")
+    numbered = positions(w, REC, [F.col("ts"), F.col("breathing")]).withColumn("position", F.col("position").cast("long") - 1)
+    return decompose(numbered, REC, "position", "breathing", period).select(
+        *REC, "position", "ts", "breathing", "trend", "seasonal", "resid")
+
+
+def waveform_thin(spark: SparkSession, base: str, start: int = 0, stop: int | None = None, step: int = 50) -> DataFrame:
+    """Every ``step``-th raw sample of each recording's channels, to look over whole recordings."""
+    numbered = positions(wave_samples(spark, base), [*REC, "channel"], [F.col("ts"), F.col("time")])
+    kept = numbered.withColumn("position", F.col("position").cast("long") - 1).where(slice_rows(F.col("position"), start, stop, step))
+    return kept.select(*REC, "channel", "position", "ts", "vertical", "lateral", "sagittal", "breathing", "ecg")

@@ -185,3 +185,8 @@ def test_subject_choice_matches_brute_force(spark):
     got = {(r.cohort, r.subject): (r.meals, r.readings, r.meal_pos, r.reading_pos, r.rank_sum, r.chosen)
            for r in diaries.subject_activity(spark, base).collect()}
     assert got == want
+
+
+def test_unknown_features_take_the_mean(spark):
+    rows = spark.createDataFrame([(1, 2.0, None), (2, None, None), (3, 4.0, None)], "id int, a double, b double")
+    assert [tuple(r) for r in diaries.fill_unknown(rows, ["a", "b"]).orderBy("id").collect()] == [(1, 2.0, 0.0), (2, 3.0, 0.0), (3, 4.0, 0.0)]

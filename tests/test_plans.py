@@ -47,3 +47,17 @@ def test_page_winners_do_not_read_html_twice(spark):
     plan = _plan(listings.extracted_listings(spark, sf_dir("0.001")))
     scans = [line for line in plan.splitlines() if "FileScan" in line and "listing_pages" in line]
     assert sum("html" in s.split("ReadSchema: ")[1] for s in scans) == 1
+
+
+def test_blocks_of_one_series_are_dealt_to_tasks_apart(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from strata.operators.windows import block_series
+    series = spark.range(1000).withColumn("k", F.lit(1)).repartition("k")
+    blocks = block_series(series, ["k"], "id", 5, 5, block_rows=50)
+    means = blocks.withColumn("m", F.avg("id").over(Window.partitionBy("k", "_blk").orderBy("id").rowsBetween(-5, 5)))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert means.select(F.spark_partition_id().alias("task")).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

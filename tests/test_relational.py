@@ -1,5 +1,7 @@
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.relational import drop_copies, min_support, positions, resolve_names, top_k_per_group
@@ -38,3 +40,16 @@ def test_resolve_names_and_group_top_k(spark):
     scores = spark.createDataFrame([(1, 10, 0.5), (1, 11, 0.5), (1, 12, 0.9), (2, 10, 0.1)], "u long, a long, s double")
     top = top_k_per_group(scores, ["u"], [F.col("s").desc(), F.col("a").asc()], 2).collect()
     assert sorted((r.u, r.rank, r.a) for r in top) == [(1, 1, 12), (1, 2, 10), (2, 1, 10)]
+
+
+def test_exact_ranks_match_numpy(spark):
+    from strata.operators.profile import exact_ranks
+    rng = np.random.default_rng(2)
+    rows = [(None if k == 2 else str(k), float(v)) for k, n in ((0, 1), (1, 400), (2, 7)) for v in rng.integers(-20, 20, n)] + [("1", None)]
+    df = spark.createDataFrame(rows, "k string, value double").repartition(5)
+    got = {r.k: r for r in exact_ranks(df, ["k"], [0.0, 0.25, 0.5, 0.9]).collect()}
+    for k in ("0", "1", None):
+        values = np.array([v for key, v in rows if key == k and v is not None])
+        assert got[k].quantiles == pytest.approx(np.quantile(values, [0.0, 0.25, 0.5, 0.9]))
+        found, times = np.unique(values, return_counts=True)
+        assert got[k].mode == found[times.argmax()]

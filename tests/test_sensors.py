@@ -1,3 +1,6 @@
+import numpy as np
+import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from strata.plans import sensors, sensors_sql
@@ -64,11 +67,64 @@ def test_prune_refuses_to_overwrite_input(spark):
         sensors.summary_prune(spark, base, out_dir=f"{base}/sensor_summary.parquet")
 
 
-def test_decompose_parts_add_up(spark):
-    rows = sensors.hr_seasonal_decompose(spark, sf_dir("0.01"), period=10).collect()
+def test_decompose_heart_rates(spark):
+    rows = sensors.hr_seasonal_decompose(spark, sf_dir("0.1")).collect()
+    known = {}
     for r in rows:
-        if r.resid is not None:
-            assert abs(r.trend + r.seasonal + r.resid - r.hr) < 1e-9
+        if r.hr is not None:
+            known.setdefault((r.cohort, r.subject, r.recording), []).append(r)
+    assert any(len(series) >= 20 for series in known.values())
+    for series in known.values():
+        for r in series:
+            assert (r.trend is None) == (r.seasonal is None) == (r.resid is None) == (len(series) < 20)
+            assert r.trend is None or abs(r.trend + r.seasonal + r.resid - r.hr) < 1e-9
+
+
+@pytest.mark.parametrize("period", [4, 5])
+def test_decompose_recovers_a_planted_trend_and_season(spark, period):
+    from strata.operators.timeseries import decompose
+    season = [3.0, -1.0, -2.0, 0.0, 0.0][:period]
+    rows = [("a", i, 10 + 0.5 * i + season[i % period]) for i in range(6 * period)] + [("short", i, 1.0) for i in range(2 * period - 1)]
+    got = decompose(spark.createDataFrame(rows, "k string, i bigint, x double"), ["k"], "i", "x", period).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        if r.k == "short":
+            assert r.trend is r.seasonal is r.resid is None
+        else:
+            assert (r.trend, r.seasonal, r.resid) == pytest.approx((10 + 0.5 * r.i, season[r.i % period], 0), abs=1e-9)
+
+
+def _wave_series(base, channels):
+    """Distinct samples per recording and channel in time order."""
+    w = pq.read_table(f"{base}/waveforms.parquet").to_pandas().drop_duplicates(["cohort", "subject", "recording", "channel", "time"])
+    w = w[w.channel.isin(channels)]
+    w["ts"] = pd.to_datetime(w.time, format="%d/%m/%Y %H:%M:%S.%f", errors="coerce")
+    return w.dropna(subset=["ts"]).sort_values(["ts", "time"]).groupby(["cohort", "subject", "recording", "channel"])
+
+
+def test_breathing_parts(spark):
+    want = {k[:3]: g.breathing.dropna().to_numpy() for k, g in _wave_series(sf_dir("0.01"), ["breathing"])}
+    got = {}
+    for r in sensors.breathing_decompose(spark, sf_dir("0.01")).orderBy("position").collect():
+        got.setdefault((r.cohort, r.subject, r.recording), []).append(r)
+    assert {k: len(v) for k, v in got.items()} == {k: len(v) for k, v in want.items()}
+    for key, x in want.items():
+        if len(x) < 50:
+            continue
+        trend = np.convolve(x, np.ones(25) / 25, "valid")
+        places = np.arange(len(x))
+        ends = [np.polyval(np.polyfit(places[part] , trend[at], 1), places[out]) for part, at, out in (
+            (slice(12, 37), slice(0, 25), slice(0, 12)), (slice(-37, -12), slice(-25, None), slice(-12, None)))]
+        trend = np.concatenate([ends[0], trend, ends[1]])
+        season = np.array([(x - trend)[p::25].mean() for p in range(25)])
+        assert [r.trend for r in got[key]] == pytest.approx(trend, abs=1e-6)
+        assert [r.seasonal for r in got[key]] == pytest.approx((season - season.mean())[places % 25], abs=1e-6)
+
+
+def test_thinned_waveforms(spark):
+    want = {(*k, i): t for k, g in _wave_series(sf_dir("0.01"), ["accel", "breathing", "ecg"]) for i, t in enumerate(g.ts) if i % 50 == 0}
+    got = {(r.cohort, r.subject, r.recording, r.channel, r.position): r.ts for r in sensors.waveform_thin(spark, sf_dir("0.01")).collect()}
+    assert got == {k: t.to_pydatetime() for k, t in want.items()}
 
 
 def test_subject_sensor_days_matches_sql(spark):
