@@ -340,7 +340,7 @@ def tag_text_encoder(spark: SparkSession, base: str, folds: int = 5, seed: int =
     """Encoder job: learn to place tag texts among the genre vectors, save the encoder, and test it on artists left out.
 
     Each artist's text is encoded by what the other folds teach, and compared
-    with its own genre vector. The saved table, fitted on all artists, encodes
+    with its own genre vector; without other folds it has no vector. The saved table, fitted on all artists, encodes
     any text by ``encode_tags``.
     """
     rows = cut_lineage(tagged_vectors(spark, base).withColumn("fold", hash_folds(["artist_id"], folds, seed) + 1), "tagged-vectors")
@@ -350,7 +350,7 @@ def tag_text_encoder(spark: SparkSession, base: str, folds: int = 5, seed: int =
     texts = encode_tags(rows, learnt, "artist_id", by=("fold",))
     dot = F.aggregate(F.zip_with("text_vec", "genre_vec", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
     lengths = vector_norm(F.col("text_vec")) * vector_norm(F.col("genre_vec"))
-    return rows.join(texts, "artist_id").select("artist_id", "fold", "text_vec", F.when(lengths > 0, dot / lengths).otherwise(0.0).alias("cosine"))
+    return rows.join(texts, "artist_id", "left").select("artist_id", "fold", "text_vec", F.when(lengths > 0, dot / lengths).otherwise(0.0).alias("cosine"))
 
 
 def content_recommend(spark: SparkSession, base: str, n: int = 20, out_dir: str | None = None) -> DataFrame:
