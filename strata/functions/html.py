@@ -26,13 +26,18 @@ DEF_LIMITS = SCOPE_LIMITS | {"dl"}
 
 
 class Node:
-    __slots__ = ("tag", "classes", "children", "parent")
+    __slots__ = ("tag", "classes", "children", "parent", "attributes")
 
-    def __init__(self, tag: str, classes: frozenset, parent: "Node | None"):
+    def __init__(self, tag: str, classes: frozenset, parent: "Node | None", attributes: tuple = ()):
         self.tag = tag
         self.classes = classes
         self.children: list = []
         self.parent = parent
+        self.attributes = attributes
+
+    def get(self, name: str) -> str | None:
+        """The value of an attribute; the first counts if it is repeated."""
+        return next((value for key, value in self.attributes if key == name), None)
 
     def find_all(self, tag: str, cls: str | None = None) -> list["Node"]:
         """Descendants matching ``tag.cls`` in document order."""
@@ -89,7 +94,7 @@ class _Builder(HTMLParser):
             if key == "class" and value:
                 classes = frozenset(value.split())
         parent = self.stack[-1]
-        node = Node(tag, classes, parent)
+        node = Node(tag, classes, parent, tuple(attrs))
         parent.children.append(node)
         if tag not in VOID:
             self.stack.append(node)

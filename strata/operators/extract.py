@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.html import parse
+from strata.functions.html import Node, parse
 
 ACRE_IN_M2_DIVISOR = 0.00024711  # acres are divided by this to give square metres
 _NUMBER = re.compile(r"^[0-9]+(?:\.[0-9]+)?$")
@@ -58,33 +58,50 @@ def _read_details(parts: list[str], with_area: bool) -> tuple:
     return beds, baths, area
 
 
-def listing_records(page_id: int, html: str) -> list[tuple]:
-    """Rows of one result page: a row per ordinary card, or per priced development unit."""
-    rows = []
-    for card_no, card in enumerate(parse(html).find_all("li", "result-card"), start=1):
-        address = card.find("p", "card-address")
-        if address is not None:
-            beds, baths, area = _read_details([d.text() for d in card.find_all("p", "card-detail")], True)
-            rows.append((page_id, card_no, 0, _text(card.find("span", "card-price")), address.text(),
-                         _text(card.find("p", "card-type")), beds, baths, area, False))
-            continue
-        dev = card.find("p", "dev-address")
-        if dev is None:
+def card_records(card: Node) -> list[tuple]:
+    """Rows of one card from the unit number on: one of an ordinary card, or one per priced development unit."""
+    address = card.find("p", "card-address")
+    if address is not None:
+        details = _read_details([d.text() for d in card.find_all("p", "card-detail")], True)
+        return [(0, _text(card.find("span", "card-price")), address.text(), _text(card.find("p", "card-type")), *details, False)]
+    dev, rows = card.find("p", "dev-address"), []
+    for unit in card.find_all("div", "unit") if dev is not None else []:
+        price = unit.find("p", "unit-price")
+        if price is None:
             continue
-        unit_no = 0
-        for unit in card.find_all("div", "unit"):
-            price = unit.find("p", "unit-price")
-            if price is None:
-                continue
-            unit_no += 1
-            info = _text(unit.find("div", "unit-info"))
-            parts = [p.strip() for p in info.split(" · ")] if info else []
-            ptype = parts[-1] if parts else None
-            beds, baths, _ = _read_details(parts[:-1], False)
-            rows.append((page_id, card_no, unit_no, price.text(), dev.text(), ptype, beds, baths, None, True))
+        info = _text(unit.find("div", "unit-info"))
+        parts = [p.strip() for p in info.split(" · ")] if info else []
+        beds, baths, _ = _read_details(parts[:-1], False)
+        rows.append((len(rows) + 1, price.text(), dev.text(), parts[-1] if parts else None, beds, baths, None, True))
     return rows
 
 
+def listing_records(page_id: int, html: str) -> list[tuple]:
+    """Rows of one result page, with the places of their cards."""
+    cards = parse(html).find_all("li", "result-card")
+    return [(page_id, card_no, *row) for card_no, card in enumerate(cards, start=1) for row in card_records(card)]
+
+
+def card_prices(html: str) -> list[tuple]:
+    """(card id, unit number, price text) of a result page. An id counts at its first place; cards without one are left out."""
+    cards = {}
+    for card in parse(html).find_all("li", "result-card"):
+        if card_id := (card.get("data-id") or "").strip():
+            cards.setdefault(card_id, card)
+    return [(card_id, *row[:2]) for card_id, card in cards.items() for row in card_records(card)]
+
+
+def extract_card_prices(pages: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, card_id, unit_no, price_text) from result pages with columns (keys, html)."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(at, *row) for at, html in enumerate(batch["html"]) if html is not None for row in card_prices(html)]
+            found = pd.DataFrame(rows, columns=["at", "card_id", "unit_no", "price_text"])
+            yield pd.concat([batch[keys].iloc[found.pop("at").astype(int)].reset_index(drop=True), found], axis=1)
+
+    return pages.select(*keys, "html").mapInPandas(run, f"{_passthrough(pages, keys)}, card_id string, unit_no int, price_text string")
+
+
 def extract_listings(pages: DataFrame) -> DataFrame:
     """Property rows from result pages with columns (page_id, html)."""
     cols = [c.split()[0] for c in LISTING_SCHEMA.split(", ")]

@@ -320,6 +320,16 @@ def glucose_window_features(spark: SparkSession, base: str) -> DataFrame:
 FEATURES = ["mean", "min", "max", "std", "range"]
 
 
+def cohort_glucose_contrast(spark: SparkSession, base: str) -> DataFrame:
+    """Mean of each six-hour glucose feature, one row per feature and one column per cohort.
+
+    Every window weighs the same, whosever it is. A cohort without windows has NULLs.
+    """
+    side = lambda name, label: F.avg(F.when(F.col("label") == label, F.col(name)))
+    means = [F.struct(F.lit(name).alias("measure"), side(name, 1).alias("diabetes"), side(name, 0).alias("healthy")) for name in FEATURES]
+    return glucose_window_features(spark, base).agg(F.array(*means).alias("rows")).select(F.inline("rows"))
+
+
 def _forest_run(feats: DataFrame, held_out: DataFrame, seed: int) -> tuple[DataFrame, float, float]:
     marked = feats.join(held_out.select("subject", F.lit(True).alias("_held")).distinct(), "subject", "left")
     is_test = (F.col("day") == 4) | F.coalesce(F.col("_held"), F.lit(False))

@@ -174,3 +174,8 @@ SELECT cohort, subject, count(*) AS readings,
        avg(glucose) AS mean_glucose, stddev_pop(glucose) / avg(glucose) AS cv
 FROM readings WHERE type = 'cgm' AND glucose IS NOT NULL GROUP BY cohort, subject
 """
+
+COHORT_GLUCOSE_CONTRAST_SQL = "WITH f AS (" + GLUCOSE_WINDOW_FEATURES_SQL + ")" + " UNION ALL ".join(
+    f"""
+SELECT '{m}' AS measure, avg("{m}") FILTER (label = 1) AS diabetes, avg("{m}") FILTER (label = 0) AS healthy FROM f"""
+    for m in ("mean", "min", "max", "std", "range"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.prices import first_word, price_amount, price_status, region_candidate
 from strata.operators import profile
-from strata.operators.extract import LISTING_SCHEMA, extract_listings
+from strata.operators.extract import LISTING_SCHEMA, extract_card_prices, extract_listings
 from strata.operators.profile import exact_ranks
 from strata.session import cut_lineage, output_path, ship_package
 from strata.sources import io
@@ -225,3 +225,12 @@ def listing_repeat_fetch_changes(spark: SparkSession, base: str) -> DataFrame:
         "earlier_price_amount", "latest_price_amount",
         (F.col("latest_price_amount") - F.col("earlier_price_amount")).alias("price_change"),
         "earlier_address", "latest_address")
+
+
+def listing_card_price_history(spark: SparkSession, base: str) -> DataFrame:
+    """Price of every card at every stored fetch, by the card's own id, to follow a property between result pages."""
+    ship_package(spark)
+    pages = load(spark, base, "listing_crawls", "page_id", "url", "fetched_at", "html").where("html is not null")
+    page_no = F.floor(F.try_divide(url_param(F.col("url"), "from"), url_param(F.col("url"), "pageSize"))).cast("int")
+    cards = extract_card_prices(pages.withColumn("page_no", page_no), ["page_id", "fetched_at", "page_no"])
+    return cards.select("card_id", "page_id", "unit_no", "fetched_at", "page_no", "price_text", price_amount(F.col("price_text")).alias("price_amount"))

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from strata.functions.text import split_tokens, title_and_year
 from strata.operators.ml import run_concurrently
-from strata.operators.relational import drop_copies, top_k
+from strata.operators.relational import drop_copies, top_k, top_k_per_group
 from strata.session import output_path
 from strata.sources import io
 from strata.sources.tables import load
@@ -328,3 +328,31 @@ def user_genre_affinity(spark: SparkSession, base: str) -> DataFrame:
     return (stats.select("*", user_mean.alias("_user_mean")).where(F.col("genre").isNotNull())
             .select("user_id", "genre", "rating_count", "mean_rating",
                     (F.col("mean_rating") - F.col("_user_mean")).alias("mean_offset")))
+
+
+#: Liked films of one user that a task pairs with the user's others.
+LIKES_PER_TASK = 1000
+
+
+def liked_together(likes: DataFrame, films: DataFrame, k: int = 10, likes_per_task: int = LIKES_PER_TASK) -> DataFrame:
+    """For each film, the ``k`` films that most users like too, from distinct rows (user_id, film_id).
+
+    Each pair of a user's films is counted once and added up in the tasks before the shuffle. The pairs of a user who
+    likes very many films are dealt over several tasks. Ties go to the smaller film id.
+    """
+    pieces = likes.groupBy("user_id").agg(F.ceil(F.count("*") / likes_per_task).cast("int").alias("_pieces"))
+    likes = likes.join(pieces, "user_id")
+    one = likes.select("user_id", F.pmod(F.xxhash64("film_id"), F.col("_pieces")).cast("int").alias("_piece"), "film_id")
+    other = likes.select("user_id", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)).alias("_piece"), F.col("film_id").alias("other_id"))
+    pairs = one.join(other, ["user_id", "_piece"]).where("film_id < other_id").groupBy("film_id", "other_id").agg(F.count("*").alias("users"))
+    ways = F.array(F.struct("film_id", "other_id"), F.struct(F.col("other_id").alias("film_id"), F.col("film_id").alias("other_id")))
+    best = top_k_per_group(pairs.select(F.explode(ways).alias("_w"), "users").select("_w.*", "users"), ["film_id"], [F.col("users").desc(), F.col("other_id")], k)
+    titles = films.select(F.col("film_id").alias("other_id"), F.col("title").alias("other_title")).dropDuplicates(["other_id"])
+    return best.join(titles, "other_id").select("film_id", "rank", "other_id", "other_title", "users")
+
+
+def films_liked_together(spark: SparkSession, base: str) -> DataFrame:
+    """People who liked this film also liked: the ten other films with the most users who rate both 4 or more."""
+    films = load(spark, base, "films", "film_id", "title")
+    likes = load(spark, base, "film_ratings", "user_id", "film_id", "rating").where("rating >= 4 and not isnan(rating)")
+    return liked_together(likes.select("user_id", "film_id").distinct().join(films, "film_id", "left_semi"), films)

@@ -124,3 +124,13 @@ SELECT r.user_id, g.genre, count(*) AS rating_count, avg(r.rating) AS mean_ratin
 FROM ratings r JOIN genres g USING (film_id) JOIN users u USING (user_id)
 GROUP BY r.user_id, g.genre
 """
+
+FILMS_LIKED_TOGETHER_SQL = """
+WITH likes AS (SELECT DISTINCT user_id, film_id FROM film_ratings
+               WHERE rating >= 4 AND NOT isnan(rating) AND film_id IN (SELECT film_id FROM films)),
+pairs AS (SELECT a.film_id, b.film_id AS other_id, count(*) AS users
+          FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.film_id <> b.film_id GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY film_id ORDER BY users DESC, other_id) AS rank FROM pairs)
+SELECT film_id, rank, other_id, (SELECT any_value(title) FROM films WHERE films.film_id = other_id) AS other_title, users
+FROM ranked WHERE rank <= 10
+"""

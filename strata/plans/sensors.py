@@ -24,7 +24,9 @@ from strata.operators.timeseries import carry_forward, decompose, fill_gaps
 from strata.operators.windows import (BLOCK_ROWS, block_series, lag_difference, rolling_mean, rolling_std,
                                       slice_rows, standardize)
 from strata.session import cut_lineage, output_path
+from strata.plans.diaries import readings
 from strata.sources import io
+from strata.sources.io import read_headed_tree
 from strata.sources.schemas import SENSOR_INT_COLUMNS, SENSOR_SUMMARY_COLUMNS
 from strata.sources.tables import load
 
@@ -329,3 +331,46 @@ def waveform_thin(spark: SparkSession, base: str, start: int = 0, stop: int | No
     numbered = positions(wave_samples(spark, base), [*REC, "channel"], [F.col("ts"), F.col("time")])
     kept = numbered.withColumn("position", F.col("position").cast("long") - 1).where(slice_rows(F.col("position"), start, stop, step))
     return kept.select(*REC, "channel", "position", "ts", "vertical", "lateral", "sagittal", "breathing", "ecg")
+
+
+def latest_reading(events: DataFrame, glucose: DataFrame, at: str) -> DataFrame:
+    """``events`` (cohort, subject, a time ``at``) with the subject's latest reading up to then: reading_ts, glucose.
+
+    Both are put in order within each subject's day. A reading from an earlier day comes from a table with one row for
+    each subject and day, so no task holds all of a subject's rows. Of readings at one time the largest counts.
+    """
+    who = ["cohort", "subject"]
+    events = events.withColumn("_day", F.to_date(at))
+    known = glucose.select(*who, F.to_date("reading_ts").alias("_day"), F.struct("reading_ts", "glucose").alias("_reading"))
+    marks = known.withColumn(at, F.col("_reading.reading_ts"))
+    line = events.withColumn("_event", F.lit(True)).unionByName(marks, allowMissingColumns=True)
+    within = Window.partitionBy(*who, "_day").orderBy(at).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    line = line.withColumn("_reading", F.max("_reading").over(within)).where("_event")
+    days = known.groupBy(*who, "_day").agg(F.max("_reading").alias("_last")).unionByName(events.select(*who, "_day").distinct(), allowMissingColumns=True)
+    before = Window.partitionBy(*who).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = days.groupBy(*who, "_day").agg(F.max("_last").alias("_last")).withColumn("_last", F.max("_last").over(before))
+    found = line.join(earlier, [*who, "_day"]).withColumn("_reading", F.coalesce("_reading", "_last"))
+    return found.select(*[c for c in events.columns if c != "_day"], "_reading.reading_ts", "_reading.glucose")
+
+
+def vitals_with_glucose(spark: SparkSession, base: str) -> DataFrame:
+    """Per-minute heart rate, breathing rate and activity of each recording, with the wearer's latest glucose reading."""
+    rows = clean_summary(spark, base).where("ts is not null").withColumn("minute_start", floor_time(F.col("ts"), 60))
+    minutes = rows.groupBy(*REC, "minute_start").agg(*[F.avg(c).alias(f"{c}_mean") for c in ("hr", "br", "activity")])
+    known = readings(spark, base).where("reading_ts is not null and glucose is not null")
+    return latest_reading(cut_lineage(minutes, "vitals"), known, "minute_start")
+
+
+RECORDING_FILES = "*/*/sensor_data/*/*_Summary.csv"
+RECORDING_PATH = r"([^/]+)/([^/]+)/sensor_data/([^/]+)/[^/]+_Summary\.csv"
+LOADED = ["time", "hr", "br", "hrv", "posture", "activity", "skin_temp"]
+
+
+def load_recordings(spark: SparkSession, root: str) -> DataFrame:
+    """Load job: the summary files under ``root``/cohort/subject/sensor_data/recording as one table.
+
+    Devices differ in the columns they write and in their order; columns are matched by their names. Repeated rows count
+    once, and recordings without a summary file are skipped.
+    """
+    fields = {c: _kept_type(c) for c in LOADED} | {"time": "string"}
+    return read_headed_tree(spark, posixpath.join(root, RECORDING_FILES), RECORDING_PATH, REC, fields).distinct()

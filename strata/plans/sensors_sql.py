@@ -1,5 +1,7 @@
 """DuckDB SQL stating what the sensor queries return, where SQL can state it; the tests compare."""
 
+from strata.plans.diaries_sql import DIARY_REPAIR_SQL
+
 _KEPT = ["hr", "br", "posture", "activity", "peak_accel", "battery_level", "ecg_amplitude", "ecg_noise",
          "hr_confidence", "vertical_min", "vertical_peak", "lateral_min", "lateral_peak", "sagittal_min",
          "sagittal_peak"]
@@ -156,3 +158,15 @@ SELECT cohort, subject, CAST(ts AS DATE) AS day, count(*) / 3600.0 AS worn_hours
        avg(br) AS mean_br
 FROM clean WHERE ts IS NOT NULL GROUP BY ALL
 """
+
+VITALS_WITH_GLUCOSE_SQL = "WITH clean_rows AS (" + SUMMARY_PRUNE_SQL + "), glucose_rows AS (" + DIARY_REPAIR_SQL + """),
+minutes AS (SELECT cohort, subject, recording, date_trunc('minute', ts) AS minute_start,
+                   avg(hr) AS hr_mean, avg(br) AS br_mean, avg(activity) AS activity_mean
+            FROM clean_rows WHERE ts IS NOT NULL GROUP BY ALL),
+latest AS (SELECT m.*, g.reading_ts, g.glucose,
+                  row_number() OVER (PARTITION BY m.cohort, m.subject, m.recording, m.minute_start
+                                     ORDER BY g.reading_ts DESC NULLS LAST, g.glucose DESC) AS n
+           FROM minutes m LEFT JOIN (SELECT * FROM glucose_rows WHERE glucose IS NOT NULL) g
+             ON g.cohort = m.cohort AND g.subject = m.subject AND g.reading_ts <= m.minute_start)
+SELECT * EXCLUDE (n) FROM latest WHERE n = 1
+"""

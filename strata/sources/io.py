@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.session import cut_lineage
+
 
 def table_path(base: str, name: str) -> str:
     return posixpath.join(base.rstrip("/"), f"{name}.parquet")
@@ -140,3 +142,23 @@ def read_tree(spark: SparkSession, pattern: str, path_regex: str, keys: list[str
     fp = F.col("_metadata.file_path")
     return df.select(*[F.regexp_extract(fp, path_regex, i + 1).alias(k) for i, k in enumerate(keys)],
                      *df.columns)
+
+
+def read_headed_tree(spark: SparkSession, pattern: str, path_regex: str, keys: list[str], fields: dict[str, str]) -> DataFrame:
+    """Read comma-separated files that each have a header of their own, with key columns from each file's path.
+
+    ``fields`` gives the wanted columns and their types, by the names in the headers; what a file lacks is NULL in its
+    rows, and so is a value of another type. The first of ``fields`` tells headers from other lines, so every file must
+    have it; files without it are left out. Keys are always text. Fields may be quoted, but not hold line breaks.
+    """
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(pattern).select(path.alias("_file"), "value")
+    names = F.transform(F.split("value", ","), lambda x: F.trim(F.replace(x, F.lit('"'), F.lit(""))))
+    headers = cut_lineage(lines.where(F.array_contains(names, next(iter(fields)))).select("_file", F.col("value").alias("_header"), names.alias("_names")).distinct(), "headers")
+    width = headers.agg(F.max(F.size("_names"))).first()[0] or 1
+    places = [f"c{n}" for n in range(width)]
+    rows = lines.join(headers, "_file").where("value != _header")
+    rows = rows.withColumn("_row", F.from_csv("value", ", ".join(f"{p} string" for p in places)))
+    rows = rows.withColumn("_row", F.array(*[F.col(f"_row.{p}") for p in places]))
+    value = lambda name, kind: F.get("_row", (F.array_position("_names", name) - 1).cast("int")).try_cast(kind).alias(name)
+    return rows.select(*[F.regexp_extract("_file", path_regex, n).alias(k) for n, k in enumerate(keys, 1)], *[value(*f) for f in fields.items()])

@@ -43,7 +43,7 @@ WAVEFORMS = _struct(("cohort", _S), ("subject", _S), ("recording", _S), ("channe
                     ("vertical", _D), ("lateral", _D), ("sagittal", _D), ("breathing", _D), ("ecg", _D))
 
 SCHEMAS = {
-    "films": FILMS, "film_ratings": FILM_RATINGS, "listing_pages": LISTING_PAGES, "counties": COUNTIES,
+    "films": FILMS, "film_ratings": FILM_RATINGS, "listing_pages": LISTING_PAGES, "listing_crawls": LISTING_PAGES, "counties": COUNTIES,
     "artists": ARTISTS, "artist_plays": ARTIST_PLAYS, "artist_pages": ARTIST_PAGES,
     "preferences": PREFERENCES, "glucose_log": GLUCOSE_LOG, "food_log": FOOD_LOG,
     "sensor_summary": SENSOR_SUMMARY, "waveforms": WAVEFORMS,

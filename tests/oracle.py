@@ -53,9 +53,21 @@ def sql_rows(con, sql, digits=6):
     return sorted((tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall()), key=_key)
 
 
+def _close(g, w, digits):
+    """Equal, or floats less than half a unit of the last digit apart, wherever they would be rounded."""
+    if isinstance(g, tuple) and isinstance(w, tuple):
+        return len(g) == len(w) and all(_close(a, b, digits) for a, b in zip(g, w))
+    if isinstance(g, float) and isinstance(w, float):
+        return abs(g - w) <= 0.5 * 10.0 ** -digits or g == w
+    return g == w
+
+
 def assert_matches(df, con, sql, digits=6):
-    got = rows_of(df, digits)
-    want = sql_rows(con, sql, digits)
+    def rows(found):
+        exact = [tuple(_norm(v, 15) for v in r) for r in found]
+        return sorted(exact, key=lambda r: _key(_norm(r, digits)))
+
+    got, want = rows(df.collect()), rows(con.execute(sql).fetchall())
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert _close(g, w, digits), f"{g} != {w}"

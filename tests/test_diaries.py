@@ -20,6 +20,7 @@ CASES = [
     (diaries.glucose_trend, diaries_sql.GLUCOSE_TREND_SQL),
     (diaries.glucose_hourly_grid, diaries_sql.GLUCOSE_HOURLY_GRID_SQL),
     (diaries.glucose_window_features, diaries_sql.GLUCOSE_WINDOW_FEATURES_SQL),
+    (diaries.cohort_glucose_contrast, diaries_sql.COHORT_GLUCOSE_CONTRAST_SQL),
 ]
 
 

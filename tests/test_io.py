@@ -58,3 +58,14 @@ def test_export_entities_prune_and_read_tree(spark):
     tree = io.read_tree(spark, os.path.join(csv_root, "*", "*", "glucose.csv"), r".*/([^/]+)/([^/]+)/glucose\.csv$",
                         ["cohort", "subject"], schema=T.StructType([T.StructField("x", T.DoubleType())]))
     assert sorted(map(tuple, tree.collect())) == [("a", "001", 1.0), ("b", "002", 2.0)]
+
+
+def test_files_are_read_by_their_own_headers(spark, scratch):
+    # Made-up files: columns in another order, missing, unknown, quoted, and a file without a header.
+    texts = {"a/01": 'time,x,y\n"1, noon",1,2.5\n2,,', "a/02": "y,extra,time\n7,no,3\n", "b c/01": '"time"\n4\n', "b c/02": "5,6\n"}
+    for place, text in texts.items():
+        os.makedirs(os.path.join(scratch, "headed", place))
+        with open(os.path.join(scratch, "headed", place, "x.csv"), "w") as file:
+            file.write(text)
+    found = io.read_headed_tree(spark, os.path.join(scratch, "headed", "*", "*", "x.csv"), "([^/]+)/([^/]+)/x.csv", ["k", "n"], {"time": "string", "x": "int", "y": "double"})
+    assert sorted(map(tuple, found.collect())) == [("a", "01", "1, noon", 1, 2.5), ("a", "01", "2", None, None), ("a", "02", "3", None, 7.0), ("b c", "01", "4", None, None)]

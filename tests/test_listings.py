@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from strata.functions.html import parse
-from strata.operators.extract import listing_records
+from strata.operators.extract import card_prices, listing_records
 from strata.plans import listings
 from tests.conftest import odd_dir, sf_dir
 
@@ -200,3 +200,19 @@ def test_repeat_fetch_changes_rules(spark, scratch):
                          "price_change", "latest_price_text").collect())
     assert got == [(a, 1, 1, 0, 100000, 120000, 20000, "€120,000"),
                    (a, 1, 2, 0, None, None, None, "AMV: Price on Application")]
+
+
+def test_card_prices_follow_the_card_id():
+    # Made-up pages: the same cards in another order, one id twice, and one card without an id.
+    card = '<li class="result-card" data-id="{}"><span class="card-price">{}</span><p class="card-address">x</p></li>'
+    page = lambda *cards: "<ul>" + "".join(card.format(*c) for c in cards) + "</ul>"
+    first = card_prices(page((" 7 ", "€1,000"), ("8", "POA"), ("7", "€5"), (" ", "€9")))
+    assert first == [("7", 0, "€1,000"), ("8", 0, "POA")]
+    assert sorted(card_prices(page(("8", "POA"), ("7", "€1,000")))) == first
+    assert card_prices(PAGE.replace('<li class="result-card"><p class="dev', '<li data-id="d" class="result-card"><p class="dev')) == [("d", 1, "£86,000 (€100,000)")]
+
+
+def test_card_history_has_every_fetch(spark):
+    found = listings.listing_card_price_history(spark, sf_dir("0.01")).collect()
+    assert found and len({(r.card_id, r.page_id, r.unit_no) for r in found}) == len(found)
+    assert max(len({r.page_id for r in found if r.card_id == c}) for c in {r.card_id for r in found}) > 1

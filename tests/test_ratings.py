@@ -21,6 +21,7 @@ CASES = [
     (ratings.ratings_by_year, ratings_sql.RATINGS_BY_YEAR_SQL),
     (ratings.film_reception_by_year, ratings_sql.FILM_RECEPTION_BY_YEAR_SQL),
     (ratings.user_genre_affinity, ratings_sql.USER_GENRE_AFFINITY_SQL),
+    (ratings.films_liked_together, ratings_sql.FILMS_LIKED_TOGETHER_SQL),
 ]
 
 
@@ -57,3 +58,11 @@ def test_report_refresh_is_idempotent(spark, scratch):
     assert first == second
     assert first["popular_films"] == 10
     assert spark.table("rating_distribution").count() == first["rating_distribution"]
+
+
+def test_pairs_of_a_busy_user_are_dealt_out(spark):
+    likes = spark.createDataFrame([(1, f) for f in range(30)] + [(2, 3), (2, 7)], "user_id long, film_id long")
+    films = spark.createDataFrame([(f, f"Film {f}") for f in range(30)], "film_id long, title string")
+    found = [ratings.liked_together(likes, films, 40, per_task).collect() for per_task in (4, 1000)]
+    assert sorted(found[0]) == sorted(found[1]) and len(found[0]) == 30 * 29
+    assert [tuple(r) for r in found[0] if r.users == 2] in ([(3, 1, 7, "Film 7", 2), (7, 1, 3, "Film 3", 2)], [(7, 1, 3, "Film 3", 2), (3, 1, 7, "Film 7", 2)])

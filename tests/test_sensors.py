@@ -21,6 +21,7 @@ CASES = [
     (sensors.aligned_signal_windows, sensors_sql.ALIGNED_SIGNAL_WINDOWS_SQL),
     (sensors.signal_standardize, sensors_sql.SIGNAL_STANDARDIZE_SQL),
     (sensors.sensor_time_slice, sensors_sql.SENSOR_TIME_SLICE_SQL),
+    (sensors.vitals_with_glucose, sensors_sql.VITALS_WITH_GLUCOSE_SQL),
 ]
 
 
