@@ -117,14 +117,14 @@ def intersections(sets: list[np.ndarray]) -> np.ndarray:
 
 def compare(similarity: float):
     """The comparison of one pair of blocks: each class's number of linked documents, and the least class it leads to."""
-    def work(block: pa.Table) -> pa.Table:
+    def work(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         block = block.take(pa.array(np.unique(block.column("doc_id").to_numpy(), return_index=True)[1]))  # rows may share an id
         ids, copies = block.column("doc_id").to_numpy(), block.column("copies").to_numpy()
         sets = [np.frombuffer(x, np.uint64) for x in block.column("shingles").to_pylist()]
         sizes, common = np.array([len(s) for s in sets], np.float32), intersections(sets)
         linked = common >= similarity * (sizes[:, None] + sizes - common) - 1e-3
-        side = block.column("side").to_numpy()
-        if (side != side[0]).any():  # two blocks: each was compared with itself elsewhere
+        if key[1].as_py() != key[2].as_py():  # two blocks, of which one may be empty: each is compared with itself elsewhere
+            side = block.column("side").to_numpy()
             linked &= side[:, None] != side
         np.fill_diagonal(linked, False)
         links = linked @ copies.astype(np.float64)

@@ -96,6 +96,17 @@ def test_near_duplicates_match_brute_force(spark):
         assert found[n].class_id <= n and (mine or found[n].class_id == n)
 
 
+def test_links_count_once_however_blocks_are_filled(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 40)
+    draw = random.Random(5)
+    rows = []
+    for n in range(12):
+        words = sentence(draw, 100).split()
+        rows += [(2 * n, " ".join(words), None, None), (2 * n + 1, " ".join([*words[:-1], "changed"]), None, None)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert {(r.doc_id, r.class_id, r.n_links) for r in found} == {(n, n - n % 2, 1) for n in range(24)}
+
+
 def test_connected_follows_a_long_chain(spark):
     chain = spark.createDataFrame([(n, n + 1) for n in range(40)] + [(100, 101), (101, 102), (7, 7)], "a long, b long")
     found = {r.node: r.root for r in near_duplicates.connected(chain).collect()}
