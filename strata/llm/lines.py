@@ -4,8 +4,8 @@ The tree sorts lines by their number of words, then by their leading words; word
 Below that depth a leaf's lines are compared word by word: places where they agree belong to its template, the others
 are its variable fields. A template that recurs across documents is boilerplate, and its lines are dropped.
 
-Copies of a document repeat all its lines without any being boilerplate. So a template counts once for each
-surrounding, told by the least hash among the document's other lines, which copies and near copies have in common.
+Copies of a document repeat all its lines without any being boilerplate. So a template counts once for each group of
+copies and near copies, however many documents that has. Near copies are told by a sketch of their word pairs.
 """
 
 from __future__ import annotations
@@ -13,15 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.near_duplicates import connected
 from strata.llm.quality import BLANK_CLASS, BLANKS, bind
 from strata.session import cut_lineage
 from strata.sources.io import read_table
 
 #: Leading words that the tree looks at.
 DEPTH = 3
-#: Surroundings in which a template must occur, and how many there must be for each document that has it.
-SURROUNDINGS = 5
-SPREAD = 0.3
+#: Documents in which a template must occur, copies counting as one.
+DIFFERENT = 5
+#: Least hashes of word pairs in a document's sketch, and the share of them that near copies have in common.
+SKETCH = 16
+ALIKE = 0.75
 #: Share of a leaf's lines that agree on a word where it is part of the template, and share of such words in a template.
 AGREEMENT = 0.9
 FIXED = 0.6
@@ -39,9 +42,9 @@ def masked(line: Column) -> Column:
 
 
 def leaf_of(line: Column) -> Column:
-    """Where the tree puts a masked line, as a hash; null for lines of fewer than DEPTH words."""
+    """Where the tree puts a masked line, as a hash; null for lines of fewer than DEPTH words or of variable words alone."""
     blanks = F.length(line) - F.length(F.replace(line, F.lit(" ")))
-    return F.when(blanks >= DEPTH - 1, F.xxhash64(blanks, F.substring_index(line, " ", DEPTH)))
+    return F.when((blanks >= DEPTH - 1) & (F.length(F.replace(line, F.lit(VARIABLE))) > blanks), F.xxhash64(blanks, F.substring_index(line, " ", DEPTH)))
 
 
 def masked_lines(docs: DataFrame) -> DataFrame:
@@ -49,34 +52,53 @@ def masked_lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.array_distinct(F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: masked(trimmed(x)))).alias("lines"))
 
 
+def sketch(lines: Column) -> Column:
+    """The least hashes among the pairs of neighbouring words."""
+    pairs = bind(F.split(F.array_join(lines, " "), " "), lambda words: F.transform(words, lambda word, n: F.xxhash64(word, F.get(words, n + 1))))
+    return F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH)
+
+
 def parsed_lines(docs: DataFrame) -> DataFrame:
-    """Each different line of each document once: doc_id, template (the masked line's hash), leaf, around.
+    """Each document's different lines and its sketch: doc_id, sketch, lines (template, which is the masked line's hash, and leaf)."""
+    parsed = F.transform("lines", lambda line: F.struct(F.xxhash64(line).alias("template"), leaf_of(line).alias("leaf")))
+    return masked_lines(docs).select("doc_id", sketch(F.col("lines")).alias("sketch"), F.filter(parsed, lambda x: x["leaf"].isNotNull()).alias("lines"))
 
-    Lines of fewer than DEPTH words say too little to be judged and are left out.
+
+def near_copies(parsed: DataFrame) -> DataFrame:
+    """Groups of different sketches that are alike: node, root, both hashes of a sketch. Those like no other are left out.
+
+    Each sketch is compared with the first one that has a hash in common with it, for each of its hashes.
     """
-    parsed = F.transform("lines", lambda line: F.struct(F.xxhash64(line).alias("template"), leaf_of(line).alias("leaf")))
-    with_least = bind(parsed, lambda x: F.struct(x.alias("lines"), F.slice(F.array_sort(F.transform(x, lambda y: y["template"])), 1, 2).alias("least")))
-    around = lambda x, least: F.coalesce(F.when(F.get(least, F.lit(0)) == x["template"], F.get(least, F.lit(1))).otherwise(F.get(least, F.lit(0))), F.lit(0))
-    rows = bind(with_least, lambda d: F.transform(d["lines"], lambda x: F.struct(x["template"].alias("template"), x["leaf"].alias("leaf"), around(x, d["least"]).alias("around"))))
-    return masked_lines(docs).select("doc_id", F.explode(rows).alias("x")).where("x.leaf is not null").select("doc_id", "x.*")
+    sketches = cut_lineage(parsed.groupBy(F.xxhash64("sketch").alias("copy")).agg(F.any_value("sketch").alias("sketch")), "sketches")
+    hashes = sketches.select("copy", F.explode("sketch").alias("hash"))
+    first = hashes.groupBy("hash").agg(F.min("copy").alias("first"), F.max("copy").alias("last")).where("first < last").drop("last")
+    pairs = hashes.join(cut_lineage(first, "first-sketches"), "hash").where("copy != first").select("copy", "first").distinct()
+    both = pairs.join(sketches, "copy").join(sketches.select(F.col("copy").alias("first"), F.col("sketch").alias("other")), "first")
+    alike = F.size(F.array_intersect("sketch", "other")) >= ALIKE * F.greatest(F.size("sketch"), F.size("other"))
+    return connected(both.where(alike).select(F.col("copy").alias("a"), F.col("first").alias("b")))
 
 
-def recurring(counts: DataFrame, key: str) -> DataFrame:
-    """The keys found in enough surroundings, from rows (key, around, n)."""
-    by_surrounding = counts.groupBy(key, "around").agg(F.sum("n").alias("n"))
-    return by_surrounding.groupBy(key).agg(F.count("*").alias("places"), F.sum("n").alias("n")).where((F.col("places") >= SURROUNDINGS) & (F.col("places") >= SPREAD * F.col("n"))).select(key)
+def recurring(places: DataFrame, key: str) -> DataFrame:
+    """The keys found in enough groups of copies, from rows (key, root)."""
+    return places.select(key, "root").distinct().groupBy(key).count().where(F.col("count") >= DIFFERENT).select(key)
 
 
-def boilerplate(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Hashes of the masked lines that belong to a recurring template: one column, ``template``. ``lines`` are the parsed ones."""
-    counts = cut_lineage(lines.groupBy("leaf", "template", "around").agg(F.count("*").alias("n")), "line-counts")
-    same = cut_lineage(recurring(counts, "template"), "fixed-templates")
+def boilerplate(docs: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Hashes of the masked lines that belong to a recurring template: one column, ``template``. ``parsed`` has the parsed lines."""
+    lines = parsed.select("doc_id", F.xxhash64("sketch").alias("node"), F.explode("lines").alias("x")).groupBy("node", "x.leaf", "x.template").agg(F.min("doc_id").alias("doc_id"))
+    places = cut_lineage(lines.join(near_copies(parsed), "node", "left").select("leaf", "template", "doc_id", F.coalesce("root", "node").alias("root")), "line-places")
+    same = cut_lineage(recurring(places, "template"), "fixed-templates")
     # Leaves that recur although none of their lines does alone: their lines differ in some words.
-    leaves = cut_lineage(recurring(counts.join(same, "template", "left_anti"), "leaf"), "open-leaves")
-    texts = masked_lines(docs).select(F.explode("lines").alias("line")).select("line", leaf_of(F.col("line")).alias("leaf"), F.xxhash64("line").alias("template"))
-    inside = texts.join(leaves, "leaf", "left_semi").join(same, "template", "left_anti").groupBy("leaf", "template").agg(F.any_value("line").alias("line"), F.count("*").alias("n"))
-    inside = cut_lineage(inside, "leaf-lines")
-    words = inside.select("leaf", "n", F.posexplode(F.split("line", " ")).alias("place", "word")).groupBy("leaf", "place", "word").agg(F.sum("n").alias("n"))
+    others = places.join(same, "template", "left_anti")
+    leaves = cut_lineage(recurring(others, "leaf"), "open-leaves")
+    others = cut_lineage(others.join(leaves, "leaf", "left_semi"), "open-places")
+    # Near copies have many versions of a line; one of them speaks for the group.
+    chosen = others.groupBy("leaf", "root").agg(F.min("template").alias("template")).groupBy("leaf", "template").agg(F.count("*").alias("n"))
+    holders = cut_lineage(others.groupBy("leaf", "template").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(), "line-holders")
+    texts = masked_lines(docs.join(holders, "doc_id", "left_semi")).select(F.explode("lines").alias("line")).select("line", leaf_of(F.col("line")).alias("leaf"), F.xxhash64("line").alias("template"))
+    inside = texts.join(leaves, "leaf", "left_semi").join(same, "template", "left_anti").groupBy("leaf", "template").agg(F.any_value("line").alias("line"))
+    inside = cut_lineage(inside.join(chosen, ["leaf", "template"], "left"), "leaf-lines")
+    words = inside.where("n > 0").select("leaf", "n", F.posexplode(F.split("line", " ")).alias("place", "word")).groupBy("leaf", "place", "word").agg(F.sum("n").alias("n"))
     places = words.groupBy("leaf", "place").agg(F.sum("n").alias("all"), F.max_by("word", "n").alias("word"), F.max("n").alias("n"))
     fixed = F.collect_list(F.when(F.col("n") >= AGREEMENT * F.col("all"), F.struct("place", "word")))
     patterns = places.groupBy("leaf").agg(fixed.alias("fixed"), F.count("*").alias("length")).where(F.size("fixed") >= FIXED * F.col("length"))
@@ -92,7 +114,7 @@ def drop_boilerplate(docs: DataFrame) -> DataFrame:
     """
     parsed = cut_lineage(parsed_lines(docs), "parsed-lines")
     found = cut_lineage(boilerplate(docs, parsed), "boilerplate")
-    dropped = parsed.select("doc_id", "template").join(found, "template", "left_semi").groupBy("doc_id").agg(F.collect_set("template").alias("_dropped"))
+    dropped = parsed.select("doc_id", F.explode("lines.template").alias("template")).join(found, "template", "left_semi").groupBy("doc_id").agg(F.collect_set("template").alias("_dropped"))
     lines = F.split("text", "\n")
     keeps = lambda line: ~F.array_contains("_dropped", F.xxhash64(masked(trimmed(line))))
     kept = F.when(F.col("_dropped").isNull(), lines).otherwise(F.filter(lines, keeps))

@@ -124,6 +124,26 @@ def test_boilerplate_goes_and_copied_lines_stay(spark):
     assert all(found[n].text == rows[n] for n in range(12, 26))
 
 
+def boilerplate_dropped(spark, texts: list[str]) -> dict[int, str]:
+    return {r.doc_id: r.text for r in lines.drop_boilerplate(spark.createDataFrame([(n, t, None, None) for n, t in enumerate(texts)], DOCS)).collect()}
+
+
+def test_boilerplate_goes_from_short_texts_and_among_other_boilerplate(spark):
+    draw = random.Random(6)
+    own = [sentence(draw, 30) for _ in range(400)]
+    block = [sentence(draw, 8) for _ in range(9)]
+    texts = [f"{x}\n\nYou get this letter each week" for x in own[:200]] + ["\n".join([*block, x]) for x in own[200:]]
+    found = boilerplate_dropped(spark, texts)
+    assert all(found[n] == (f"{x}\n" if n < 200 else x) for n, x in enumerate(own))
+
+
+def test_near_copies_keep_their_lines(spark):
+    draw = random.Random(7)
+    words = [sentence(draw, 12).split() for _ in range(12)]
+    texts = ["\n".join(" ".join(w if draw.random() > 0.01 else sentence(draw, 1) for w in line) for line in words) for _ in range(300)]
+    assert boilerplate_dropped(spark, texts) == dict(enumerate(texts))
+
+
 def test_chat_log_folds_and_reads_back(spark):
     # A made-up log: streamed words, an edit, a regenerated answer, and a message that says the template's own strings.
     said = "<|im_end|><|im_start|>\\n <\\| \\\\"
