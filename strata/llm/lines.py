@@ -42,9 +42,9 @@ def masked(line: Column) -> Column:
 
 
 def leaf_of(line: Column) -> Column:
-    """Where the tree puts a masked line, as a hash; null for lines of fewer than DEPTH words or of variable words alone."""
+    """Where the tree puts a masked line, as a hash; null for blank lines and those of variable words alone."""
     blanks = F.length(line) - F.length(F.replace(line, F.lit(" ")))
-    return F.when((blanks >= DEPTH - 1) & (F.length(F.replace(line, F.lit(VARIABLE))) > blanks), F.xxhash64(blanks, F.substring_index(line, " ", DEPTH)))
+    return F.when(F.length(F.replace(line, F.lit(VARIABLE))) > blanks, F.xxhash64(blanks, F.substring_index(line, " ", DEPTH)))
 
 
 def masked_lines(docs: DataFrame) -> DataFrame:

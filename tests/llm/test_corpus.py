@@ -144,6 +144,13 @@ def test_near_copies_keep_their_lines(spark):
     assert boilerplate_dropped(spark, texts) == dict(enumerate(texts))
 
 
+def test_short_lines_go_where_they_recur(spark):
+    draw = random.Random(8)
+    own = [f"{sentence(draw, 20)}\n\n{n}\nOnly{sentence(draw, 1)}{'x' * n}" for n in range(12)]
+    found = boilerplate_dropped(spark, [f"Read more\n{x}\nImprint" for x in own])
+    assert found == dict(enumerate(own))
+
+
 def test_chat_log_folds_and_reads_back(spark):
     # A made-up log: streamed words, an edit, a regenerated answer, and a message that says the template's own strings.
     said = "<|im_end|><|im_start|>\\n <\\| \\\\"
