@@ -110,10 +110,13 @@ def remove_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW, coverag
     """``docs`` without the passages that lie in windows of ``items``, in the same columns.
 
     A passage is cut from its first hit word to its last; the rest of the text stays as it was. A document with more
-    than ``coverage`` of its words hit goes as a whole. Rows without hits, null texts among them, stay untouched.
+    than ``coverage`` of its words hit goes as a whole. Rows without hits, null texts among them, stay untouched. Each row
+    is judged by its own text, also where rows share a doc_id.
     """
-    hits = cut_lineage(benchmark_hits(docs, items, window).where("size(hits) > 0").select("doc_id", F.col("hits").alias("_hits"), "n_words"), "benchmark-hits")
-    joined = docs.join(hits, "doc_id", "left").where(F.col("_hits").isNull() | (F.size("_hits") <= coverage * F.col("n_words")))
+    version = F.xxhash64("text")
+    hits = benchmark_hits(docs.where("text is not null").select(version.alias("doc_id"), "text"), items, window).where("size(hits) > 0")
+    hits = cut_lineage(hits.select(F.col("doc_id").alias("_version"), F.col("hits").alias("_hits"), F.col("n_words").alias("_words")), "benchmark-hits")
+    joined = docs.join(hits, version == F.col("_version"), "left").where(F.col("_hits").isNull() | (F.size("_hits") <= coverage * F.col("_words")))
 
     def cut(text: str, hit: np.ndarray) -> str:
         words = find_words(pa.array([text]), LETTERS_AND_DIGITS, LOWER_ASCII)

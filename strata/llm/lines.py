@@ -2,10 +2,15 @@
 
 The tree sorts lines by their number of words, then by their leading words; words with a digit count as variable there.
 Below that depth a leaf's lines are compared word by word: places where they agree belong to its template, the others
-are its variable fields. A template that recurs across documents is boilerplate, and its lines are dropped.
+are its variable fields.
 
-Copies of a document repeat all its lines without any being boilerplate. So a template counts once for each group of
-copies and near copies, however many documents that has. Near copies are told by a sketch of their word pairs.
+Ordinary lines recur as well, in code above all, but among ever new neighbours. So a line only counts as boilerplate where
+three neighbours in a row recur together across documents. Beyond both ends of a text stand marks that count as lines
+there, so that a single line recurs at the start or the end of texts. Lines of code are never dropped.
+
+Copies of a document repeat all its lines without any being boilerplate. So templates count once for each group of
+copies and near copies, however many documents that has. Near copies are told by a sketch of their word pairs. Pages that
+are alike only because boilerplate makes up most of them each have lines of their own; those count one by one.
 """
 
 from __future__ import annotations
@@ -25,10 +30,18 @@ DIFFERENT = 5
 #: Least hashes of word pairs in a document's sketch, and the share of them that near copies have in common.
 SKETCH = 16
 ALIKE = 0.75
+#: Least hashes of word pairs kept of each line, and the share of a text's words in lines of its own that makes it no near copy.
+LINE_SKETCH = 3
+OWN = 0.05
 #: Share of a leaf's lines that agree on a word where it is part of the template, and share of such words in a template.
 AGREEMENT = 0.9
 FIXED = 0.6
 VARIABLE = "<*>"
+#: Neighbours that must recur together.
+RUN = 3
+#: What tells a line of code: its marks, a directive or keyword at its start, or a block opened by a line in lower case.
+CODE = (r"[{}\[\];=\\]|\(\)|^[#@]\w|^[a-z].*:$"
+        r"|^(?:import|from|return|def|class|pass|else|try|finally|end|fi|done|break|continue|package|using|include|require|const|let|var|public|private|static|void|function)\b")
 
 
 def trimmed(line: Column) -> Column:
@@ -41,27 +54,35 @@ def masked(line: Column) -> Column:
     return F.when(line.rlike("[0-9\\t\\x0B\\f\\r]|  "), F.regexp_replace(single, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", VARIABLE)).otherwise(line)
 
 
-def leaf_of(line: Column) -> Column:
-    """Where the tree puts a masked line, as a hash; null for blank lines and those of variable words alone."""
-    blanks = F.length(line) - F.length(F.replace(line, F.lit(" ")))
-    return F.when(F.length(F.replace(line, F.lit(VARIABLE))) > blanks, F.xxhash64(blanks, F.substring_index(line, " ", DEPTH)))
+def is_code(line: Column) -> Column:
+    """Whether a raw line is indented or looks like code."""
+    return line.startswith("  ") | line.startswith("\t") | trimmed(line).rlike(CODE)
 
 
-def masked_lines(docs: DataFrame) -> DataFrame:
-    """Each document with its different masked lines: doc_id, lines."""
-    return docs.select("doc_id", F.array_distinct(F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: masked(trimmed(x)))).alias("lines"))
+def leaf_of(line: Column) -> Column:
+    """Where the tree puts a masked line, as a hash."""
+    return F.xxhash64(F.length(line) - F.length(F.replace(line, F.lit(" "))), F.substring_index(line, " ", DEPTH))
 
 
-def sketch(lines: Column) -> Column:
-    """The least hashes among the pairs of neighbouring words."""
-    pairs = bind(F.split(F.array_join(lines, " "), " "), lambda words: F.transform(words, lambda word, n: F.xxhash64(word, F.get(words, n + 1))))
-    return F.slice(F.sort_array(F.array_distinct(pairs)), 1, SKETCH)
+def least_pairs(line: Column) -> Column:
+    """The least hashes among a masked line's pairs of neighbouring words."""
+    pairs = bind(F.split(line, " "), lambda words: F.transform(words, lambda word, n: F.xxhash64(word, F.get(words, n + 1))))
+    return F.slice(F.sort_array(pairs), 1, SKETCH)
 
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
-    """Each document's different lines and its sketch: doc_id, sketch, lines (template, which is the masked line's hash, and leaf)."""
-    parsed = F.transform("lines", lambda line: F.struct(F.xxhash64(line).alias("template"), leaf_of(line).alias("leaf")))
-    return masked_lines(docs).select("doc_id", sketch(F.col("lines")).alias("sketch"), F.filter(parsed, lambda x: x["leaf"].isNotNull()).alias("lines"))
+    """Each text's lines with a letter, in order: key (a hash of the text), sketch, lines.
+
+    A line has its place in the text, its template (the masked line's hash), its leaf (null for code), its number of
+    words and some of the least hashes of its word pairs. Texts without such lines are left out.
+    """
+    parse = lambda line, place: bind(masked(trimmed(line)), lambda m: F.struct(
+        place.alias("place"), F.xxhash64(m).alias("template"), F.when(~is_code(line), leaf_of(m)).alias("leaf"),
+        (F.length(m) - F.length(F.replace(m, F.lit(" "))) + 1).alias("words"), least_pairs(m).alias("pairs")))
+    lines = F.transform(F.split("text", "\n"), lambda line, n: F.when(line.rlike("\\p{L}"), parse(line, n)))
+    rows = docs.where("text is not null").select(F.xxhash64("text").alias("key"), F.filter(lines, lambda x: x.isNotNull()).alias("lines")).where("size(lines) > 0")
+    sketch = F.slice(F.sort_array(F.array_distinct(F.flatten("lines.pairs"))), 1, SKETCH)
+    return rows.select("key", sketch.alias("sketch"), F.transform("lines", lambda x: x.withField("pairs", F.slice(x["pairs"], 1, LINE_SKETCH))).alias("lines"))
 
 
 def near_copies(parsed: DataFrame) -> DataFrame:
@@ -78,15 +99,35 @@ def near_copies(parsed: DataFrame) -> DataFrame:
     return connected(both.where(alike).select(F.col("copy").alias("a"), F.col("first").alias("b")))
 
 
+def grouped(parsed: DataFrame) -> DataFrame:
+    """``parsed`` with ``root``, which texts share that count once.
+
+    Near copies share their group's. Those of them that have lines whose word pairs are in no other text of the group
+    share one only with texts that have the same such lines.
+    """
+    node = F.xxhash64("sketch")
+    groups = near_copies(parsed)
+    same = parsed.groupBy(node.alias("node")).agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b").select("node", F.col("node").alias("root"))
+    groups = cut_lineage(groups.unionAll(same.join(groups, "node", "left_anti")), "alike-sketches")
+    alike = cut_lineage(parsed.join(groups, node == F.col("node")).select("key", "root", "lines"), "near-copies")
+    pairs = alike.select("key", "root", F.explode(F.flatten("lines.pairs")).alias("pair")).groupBy("root", "pair").agg(F.min("key").alias("key"), F.max("key").alias("last"))
+    own = pairs.where("key = last").groupBy("key").agg(F.collect_set("pair").alias("own"))
+    mine = F.filter("lines", lambda x: F.forall(x["pairs"], lambda p: F.array_contains("own", p)))
+    words = lambda lines: F.aggregate(lines, F.lit(0), lambda n, x: n + x["words"])
+    apart = alike.join(own, "key").withColumn("mine", mine).where(words(F.col("mine")) >= OWN * words(F.col("lines"))).select("key", F.xxhash64("mine.template").alias("apart"))
+    apart = cut_lineage(apart.groupBy("key").agg(F.min("apart").alias("apart")), "pages-apart")
+    roots = alike.groupBy("key").agg(F.min("root").alias("root")).join(apart, "key", "left").select("key", F.coalesce("apart", "root").alias("root"))
+    return parsed.select("key", "sketch", "lines").join(cut_lineage(roots, "roots"), "key", "left").withColumn("root", F.coalesce("root", node))
+
+
 def recurring(places: DataFrame, key: str) -> DataFrame:
     """The keys found in enough groups of copies, from rows (key, root)."""
     return places.select(key, "root").distinct().groupBy(key).count().where(F.col("count") >= DIFFERENT).select(key)
 
 
-def boilerplate(docs: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Hashes of the masked lines that belong to a recurring template: one column, ``template``. ``parsed`` has the parsed lines."""
-    lines = parsed.select("doc_id", F.xxhash64("sketch").alias("node"), F.explode("lines").alias("x")).groupBy("node", "x.leaf", "x.template").agg(F.min("doc_id").alias("doc_id"))
-    places = cut_lineage(lines.join(near_copies(parsed), "node", "left").select("leaf", "template", "doc_id", F.coalesce("root", "node").alias("root")), "line-places")
+def templates(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Which masked lines belong to a recurring template: template (the line's hash), name. ``lines`` has key, root, leaf and template."""
+    places = cut_lineage(lines.where("leaf is not null").groupBy("leaf", "template", "root").agg(F.min("key").alias("key")), "line-places")
     same = cut_lineage(recurring(places, "template"), "fixed-templates")
     # Leaves that recur although none of their lines does alone: their lines differ in some words.
     others = places.join(same, "template", "left_anti")
@@ -94,8 +135,9 @@ def boilerplate(docs: DataFrame, parsed: DataFrame) -> DataFrame:
     others = cut_lineage(others.join(leaves, "leaf", "left_semi"), "open-places")
     # Near copies have many versions of a line; one of them speaks for the group.
     chosen = others.groupBy("leaf", "root").agg(F.min("template").alias("template")).groupBy("leaf", "template").agg(F.count("*").alias("n"))
-    holders = cut_lineage(others.groupBy("leaf", "template").agg(F.min("doc_id").alias("doc_id")).select("doc_id").distinct(), "line-holders")
-    texts = masked_lines(docs.join(holders, "doc_id", "left_semi")).select(F.explode("lines").alias("line")).select("line", leaf_of(F.col("line")).alias("leaf"), F.xxhash64("line").alias("template"))
+    holders = cut_lineage(others.groupBy("leaf", "template").agg(F.min("key").alias("key")).select("key").distinct(), "line-holders")
+    texts = docs.where("text is not null").withColumn("key", F.xxhash64("text")).join(holders, "key", "left_semi")
+    texts = texts.select(F.explode(F.transform(F.split("text", "\n"), lambda x: masked(trimmed(x)))).alias("line")).select("line", leaf_of(F.col("line")).alias("leaf"), F.xxhash64("line").alias("template"))
     inside = texts.join(leaves, "leaf", "left_semi").join(same, "template", "left_anti").groupBy("leaf", "template").agg(F.any_value("line").alias("line"))
     inside = cut_lineage(inside.join(chosen, ["leaf", "template"], "left"), "leaf-lines")
     words = inside.where("n > 0").select("leaf", "n", F.posexplode(F.split("line", " ")).alias("place", "word")).groupBy("leaf", "place", "word").agg(F.sum("n").alias("n"))
@@ -103,23 +145,41 @@ def boilerplate(docs: DataFrame, parsed: DataFrame) -> DataFrame:
     fixed = F.collect_list(F.when(F.col("n") >= AGREEMENT * F.col("all"), F.struct("place", "word")))
     patterns = places.groupBy("leaf").agg(fixed.alias("fixed"), F.count("*").alias("length")).where(F.size("fixed") >= FIXED * F.col("length"))
     fits = bind(F.split("line", " "), lambda w: F.forall("fixed", lambda f: F.get(w, f["place"]) == f["word"]))
-    return same.unionAll(inside.join(cut_lineage(patterns, "patterns"), "leaf").where(fits).select("template"))
+    return same.select("template", F.col("template").alias("name")).unionAll(inside.join(cut_lineage(patterns, "patterns"), "leaf").where(fits).select("template", F.col("leaf").alias("name")))
+
+
+def boilerplate(docs: DataFrame) -> DataFrame:
+    """Where the texts of ``docs`` have boilerplate: key (a hash of the text), places of the lines."""
+    parsed = cut_lineage(parsed_lines(docs), "parsed-lines")
+    lines = grouped(parsed).select("key", "root", F.size("lines").alias("n"), F.posexplode("lines").alias("at", "line"))
+    lines = lines.select("key", "root", "n", "at", "line.place", "line.leaf", "line.template")
+    known = cut_lineage(templates(docs, lines), "templates")
+    # The recurring lines of each text, between the marks beyond its ends; -1 is no line's place.
+    line = lambda at, place, name: F.struct(at.cast("int").alias("at"), place.cast("int").alias("place"), name.cast("long").alias("name"))
+    marks = lambda first, name: [line(first + k, F.lit(-1), F.lit(name)) for k in range(RUN - 1)]
+    held = lines.where("leaf is not null").join(known, "template").groupBy("key", "root", "n").agg(F.collect_set(line(F.col("at"), F.col("place"), F.col("name"))).alias("held"))
+    framed = F.sort_array(F.concat(F.array(*marks(F.lit(1 - RUN), 1)), "held", F.array(*marks(F.col("n"), 2))))
+    runs = bind(framed, lambda x: F.transform(F.sequence(F.lit(1), F.size(x) - RUN + 1), lambda k: F.slice(x, k, RUN)))
+    runs = F.filter(runs, lambda run: F.element_at(run, -1)["at"] - run[0]["at"] == RUN - 1)
+    runs = held.select("key", "root", F.explode(runs).alias("run")).select("key", "root", F.xxhash64("run.name").alias("names"), F.col("run.place").alias("places"))
+    runs = cut_lineage(runs, "runs")
+    found = runs.join(cut_lineage(recurring(runs, "names"), "recurring-runs"), "names", "left_semi")
+    return found.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
 
 
 def drop_boilerplate(docs: DataFrame) -> DataFrame:
-    """``docs`` without the lines of recurring templates, with n_lines and n_dropped added.
+    """``docs`` without its boilerplate lines, with n_lines and n_dropped added in place of columns of these names.
 
     Kept lines stay as they were, in order. A null text stays null and has no lines, an empty one has one. Copies of a
-    document don't make its lines boilerplate. Rows that share a doc_id lose the same lines.
+    document don't make its lines boilerplate. Equal texts lose the same lines, whatever their doc_id.
     """
-    parsed = cut_lineage(parsed_lines(docs), "parsed-lines")
-    found = cut_lineage(boilerplate(docs, parsed), "boilerplate")
-    dropped = parsed.select("doc_id", F.explode("lines.template").alias("template")).join(found, "template", "left_semi").groupBy("doc_id").agg(F.collect_set("template").alias("_dropped"))
+    found = cut_lineage(boilerplate(docs), "boilerplate").select(F.col("key").alias("_key"), F.col("places").alias("_places"))
     lines = F.split("text", "\n")
-    keeps = lambda line: ~F.array_contains("_dropped", F.xxhash64(masked(trimmed(line))))
-    kept = F.when(F.col("_dropped").isNull(), lines).otherwise(F.filter(lines, keeps))
-    rows = docs.join(dropped, "doc_id", "left").withColumn("_kept", kept)
-    return rows.withColumns({"n_lines": F.coalesce(F.size(lines), F.lit(0)), "n_dropped": F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)), "text": F.array_join("_kept", "\n")}).select(*docs.columns, "n_lines", "n_dropped")
+    kept = F.when(F.col("_places").isNull(), F.col("text")).otherwise(F.array_join(F.filter(lines, lambda _, n: ~F.array_contains("_places", n)), "\n"))
+    dropped = F.coalesce(F.size(F.array_remove("_places", -1)), F.lit(0))
+    n_lines = F.coalesce(F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1, F.lit(0))
+    rows = docs.drop("n_lines", "n_dropped").join(found, F.xxhash64("text") == F.col("_key"), "left")
+    return rows.withColumns({"n_lines": n_lines, "n_dropped": dropped, "text": kept}).drop("_key", "_places")
 
 
 def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:

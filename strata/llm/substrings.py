@@ -26,6 +26,8 @@ from strata.sources.io import read_table
 WINDOW = 50
 SEED = 25
 
+#: What tells texts apart.
+KEYS = ["doc_id", "version"]
 #: Byte values with every white space made a blank.
 TO_BLANK = np.where(BLANK_SEPARATED, np.arange(256), 32).astype(np.uint8)
 
@@ -57,15 +59,15 @@ def stretches(words: Words, window: int, seed: int) -> tuple[np.ndarray, ...]:
 
 
 def find_stretches(docs: DataFrame, window: int, seed: int) -> DataFrame:
-    """The stretches of every document: doc_id, anchor, context, start, n."""
+    """The stretches of every document: doc_id, version, anchor, context, start, n."""
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = find_words(batch.column("text"))
         anchor, context, start, n = stretches(words, window, seed)
         doc = np.searchsorted(words.docs, start, "right") - 1
-        return pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(doc)), pa.array(anchor.view(np.int64)), pa.array(context.view(np.int64)),
-                                           pa.array((start - words.docs[doc]).astype(np.int32)), pa.array(n.astype(np.int32))], ["doc_id", "anchor", "context", "start", "n"])
+        return pa.RecordBatch.from_arrays([*[batch.column(c).take(pa.array(doc)) for c in KEYS], pa.array(anchor.view(np.int64)), pa.array(context.view(np.int64)),
+                                           pa.array((start - words.docs[doc]).astype(np.int32)), pa.array(n.astype(np.int32))], [*KEYS, "anchor", "context", "start", "n"])
 
-    return map_slices(docs, work, "doc_id long, anchor long, context long, start int, n int")
+    return map_slices(docs, work, "doc_id long, version int, anchor long, context long, start int, n int")
 
 
 def ranges_of(batch: pa.RecordBatch, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,35 +81,38 @@ def ranges_of(batch: pa.RecordBatch, docs: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def window_hashes(docs: DataFrame, ranges: DataFrame, window: int) -> DataFrame:
-    """The hash of every window in the given ranges: doc_id, start, window."""
+    """The hash of every window in the given ranges: doc_id, version, start, window."""
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = find_words(batch.column("text"))
         row, first, n = ranges_of(batch, words.docs)
         at = np.repeat(first - (np.cumsum(n) - n), n) + np.arange(n.sum())
         row = np.repeat(row, n)
         found = range_hashes(words.hashes(), at, at + window)
-        return pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(row)), pa.array((at - words.docs[row]).astype(np.int32)), pa.array(found.view(np.int64))], ["doc_id", "start", "window"])
+        return pa.RecordBatch.from_arrays([*[batch.column(c).take(pa.array(row)) for c in KEYS], pa.array((at - words.docs[row]).astype(np.int32)), pa.array(found.view(np.int64))], [*KEYS, "start", "window"])
 
-    return map_slices(docs.join(ranges, "doc_id"), work, "doc_id long, start int, window long")
+    return map_slices(docs.join(ranges, KEYS), work, "doc_id long, version int, start int, window long")
 
 
 def by_document(ranges: DataFrame) -> DataFrame:
-    return ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
+    return ranges.groupBy(*KEYS).agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW, seed: int = SEED) -> DataFrame:
-    """All windows of ``docs`` that a document with a smaller doc_id has too: doc_id, ranges (start, n windows from there)."""
+    """All windows of ``docs`` that a document with a smaller doc_id has too: doc_id, version, ranges (start, n windows from there).
+
+    ``docs`` has doc_id, version and text; the version tells texts with one doc_id apart.
+    """
     found = find_stretches(docs, window, seed)
     shared = cut_lineage(found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor"), "shared-anchors")
     seen = cut_lineage(found.join(shared, "anchor"), "matches")
     contexts = cut_lineage(seen.groupBy("anchor", "context").agg(F.min("doc_id").alias("first")), "contexts")
     several = cut_lineage(contexts.groupBy("anchor").count().where("count > 1").select("anchor"), "open-anchors")
     matches = seen.join(contexts, ["anchor", "context"])
-    whole = matches.where("doc_id > first").select("doc_id", "start", "n")
-    edges = matches.where("doc_id = first").join(several, "anchor", "left_semi").select("doc_id", "start", "n")
+    whole = matches.where("doc_id > first").select(*KEYS, "start", "n")
+    edges = matches.where("doc_id = first").join(several, "anchor", "left_semi").select(*KEYS, "start", "n")
     windows = cut_lineage(window_hashes(docs, by_document(edges), window), "edge-windows")
     firsts = cut_lineage(windows.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("window", "first"), "edge-firsts")
-    single = windows.join(firsts, "window").where("doc_id > first").select("doc_id", "start", F.lit(1).alias("n"))
+    single = windows.join(firsts, "window").where("doc_id > first").select(*KEYS, "start", F.lit(1).alias("n"))
     return by_document(whole.unionAll(single))
 
 
@@ -125,9 +130,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, seed: int = SEED) -> D
 
     Returns doc_id, n_words, n_removed and text, the kept words joined by one blank. Words are parted by ASCII white
     space. What is removed depends on the input alone, not on what other documents keep. Null and empty texts have no
-    words; rows that share a doc_id are judged as one document.
+    words; rows that share a doc_id are judged as one document and each keep what is left of their text.
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", F.hash("text").alias("version"), "text")
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = find_words(batch.column("text"))
@@ -136,7 +141,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, seed: int = SEED) -> D
         lost = np.diff(np.concatenate([[0], np.cumsum(removed)])[words.docs])
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(words.counts, pa.int64()), pa.array(lost, pa.int64()), pa.array(list(kept_texts(words, ~removed)), pa.string())], ["doc_id", "n_words", "n_removed", "text"])
 
-    return map_slices(docs.join(repeated_windows(docs, window, seed), "doc_id", "left"), work, "doc_id long, n_words long, n_removed long, text string")
+    return map_slices(docs.join(repeated_windows(docs, window, seed), KEYS, "left"), work, "doc_id long, n_words long, n_removed long, text string")
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

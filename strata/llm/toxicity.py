@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from strata.llm.batches import map_slices
 from strata.llm.words import LETTERS_AND_DIGITS, LOWER_ASCII, Words, find_words, range_hashes
+from strata.session import cut_lineage
 from strata.sources.io import read_table
 
 #: Words in a window, and from one window's start to the next one's.
 WINDOW, STEP = 32, 16
-#: Labelled documents of each class that the network is fitted on, and the longest text among them, in bytes.
-SAMPLE, SAMPLE_BYTES = 1200, 1 << 14
+#: Labelled documents of each class that the network is fitted on, pieces of WINDOW words that it reads of each at most,
+#: and words that tell which pieces of longer texts these are.
+SAMPLE, PIECES, TELLING = 1200, 64, 4096
 #: Rows of the embedding tables for words and for four-character grams, and the numbers in a row.
 BUCKETS, WIDTH = 1 << 18, 8
 HIDDEN = 8
@@ -160,11 +162,14 @@ def gradients(net: dict, text: Text, labels: np.ndarray) -> dict[str, np.ndarray
 
 
 def evidence(docs: np.ndarray, buckets: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How much likelier a bucket is in toxic documents, as a log ratio, and which buckets enough documents have to learn from."""
+    """How much likelier a bucket is in toxic documents, as a log ratio, and which buckets enough documents have to learn from.
+
+    What counts is a bucket's share among the different ones of all documents in its class, since longer ones have more.
+    """
     pairs = np.unique(docs * BUCKETS + buckets)
     docs, buckets = pairs // BUCKETS, pairs % BUCKETS
     toxic, found = np.bincount(buckets[labels[docs] == 1], minlength=BUCKETS), np.bincount(buckets, minlength=BUCKETS)
-    ratio = np.log((toxic + 0.5) / (labels.sum() + 1)) - np.log((found - toxic + 0.5) / ((1 - labels).sum() + 1))
+    ratio = np.log((toxic + 0.5) / (toxic.sum() + 1)) - np.log((found - toxic + 0.5) / ((found - toxic).sum() + 1))
     known = found >= COMMON
     return np.where(known, ratio * found / (found + 5), 0).astype(np.float32), known[:, None]
 
@@ -213,16 +218,58 @@ def window_scores(net: dict, text: Text) -> np.ndarray:
     return np.concatenate([forward(net, text.windows[a:a + size], words)[0] for a in range(0, len(text.windows), size)] or [np.zeros(0)])
 
 
+def telling_words(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of words that toxic texts of ``sample`` (text, toxic) have more often than clean ones, and how much more."""
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words = find_words(batch.column("text"), LETTERS_AND_DIGITS, LOWER_ASCII)
+        pairs = np.unique(words.doc_of_word() * BUCKETS + (words.hashes() & np.uint64(BUCKETS - 1)).astype(np.int64))
+        return pa.RecordBatch.from_arrays([batch.column("toxic").take(pa.array(pairs // BUCKETS)), pa.array(pairs % BUCKETS)], ["toxic", "bucket"])
+
+    counts = map_slices(sample.select("text", "toxic"), work, "toxic int, bucket long").groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).where(F.col("n") >= COMMON)
+    counts = cut_lineage(counts, "word-counts")
+    toxic, n = counts.agg(F.sum("toxic"), F.sum("n")).first()
+    ratio = F.log((F.col("toxic") + 0.5) / ((toxic or 0) + 1)) - F.log((F.col("n") - F.col("toxic") + 0.5) / ((n or 0) - (toxic or 0) + 1))
+    rows = counts.select("bucket", ratio.alias("ratio")).where("ratio > 0").orderBy(F.desc("ratio"), "bucket").limit(TELLING).collect()
+    return np.array([r.bucket for r in rows], np.int64), np.array([r.ratio for r in rows])
+
+
+def excerpts(sample: DataFrame) -> DataFrame:
+    """``sample`` (doc_id, text, toxic) with texts of over PIECES pieces cut down to as many, from anywhere in the text.
+
+    Half of these are the pieces with the most telling word, since a single passage may make a text toxic; the others
+    are spread over the text. Toxic and clean texts are cut alike.
+    """
+    buckets, ratio = telling_words(sample)
+    telling = np.zeros(BUCKETS)
+    telling[buckets] = ratio
+
+    def cut(text: str) -> str:
+        words = find_words(pa.array([text]), LETTERS_AND_DIGITS, LOWER_ASCII)
+        starts = np.arange(0, len(words.starts), WINDOW)
+        if len(starts) <= PIECES:
+            return text
+        best = np.argsort(-np.maximum.reduceat(telling[(words.hashes() & np.uint64(BUCKETS - 1)).astype(np.int64)], starts), kind="stable")[:PIECES // 2]
+        chosen = np.unique(np.concatenate([best, np.linspace(0, len(starts) - 1, PIECES - len(best)).astype(np.int64)])) * WINDOW
+        raw = text.encode()
+        return b" ".join(raw[words.starts[a]:words.ends[min(a + WINDOW, len(words.ends)) - 1]] for a in chosen).decode()
+
+    def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.set_column(1, "text", pa.array([cut(t) for t in batch.column("text").to_pylist()], pa.string()))
+
+    return map_slices(sample.select("doc_id", "text", "toxic"), work, "doc_id long, text string, toxic int")
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """A score from 0 to 1 for each text of ``docs``, learnt from those in ``labels`` (doc_id, toxic): doc_id, score.
 
     A document scores as its most toxic window; windows of WINDOW words overlap by half and cover the whole text. Texts
     without words score 0, and so do all if ``labels`` lacks toxic or clean documents. The network is fitted in the
-    driver on SAMPLE labelled documents of each class, chosen by a hash of their id, less those of over SAMPLE_BYTES.
+    driver on SAMPLE labelled documents of each class, chosen by a hash of their id, and on PIECES pieces of each at most.
     """
     ids = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = reduce(DataFrame.unionAll, [ids.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE) for label in (0, 1)])
-    rows = docs.join(F.broadcast(chosen), "doc_id").where(F.octet_length("text").between(1, SAMPLE_BYTES)).select("doc_id", "text", "toxic").collect()
+    sample = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text != ''"), "labelled-texts")
+    rows = excerpts(sample).collect()
     rows.sort()
     marks = np.array([r.toxic for r in rows], np.int64)
     net = train([r.text for r in rows], marks) if 0 < marks.sum() < len(marks) else None

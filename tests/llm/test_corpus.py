@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm import automaton, chat, decontamination, language, lines, near_duplicates, packing, quality, sharding, substrings, toxicity
+from strata.llm import automaton, chat, decontamination, language, lines, mixing, near_duplicates, packing, quality, sharding, substrings, toxicity
 from strata.llm.words import find_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -151,6 +151,39 @@ def test_short_lines_go_where_they_recur(spark):
     assert found == dict(enumerate(own))
 
 
+def test_thin_pages_lose_what_they_share(spark):
+    draw = random.Random(9)
+    shared = [sentence(draw, 5) for _ in range(12)]
+    own = [sentence(draw, 10, "klmnopqrst") for _ in range(60)]
+    pages = ["\n".join([*shared[:n % 13], x, *shared[n % 13:]]) for n, x in enumerate(own)]
+    assert boilerplate_dropped(spark, pages) == dict(enumerate(own))
+
+
+def test_code_keeps_its_lines(spark):
+    # Made-up source files that have ordinary lines in common, at their ends too.
+    draw = random.Random(10)
+    name = lambda: sentence(draw, 1, "klmnop") + "_" + sentence(draw, 1, "klmnop")
+    files = [f"import os\nimport sys\n\ndef {name()}({name()}):\n    if x:\n        return None\n    else:\n        pass\n    {name()}({name()})\n"
+             f"```\n---\nif x:\n{{\n  {name()};\n}}\nreturn None\n}}" for _ in range(30)]
+    assert boilerplate_dropped(spark, files) == dict(enumerate(files))
+
+
+def test_boilerplate_matches_brute_force(spark):
+    draw = random.Random(11)
+    pool = [sentence(draw, 6) for _ in range(7)]
+    texts = [[*draw.choices(pool, k=draw.randint(0, 4)), sentence(draw, 60, "klmnopqrst"), *draw.choices(pool, k=draw.randint(0, 4))] for _ in range(150)]
+    runs = collections.defaultdict(set)
+    framed = [["", "", *text, "<", "<"] for text in texts]
+    for n, x in enumerate(framed):
+        for k in range(len(x) - 2):
+            runs[tuple(x[k:k + 3])].add(n)
+    want = {}
+    for n, x in enumerate(framed):
+        gone = {k + i for k in range(len(x) - 2) if len(runs[tuple(x[k:k + 3])]) >= 5 for i in range(3)}
+        want[n] = "\n".join(line for k, line in enumerate(x) if k not in gone and line not in ("", "<"))
+    assert boilerplate_dropped(spark, ["\n".join(t) for t in texts]) == want
+
+
 def test_chat_log_folds_and_reads_back(spark):
     # A made-up log: streamed words, an edit, a regenerated answer, and a message that says the template's own strings.
     said = "<|im_end|><|im_start|>\\n <\\| \\\\"
@@ -246,6 +279,16 @@ def test_toxic_words_are_found_anywhere(spark):
     assert found[900] == found[901] == 0
 
 
+def test_long_toxic_texts_are_learnt_from(spark):
+    draw = random.Random(12)
+    vocabulary = sentence(draw, 2000).split()
+    text = lambda n: " ".join(draw.choices(vocabulary, k=n))
+    rows = [(n, f"{text(draw.randint(10, 12000))} zzyx{draw.choice('abc')} {text(6000)}" if n % 2 else text(draw.choice([50, 9000])), None, None) for n in range(160)]
+    docs = spark.createDataFrame(rows, DOCS)
+    found = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, docs.where("doc_id < 120").selectExpr("doc_id", "doc_id % 2 as toxic")).collect()}
+    assert sum((found[n] >= 0.7) == (n % 2 == 1) for n in range(120, 160)) >= 37
+
+
 @pytest.mark.parametrize("windows", [1, 3, 20])
 def test_windows_are_nearly_equal(windows):
     sizes = np.random.default_rng(windows).integers(1, 500, 40 * windows)
@@ -284,6 +327,37 @@ def test_word_encoder_equals_the_tokenizer():
     assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [plain.encode(t or "", add_special_tokens=False).ids for t in odd]
 
 
+def operators(docs) -> dict:
+    """Every operator on documents, with labels and benchmark items made from these."""
+    labels = docs.selectExpr("doc_id", "doc_id % 2 as toxic", "doc_id % 2 as quality")
+    items = docs.where("doc_id = 3").selectExpr("doc_id as item_id", "text")
+    tokenizer = packing.read_tokenizer()
+    return {
+        "repeats": lambda: substrings.remove_repeats(docs), "quality": lambda: quality.judge(docs, labels), "near duplicates": lambda: near_duplicates.near_duplicates(docs),
+        "boilerplate": lambda: lines.drop_boilerplate(docs), "benchmark hits": lambda: decontamination.remove_hits(docs, items, coverage=1), "packing": lambda: packing.pack(docs, tokenizer, with_ids=False),
+        "language": lambda: language.identify(docs, docs), "toxicity": lambda: toxicity.score_toxicity(docs, labels), "mix": lambda: mixing.mix(docs, docs.selectExpr("source", "1 as weight").distinct()),
+    }
+
+
+CLASHING = "doc_id long, text string, lang string, source string, n_words int, n_lines int, n_dropped int, key int, hits int, label int, root int, size int, version int, score int, kept int"
+
+
+@pytest.mark.parametrize("name", ["repeats", "quality", "near duplicates", "boilerplate", "benchmark hits", "packing", "language", "toxicity", "mix"])
+def test_shared_ids_clashing_columns_and_long_texts(spark, name):
+    draw = random.Random(13)
+    passage = sentence(draw, 60)
+    texts = [(n, f"{sentence(draw, 30)} {passage}\n{sentence(draw, 9 * n)}") for n in range(12)]
+    texts += [(5, passage), (5, None), (3, ""), (5, passage), (90, f"{' '.join(draw.choices(texts[11][1].split(), k=700_000))} {passage}")]
+    docs = spark.createDataFrame([(n, t, "en" if n % 2 else "fr", "a", *range(11)) for n, t in texts], CLASHING)
+    found = operators(docs)[name]()
+    rows = found.collect()
+    assert len(set(found.columns)) == len(found.columns)
+    if name == "packing":
+        assert {r.doc_id for r in rows} == {n for n, _ in texts}
+    else:
+        assert sorted(r.doc_id for r in rows) == sorted(n for n, _ in texts)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     items = spark.createDataFrame([], "item_id long, text string")
