@@ -59,7 +59,7 @@ def exact_ranks(values: DataFrame, keys: Sequence[str], points: Sequence[float])
     tasks = tasks.select(*keys, "_task", F.coalesce(F.sum("_of_task").over(before), F.lit(0)).alias("_before"),
                          F.sum("_of_task").over(Window.partitionBy(*keys)).alias("_total"))
     same = [F.col(f"c.{k}").eqNullSafe(F.col(f"t.{k}")) for k in [*keys, "_task"]]
-    placed = counts.alias("c").join(F.broadcast(tasks).alias("t"), same).select("c.*", "_before", "_total")
+    placed = counts.alias("c").join(tasks.alias("t"), same).select("c.*", "_before", "_total")
     running = F.sum("_n").over(Window.partitionBy(*keys, "_task").orderBy("value"))
     placed = placed.withColumn("_end", F.col("_before") + running)
 
@@ -83,6 +83,7 @@ def _measure_ranks(df: DataFrame, measures: Sequence[str], points: Sequence[floa
 
 def describe(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, exact interpolated quartiles, max per measure."""
+    df = cut_lineage(df.select(*measures), "measures")  # read twice below
     wide = df.agg(*[x.alias(f"{m}__{name}") for m in measures for v in [F.col(m).cast("double")] for name, x in (
         ("count", F.count(v)), ("mean", F.avg(v)), ("std", F.stddev_samp(v)), ("min", F.min(v)), ("max", F.max(v)))])
     plain = _long(wide, measures, ["count", "mean", "std", "min", "max"], "measure")
@@ -93,6 +94,7 @@ def describe(df: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def central_tendency(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """(measure, median, mean, mode): mode is the most frequent value, smallest on ties."""
+    df = cut_lineage(df.select(*measures), "measures")  # read twice below
     means = _long(df.agg(*[F.avg(F.col(m).cast("double")).alias(f"{m}__mean") for m in measures]), measures, ["mean"], "measure")
     return means.join(_measure_ranks(df, measures, [0.5]), "measure", "left").select(
         "measure", F.col("quantiles")[0].alias("median"), "mean", "mode")
@@ -200,10 +202,9 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
 
 def box_stats(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     """Per group: quartiles, whiskers at the furthest values within 1.5 IQR, outlier count."""
-    v = df.where(F.col(col).isNotNull())
-    q = v.groupBy(*keys).agg(F.percentile(F.col(col), QUARTILES).alias("_q"))
-    q = q.select(*keys, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3"))
+    v = cut_lineage(df.where(F.col(col).isNotNull()).select(*keys, col), "box-values")
+    q = F.col("quantiles")
+    q = exact_ranks(v.withColumnRenamed(col, "value"), keys, QUARTILES).select(*keys, q[0].alias("q1"), q[1].alias("median"), q[2].alias("q3"))
     iqr = F.col("q3") - F.col("q1")
     lo_fence, hi_fence = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
     x = F.col(col)

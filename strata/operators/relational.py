@@ -108,3 +108,26 @@ def resolve_names(chosen: DataFrame, catalog: DataFrame, name_col: str, id_col:
     return (joined.withColumn("status", status)
                   .withColumn(id_col, F.when(F.col("_matches") == 1, F.col("_id")).cast("bigint"))
                   .drop("_matches", "_id"))
+
+
+def similar_texts(asked: DataFrame, known: DataFrame, text: str, distance: int) -> DataFrame:
+    """(text, other, distance): for each different text of ``asked``, those of ``known`` at most ``distance`` edits away.
+
+    An edit inserts, deletes or replaces a character. Known texts are cut into
+    one piece more than there may be edits, so one piece at least stays whole
+    and stands in the asked text, moved by ``distance`` places at most. Both
+    sides meet by an equi-join on such pieces; only those pairs are compared.
+    """
+    parts = distance + 1
+    start = lambda length, n: F.floor(length * n / parts).cast("int")
+    length, part = F.col("_length"), F.col("_part")
+    begin, size = start(length, part), start(length, part + 1) - start(length, part)
+    every = lambda low, high, name: F.explode(F.sequence(low, high)).alias(name)
+    piece = lambda c, at: F.substring(c, at + 1, size).alias("_piece")
+    there = known.select(F.col(text).alias("other"), F.length(text).alias("_length"), every(F.lit(0), F.lit(distance), "_part"))
+    there = there.select("other", "_length", "_part", piece(F.col("other"), begin))
+    here = asked.select(text, every(F.greatest(F.length(text) - distance, F.lit(0)), F.length(text) + distance, "_length"))
+    here = here.select("*", every(F.lit(0), F.lit(distance), "_part")).select("*", every(begin - distance, begin + distance, "_at"))
+    here = here.where((F.col("_at") >= 0) & (F.col("_at") + size <= F.length(text))).select(text, "_length", "_part", piece(F.col(text), F.col("_at"))).distinct()
+    pairs = here.join(there, ["_length", "_part", "_piece"]).select(text, "other").distinct()
+    return pairs.withColumn("distance", F.levenshtein(text, "other", distance)).where("distance >= 0")

@@ -1,42 +1,58 @@
-"""Time-series operators: resampling onto gap-free grids, carry-forward and linear trends."""
+"""Time-series operators: resampling onto gap-free grids, carry-forward, trends, seasons, sessions and periods."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.windows import block_series
-from strata.session import cut_lineage
+from strata.functions.times import floor_time
+from strata.operators.windows import BLOCK_ROWS, block_series
+from strata.session import cut_lineage, ship_package
+
+
+#: Steps in a segment. Series are cut at fixed times, so a segment has a bounded number of rows however long its series is.
+SEGMENT_STEPS = 10_000
+
+UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def step_seconds(step: str) -> int:
+    """The length of a step such as ``"1 minute"``."""
+    number, unit = step.lower().split()
+    return int(number) * UNIT_SECONDS[unit.removesuffix("s")]
 
 
 def fill_gaps(rows: DataFrame, keys: Sequence[str], time_col: str, step: str, values: Sequence[str],
-              in_span: Column | None = None, index: tuple[str, str] | None = None) -> DataFrame:
+              in_span: Column | None = None, index: str | None = None, segment_steps: int = SEGMENT_STEPS) -> DataFrame:
     """Complete each series to every ``step`` between its first and last row where ``in_span``.
 
-    ``rows`` holds at most one row per (keys, time). One window pass finds
-    the span and each row's successor; every row inside the span emits
-    itself and the empty steps up to its successor, with NULL values. There
-    is no self-join, so the input is computed once. ``index = (name, unit)``
-    adds each row's step number since its series start (``unit`` is the
-    step's unit, e.g. ``"SECOND"``), a ready-made position for later windows.
+    ``rows`` holds at most one row per (keys, time), on times that are whole
+    steps apart. Every row inside the span emits itself and the empty steps up
+    to its successor, with NULL values. ``index`` names a column for each
+    row's step number since its series start, a ready-made position for later
+    windows.
+
+    Successors are found within segments of ``segment_steps`` steps; the last
+    row of a segment takes the first time of the next one that has rows, from
+    a table with one row per segment. So one long series is shared by many tasks.
     """
-    in_span = F.lit(True) if in_span is None else in_span
+    seconds = step_seconds(step)
+    t, in_span = F.col(time_col), F.lit(True) if in_span is None else in_span
+    rows = cut_lineage(rows.select(*keys, time_col, *values, in_span.alias("_in"), floor_time(t, seconds * segment_steps).alias("_seg")), "steps")
     series = Window.partitionBy(*keys)
-    t = F.col(time_col)
-    marked = rows.select(*keys, time_col, *values,
-                         F.min(F.when(in_span, t)).over(series).alias("_a"),
-                         F.max(F.when(in_span, t)).over(series).alias("_b"),
-                         F.lead(time_col).over(series.orderBy(time_col)).alias("_next"))
-    one = F.expr(step)
-    stop = F.least(F.coalesce(F.col("_next"), F.col("_b") + one), F.col("_b") + one) - one
-    kept = marked.where(t.between(F.col("_a"), F.col("_b")))
-    filled = kept.select(*keys, *[F.col(v).alias(f"_v_{v}") for v in values], t.alias("_t"), "_a",
-                         F.explode(F.sequence(t, stop, one)).alias(time_col))
-    extra = [F.timestamp_diff(index[1], F.col("_a"), F.col(time_col)).alias(index[0])] if index else []
-    return filled.select(*keys, time_col, *[F.when(F.col(time_col) == F.col("_t"), F.col(f"_v_{v}")).alias(v)
-                                            for v in values], *extra)
+    ends = rows.groupBy(*keys, "_seg").agg(F.min(t).alias("_first"), F.min(F.when(F.col("_in"), t)).alias("_a"), F.max(F.when(F.col("_in"), t)).alias("_b"))
+    ends = ends.select(*keys, "_seg", F.min("_a").over(series).alias("_a"), F.max("_b").over(series).alias("_b"), F.lead("_first").over(series.orderBy("_seg")).alias("_later"))
+    inside = rows.withColumn("_next", F.lead(time_col).over(Window.partitionBy(*keys, "_seg").orderBy(time_col)))
+    kept = inside.join(ends, [*keys, "_seg"]).where(t.between(F.col("_a"), F.col("_b")))
+    one = F.expr(f"INTERVAL {seconds} SECOND")
+    stop = F.least(F.coalesce("_next", "_later", F.col("_b") + one), F.col("_b") + one) - one
+    filled = kept.select(*keys, *[F.col(v).alias(f"_v_{v}") for v in values], t.alias("_t"), "_a", F.explode(F.sequence(t, stop, one)).alias(time_col))
+    extra = [F.floor(F.timestamp_diff("SECOND", F.col("_a"), t) / seconds).alias(index)] if index else []
+    return filled.select(*keys, time_col, *[F.when(t == F.col("_t"), F.col(f"_v_{v}")).alias(v) for v in values], *extra)
 
 
 def resample(df: DataFrame, keys: Sequence[str], ts: str, every: str, aggs: dict[str, Column],
@@ -47,15 +63,26 @@ def resample(df: DataFrame, keys: Sequence[str], ts: str, every: str, aggs: dict
     buckets appear with NULL values.
     """
     bucketed = (df.where(F.col(ts).isNotNull())
-                  .groupBy(*keys, F.window(ts, every).start.alias(label))
+                  .groupBy(*keys, floor_time(F.col(ts), step_seconds(every)).alias(label))
                   .agg(*[c.alias(n) for n, c in aggs.items()]))
-    return fill_gaps(bucketed, keys, label, f"INTERVAL {every}", list(aggs))
+    return fill_gaps(bucketed, keys, label, every, list(aggs))
+
 
+def carry_forward(df: DataFrame, keys: Sequence[str], time_col: str, step: str, values: dict[str, str],
+                  segment_steps: int = SEGMENT_STEPS) -> DataFrame:
+    """``df`` with, for each ``{new: source}``, the latest non-NULL ``source`` at or before each row of its series.
 
-def carry_forward(keys: Sequence[str], order: str, col: str) -> Column:
-    """The latest non-NULL value of ``col`` at or before each row of its series."""
-    running = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.last(col, ignorenulls=True).over(running)
+    Each segment is filled alone; where it begins with NULLs, they take the
+    last value that earlier segments hand on, from a table with one row per segment.
+    """
+    t = F.col(time_col)
+    rows = df.withColumn("_seg", floor_time(t, step_seconds(step) * segment_steps))
+    ends = rows.groupBy(*keys, "_seg").agg(*[F.max_by(source, F.when(F.col(source).isNotNull(), t)).alias(f"_last_{new}") for new, source in values.items()])
+    earlier = Window.partitionBy(*keys).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select(*keys, "_seg", *[F.last(f"_last_{new}", ignorenulls=True).over(earlier).alias(f"_last_{new}") for new in values])
+    running = Window.partitionBy(*keys, "_seg").orderBy(time_col).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumns({f"_now_{new}": F.last(source, ignorenulls=True).over(running) for new, source in values.items()})
+    return rows.join(ends, [*keys, "_seg"]).select(*df.columns, *[F.coalesce(f"_now_{new}", f"_last_{new}").alias(new) for new in values])
 
 
 def decompose(series: DataFrame, keys: Sequence[str], position: str, value: str, period: int) -> DataFrame:
@@ -98,3 +125,70 @@ def linear_trend(df: DataFrame, keys: Sequence[str], t: str, col: str) -> DataFr
     varied = F.col("_lo") < F.col("_hi")
     return g.select(*keys, "n", F.when(varied, F.col("slope")).alias("slope"),
                     F.when(varied, F.col("intercept")).alias("intercept"))
+
+
+def sessions(df: DataFrame, keys: Sequence[str], ts: str, source: str, gap_seconds: int) -> DataFrame:
+    """Stretches of each series without a pause of more than ``gap_seconds``.
+
+    Returns keys, session_no (from 1, by time), session_start, session_end,
+    sources (different values of ``source``) and seconds (different clock
+    seconds with a row). Rows are summed up in buckets as long as the gap, in
+    which no pause can be too long, so only one row per bucket is put in order.
+    """
+    rows = df.where(F.col(ts).isNotNull()).groupBy(*keys, floor_time(F.col(ts), gap_seconds).alias("_bucket"), floor_time(F.col(ts), 1).alias("_second"))
+    seconds = rows.agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.collect_set(source).alias("_sources"))
+    union = F.array_distinct(F.flatten(F.collect_set("_sources"))).alias("_sources")
+    buckets = seconds.groupBy(*keys, "_bucket").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"), union, F.count("*").alias("_n"))
+    series = Window.partitionBy(*keys).orderBy("_bucket")
+    pause = F.timestamp_diff("MICROSECOND", F.lag("_last").over(series), F.col("_first"))
+    buckets = buckets.withColumn("_new", F.when(pause <= gap_seconds * 1_000_000, 0).otherwise(1))
+    numbered = buckets.withColumn("session_no", F.sum("_new").over(series.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    return numbered.groupBy(*keys, "session_no").agg(F.min("_first").alias("session_start"), F.max("_last").alias("session_end"), union, F.sum("_n").alias("seconds")).select(
+        *keys, "session_no", "session_start", "session_end", F.size("_sources").cast("bigint").alias("sources"), "seconds")
+
+
+def _lag_products(keys: Sequence[str], position: str, value: str, lags: int):
+    """The sums of products of a block's own rows with those ``0 .. lags - 1`` places later."""
+    def work(block: pa.Table) -> pa.Table:
+        block = block.sort_by(position)
+        x, own = block.column(value).to_numpy(), block.column("_own").to_numpy()
+        size = 1 << (len(x) + lags).bit_length()
+        sums = np.fft.irfft(np.conj(np.fft.rfft(np.where(own, x, 0), size)) * np.fft.rfft(x, size), size)[:lags]
+        first = {k: block.column(k).slice(0, 1) for k in keys}
+        return pa.table(first | {"sums": pa.array([sums], pa.list_(pa.float64()))})
+
+    return work
+
+
+def autocorrelation(series: DataFrame, keys: Sequence[str], position: str, value: str, lags: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """(keys, lag, r) of each series for lags from 0 up to ``lags``: its products with itself so much later, over its squares.
+
+    ``position`` numbers each series and ``value`` has no NULLs; its mean is
+    taken off. Series are cut into blocks, each padded with the rows that the
+    lags reach; a task multiplies one block by Fourier transform, and the
+    blocks' sums are added up. ``r`` is rounded to nine decimals, which is
+    beyond the transform's errors, and NULL for a constant series.
+    """
+    ship_package(series.sparkSession)
+    means = series.groupBy(*keys).agg(F.avg(value).alias("_mean"), F.min(value).alias("_low"), F.max(value).alias("_high"))
+    even = series.join(means, list(keys)).select(*keys, position, F.when(F.col("_low") == F.col("_high"), 0.0).otherwise(F.col(value) - F.col("_mean")).alias(value))
+    blocks = block_series(even, keys, position, 0, lags, block_rows)
+    types = ", ".join(f"{k} {dict(series.dtypes)[k]}" for k in keys)
+    sums = blocks.groupBy(*keys, "_blk").applyInArrow(_lag_products(keys, position, value, lags + 1), f"{types}, sums array<double>")
+    added = sums.select(*keys, F.posexplode("sums").alias("lag", "s")).groupBy(*keys, "lag").agg(F.sum("s").alias("s"))
+    whole = F.sum(F.when(F.col("lag") == 0, F.col("s"))).over(Window.partitionBy(*keys))
+    return added.select(*keys, "lag", F.round(F.when(whole > 0, F.col("s") / whole), 9).alias("r"))
+
+
+def repeat_after(correlations: DataFrame, keys: Sequence[str], longest: Column, share: float = 0.8) -> DataFrame:
+    """(keys, lag, r): the lag after which each series repeats itself, from the rows of :func:`autocorrelation`.
+
+    Peaks are positive and no lower than their neighbours. The smallest lag up
+    to ``longest`` counts whose peak has at least ``share`` of the highest one.
+    """
+    near = Window.partitionBy(*keys).orderBy("lag")
+    r, lag = F.col("r"), F.col("lag")
+    is_peak = (lag >= 1) & (lag <= longest) & (r > 0) & (r >= F.lag("r").over(near)) & (r >= F.coalesce(F.lead("r").over(near), F.lit(0.0)))
+    peaks = correlations.withColumn("_peak", is_peak).where("_peak")
+    high = peaks.withColumn("_top", F.max("r").over(Window.partitionBy(*keys))).where(r >= share * F.col("_top"))
+    return high.groupBy(*keys).agg(F.min(F.struct("lag", "r")).alias("_first")).select(*keys, "_first.lag", "_first.r")

@@ -330,11 +330,15 @@ def cohort_glucose_contrast(spark: SparkSession, base: str) -> DataFrame:
     return glucose_window_features(spark, base).agg(F.array(*means).alias("rows")).select(F.inline("rows"))
 
 
+def holdout_split(feats: DataFrame, held_out: DataFrame, day: int = 4) -> tuple[DataFrame, DataFrame]:
+    """(train, test): test rows are those of ``day`` and those of the subjects, told by cohort and subject, in ``held_out``."""
+    marked = feats.join(held_out.select(*KEYS, F.lit(True).alias("_held")).distinct(), KEYS, "left")
+    is_test = (F.col("day") == day) | F.col("_held").isNotNull()
+    return marked.where(~is_test).drop("_held"), marked.where(is_test).drop("_held")
+
+
 def _forest_run(feats: DataFrame, held_out: DataFrame, seed: int) -> tuple[DataFrame, float, float]:
-    marked = feats.join(held_out.select("subject", F.lit(True).alias("_held")).distinct(), "subject", "left")
-    is_test = (F.col("day") == 4) | F.coalesce(F.col("_held"), F.lit(False))
-    train = marked.where(~is_test).drop("_held")
-    test = marked.where(is_test).drop("_held")
+    train, test = holdout_split(feats, held_out)
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         RandomForestClassifier(labelCol="label", numTrees=100, featureSubsetStrategy="sqrt", maxDepth=30,
@@ -359,12 +363,12 @@ def _forest_run(feats: DataFrame, held_out: DataFrame, seed: int) -> tuple[DataF
     return confusion_matrix(pred), cv_acc, test_acc
 
 
-def cohort_classifier(spark: SparkSession, base: str, held_out: list[str] | None = None, seed: int = 1,
+def cohort_classifier(spark: SparkSession, base: str, held_out: list[tuple[str, str]] | None = None, seed: int = 1,
                       out_dir: str | None = None) -> DataFrame:
     """Model job: a 100-tree forest tells cohorts apart from glucose window features.
 
-    Test rows are day 4 plus the held-out subjects (default: the subjects
-    whose clocks were shifted onto the study calendar); the rest train.
+    Test rows are day 4 plus the held-out subjects, given as (cohort, subject)
+    (default: those whose clocks were shifted onto the study calendar); the rest train.
     Both the 6-hour and the 1-day feature sets are fitted, each model
     scoring its own test rows; stratified 5-fold accuracy on the training
     rows and test accuracy of both are written as a metrics table. Returns
@@ -373,9 +377,10 @@ def cohort_classifier(spark: SparkSession, base: str, held_out: list[str] | None
     grid = cut_lineage(hourly_grid(spark, base), "hourly_grid")
     if held_out is None:
         _, shift = shifted_readings(spark, base)
-        held = shift.where(F.col("shift_days") > 0).select("subject")
+        held = shift.where(F.col("shift_days") > 0)
     else:
-        held = spark.createDataFrame([(s,) for s in held_out], "subject string")
+        held = spark.createDataFrame(held_out, "cohort string, subject string")
+
     def run(hours: int, name: str):
         feats = cut_lineage(window_features(grid, hours), f"features_{name}")
         conf, cv_acc, test_acc = _forest_run(feats, held, seed)
@@ -461,9 +466,9 @@ def meal_effect_features(spark: SparkSession, base: str) -> DataFrame:
 REGRESSION_FEATURES = ["glucose_before", "calories", "mean_balance", "mean_quality", "meal_B", "meal_L", "meal_D"]
 
 
-def fill_unknown(rows: DataFrame, features: list[str]) -> DataFrame:
-    """NULL features set to their mean over all rows, or 0 where all are NULL."""
-    means = rows.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in features]).first()
+def fill_unknown(rows: DataFrame, known: DataFrame, features: list[str]) -> DataFrame:
+    """NULL features of ``rows`` set to their mean over ``known``, or 0 where that has none."""
+    means = known.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in features]).first()
     return rows.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(means[c])) for c in features})
 
 
@@ -479,9 +484,10 @@ def meal_effect_regression(spark: SparkSession, base: str, seed: int = 1, boost_
     are returned and the cross-validated errors are written beside them.
 
     A feature can be unknown, as when none of a subject's meals has a
-    balance; it then takes the feature's mean, or 0 if it is never known.
+    balance; it then takes the feature's mean over the rows that the model is
+    fitted on, or 0 if it is never known there.
     """
-    rows = cut_lineage(fill_unknown(meal_effect_rows(spark, base), REGRESSION_FEATURES), "meal_effect_rows")
+    rows = cut_lineage(meal_effect_rows(spark, base), "meal_effect_rows")
     key = [*KEYS, "reading_ts", "glucose_after"]
     train, test = hash_split(rows.withColumn("_fold", hash_folds(key, 5, seed + 1)), key, 0.2, seed)
     assembler = VectorAssembler(inputCols=REGRESSION_FEATURES, outputCol="features")
@@ -497,8 +503,8 @@ def meal_effect_regression(spark: SparkSession, base: str, seed: int = 1, boost_
         held = test if fold is None else train.where(F.col("_fold") == fold)
         if not part.limit(1).count() or not held.limit(1).count():
             return name, fold, None
-        model = Pipeline(stages=[assembler, models[name]]).fit(part)
-        errors = regression_errors(model.transform(held), "glucose_after", name=name)
+        model = Pipeline(stages=[assembler, models[name]]).fit(fill_unknown(part, part, REGRESSION_FEATURES))
+        errors = regression_errors(model.transform(fill_unknown(held, part, REGRESSION_FEATURES)), "glucose_after", name=name)
         return name, fold, cut_lineage(errors, f"errors_{name}_{fold}")
 
     jobs = [(name, fold) for name in models for fold in (None, 0, 1, 2, 3, 4)]

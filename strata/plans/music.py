@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from strata.functions.text import join_with_blanks
 from strata.operators.extract import extract_profiles, extract_tags
 from strata.operators.ml import from_int_ids, hash_folds, int_id_maps, run_concurrently, to_int_ids
-from strata.operators.relational import min_support, resolve_names, top_k, top_k_per_group, union_all
-from strata.operators.vectors import approx_cosine_neighbors, group_centroids, pca_scores, top_k_similar, vector_norm
+from strata.operators.relational import min_support, positions, resolve_names, similar_texts, top_k, top_k_per_group, union_all
+from strata.operators.vectors import approx_cosine_neighbors, group_centroids, pca_scores, places_among, top_k_similar, vector_norm
 from strata.session import cut_lineage, output_path, ship_package
 from strata.sources import io
 from strata.sources.tables import load
@@ -170,6 +170,22 @@ def resolve_preference_names(spark: SparkSession, base: str) -> DataFrame:
     return names.select("user_id", "subject", "status", "artist_id")
 
 
+def artist_name_suggestions(spark: SparkSession, base: str, n: int = 3, distance: int = 2) -> DataFrame:
+    """For each chosen name that no artist has, up to ``n`` artists with nearly the same spelling.
+
+    Letter case and extra white space don't count. Suggestions differ by at most ``distance`` inserted, deleted or
+    replaced characters.
+    """
+    chosen = resolve_preference_names(spark, base).where("status = 'missing'").select("subject").distinct()
+    artists = load(spark, base, "artists", "artist_id", "name").dropDuplicates(["artist_id"])
+    plain = lambda c: F.trim(F.regexp_replace(F.lower(c), "\\s+", " "))
+    chosen, artists = [cut_lineage(df.withColumn("plain", plain(c)), "plain-names") for df, c in ((chosen, "subject"), (artists, "name"))]
+    near = similar_texts(chosen.select("plain").distinct(), artists.select("plain").distinct(), "plain", distance)
+    found = chosen.join(near, "plain").join(artists.withColumnRenamed("plain", "other"), "other")
+    ranked = top_k_per_group(found, ["subject"], [F.col("distance").asc(), F.col("artist_id").asc()], n)
+    return ranked.select("subject", "rank", "artist_id", "name", "distance")
+
+
 def liked_artists(spark: SparkSession, base: str) -> DataFrame:
     return resolved_choices(spark, base).where(F.col("status") == "ok").select("user_id", "artist_id").distinct()
 
@@ -353,17 +369,23 @@ def tag_text_encoder(spark: SparkSession, base: str, folds: int = 5, seed: int =
     return rows.join(texts, "artist_id", "left").select("artist_id", "fold", "text_vec", F.when(lengths > 0, dot / lengths).otherwise(0.0).alias("cosine"))
 
 
+def content_vectors(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """New users (user_id, vec) by their preference texts, and artists (artist_id, vec), in the space of the genre vectors."""
+    tags = cut_lineage(tag_rows(spark, base), "tag_rows")
+    vecs = artist_vectors(spark, base)
+    encoder = cut_lineage(fit_tag_encoder(tag_text(tags).join(vecs, "artist_id")), "tag-encoder")
+    users = encode_tags(preference_texts(spark, base, tags), encoder, "user_id").withColumnRenamed("text_vec", "vec")
+    return cut_lineage(users, "user-texts"), vecs.withColumnRenamed("genre_vec", "vec")
+
+
 def content_recommend(spark: SparkSession, base: str, n: int = 20, out_dir: str | None = None) -> DataFrame:
     """Content job: place each new user's preference text among the genre vectors and rank unchosen artists by dot product.
 
     The encoder is learnt from the artists' own tags and genre vectors. The
     result is written and returned.
     """
-    tags = cut_lineage(tag_rows(spark, base), "tag_rows")
-    vecs = artist_vectors(spark, base)
-    encoder = cut_lineage(fit_tag_encoder(tag_text(tags).join(vecs, "artist_id")), "tag-encoder")
-    users = cut_lineage(encode_tags(preference_texts(spark, base, tags), encoder, "user_id"), "user-texts")
-    best = top_k_similar(users.withColumnRenamed("text_vec", "vec"), vecs.withColumnRenamed("genre_vec", "vec"), n,
+    users, vecs = content_vectors(spark, base)
+    best = top_k_similar(users, vecs, n,
                          query_id="user_id", cand_id="artist_id", metric="dot", exclude_self=False,
                          exclude=liked_artists(spark, base), out_id="artist_id", score="score")
     path = out_dir or output_path(spark, "music", "content_recommendations")
@@ -472,6 +494,15 @@ def factorization_cv(spark: SparkSession, base: str, folds: int = 5, seed: int =
                                               "rmse", "mae")
 
 
+def collab_vectors(spark: SparkSession, base: str, seed: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """New users (user_id, vec) and artists (artist_id, vec) by a factorisation of all scaled rows, and what these users have heard."""
+    rows = cut_lineage(scale_interactions(spark, base), "collab_input")
+    model = Factorization(rows, int_id_maps(rows, ["user_id", "artist_id"]), seed)
+    new_users = distinct_preferences(spark, base).select("user_id").distinct()
+    seen = rows.join(new_users, "user_id", "left_semi").select("user_id", "artist_id")
+    return cut_lineage(model.users.join(new_users, "user_id", "left_semi"), "user-factors"), cut_lineage(model.items, "artist-factors"), seen
+
+
 def collab_recommend(spark: SparkSession, base: str, n: int = 20, seed: int = 1,
                      out_dir: str | None = None) -> DataFrame:
     """Collaborative job: fit on all scaled rows, recommend unheard artists to each new user.
@@ -479,15 +510,101 @@ def collab_recommend(spark: SparkSession, base: str, n: int = 20, seed: int = 1,
     Scores are the model's predictions, computed for the new users only. The
     recommendations table is written and returned.
     """
-    rows = cut_lineage(scale_interactions(spark, base), "collab_input")
-    model = Factorization(rows, int_id_maps(rows, ["user_id", "artist_id"]), seed)
-    new_users = distinct_preferences(spark, base).select("user_id").distinct()
-    seen = rows.join(new_users, "user_id", "left_semi").select("user_id", "artist_id")
-    users = cut_lineage(model.users.join(new_users, "user_id", "left_semi"), "user-factors")
-    best = top_k_similar(users, cut_lineage(model.items, "artist-factors"), n, query_id="user_id", cand_id="artist_id",
+    users, items, seen = collab_vectors(spark, base, seed)
+    best = top_k_similar(users, items, n, query_id="user_id", cand_id="artist_id",
                          metric="dot", exclude_self=False, exclude=seen, out_id="artist_id", score="score")
     names = load(spark, base, "artists", "artist_id", "name").dropDuplicates(["artist_id"])
     out = best.join(names, "artist_id", "left").select("user_id", "rank", "artist_id", "name", "score")
     path = out_dir or output_path(spark, "music", "collab_recommendations")
     io.write_parquet(out, path)
     return spark.read.parquet(path)
+
+
+#: Ranks are damped by so many places when two rankings are combined.
+DAMPING = 60
+
+
+def hybrid_recommend(spark: SparkSession, base: str, n: int = 20, seed: int = 1, out_dir: str | None = None) -> DataFrame:
+    """Hybrid job: one list of ``n`` artists for each new user, from their places in the content and the collaborative ranking.
+
+    An artist scores 1 / (DAMPING + rank) in each ranking that has it. So the
+    first ``n`` of either ranking score 1 / (DAMPING + n) at least, and what is
+    behind place DAMPING + 2 n in both can't reach that: only the artists before
+    are looked at, and their exact places in the other ranking are counted.
+    The recommendations table is written and returned.
+    """
+    liked = cut_lineage(liked_artists(spark, base), "liked-artists")
+    names = load(spark, base, "artists", "artist_id", "name").dropDuplicates(["artist_id"])
+    users, items, _ = collab_vectors(spark, base, seed)
+    models = {"content_rank": content_vectors(spark, base), "collab_rank": (users, items.join(names, "artist_id", "left_semi"))}
+    ids = {"query_id": "user_id", "cand_id": "artist_id"}
+    first = [top_k_similar(*m, DAMPING + 2 * n, **ids, metric="dot", exclude_self=False, exclude=liked, out_id="artist_id").select("user_id", "artist_id") for m in models.values()]
+    found = cut_lineage(union_all(*first).distinct(), "hybrid-candidates")
+    ranked = found
+    for rank, model in models.items():
+        ranked = ranked.join(places_among(found, *model, **ids, exclude=liked, place=rank), ["user_id", "artist_id"], "left")
+    score = sum(F.coalesce(1 / (DAMPING + F.col(rank)), F.lit(0.0)) for rank in models)
+    best = top_k_per_group(ranked.withColumn("score", score), ["user_id"], [F.col("score").desc(), F.col("artist_id").asc()], n)
+    path = out_dir or output_path(spark, "music", "hybrid_recommendations")
+    io.write_parquet(best.join(names, "artist_id").select("user_id", "rank", "artist_id", "name", "score", *models), path)
+    return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- held-out plays
+
+def hide_favourites(plays: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(hidden, known): each user's most played artist, ties to the smaller id, and all others. Users with one artist are left out."""
+    rows = plays.groupBy("user_id", "artist_id").agg(F.max("weight").alias("weight"))
+    favourites = rows.groupBy("user_id").agg(F.max_by("artist_id", F.struct("weight", -F.col("artist_id"))).alias("_first"), F.count("*").alias("_n")).where("_n > 1")
+    marked = cut_lineage(rows.join(favourites.drop("_n"), "user_id"), "held-out-plays")
+    return marked.where("artist_id = _first").select("user_id", "artist_id"), marked.where("artist_id != _first").drop("_first")
+
+
+def popular_places(hidden: DataFrame, known: DataFrame) -> DataFrame:
+    """The place of each hidden artist among those that its user doesn't know, by number of known rows, ties to the smaller id."""
+    counts = known.groupBy("artist_id").agg(F.count("*").alias("_n")).withColumn("_all", F.lit(0))
+    order = cut_lineage(positions(counts, ["_all"], [F.col("_n").desc(), F.col("artist_id").asc()], "_at").select("artist_id", "_at"), "popularity")
+    wanted = hidden.join(order, "artist_id").select("user_id", "artist_id", F.col("_at").alias("_mine"))
+    before = known.join(order, "artist_id").join(wanted.select("user_id", "_mine"), "user_id").where("_at < _mine").groupBy("user_id").agg(F.count("*").alias("_own"))
+    return wanted.join(before, "user_id", "left").select("user_id", "artist_id", (F.col("_mine") - F.coalesce("_own", F.lit(0))).alias("place"))
+
+
+def with_last(vecs: DataFrame, vec: Column, size: int) -> DataFrame:
+    """``vecs`` with a last number in ``vec`` that puts those without a vector behind all others when asked by ``asks_last``."""
+    return vecs.withColumn("vec", F.when(vec.isNull(), F.concat(F.array_repeat(F.lit(0.0), size), F.array(F.lit(-1.0)))).otherwise(F.concat(vec, F.array(F.lit(0.0)))))
+
+
+def asks_last(vec: Column, size: int) -> Column:
+    """A query for the vectors of ``with_last``: its last number exceeds any score of the others."""
+    return F.concat(F.coalesce(vec, F.array_repeat(F.lit(0.0), size)), F.array(F.lit(1e6)))
+
+
+def recommender_holdout(spark: SparkSession, base: str, n: int = 20, seed: int = 1) -> DataFrame:
+    """Evaluation job: hide each listener's most played artist, and count how often each recommender has it among its first ``n``.
+
+    ``popular`` ranks artists by their known rows, ``content`` by the cosine of their genre vector with the mean direction
+    of the user's known artists (those without a vector come last), ``collaborative`` by a factorisation of the known rows.
+    Only the place of the hidden artist is computed, by counting the artists before it.
+    """
+    hidden, known = hide_favourites(min_support_filter(spark, base))
+    items, users = known.select("artist_id").distinct(), known.select("user_id").distinct()
+    ids = {"query_id": "user_id", "cand_id": "artist_id", "exclude": known}
+
+    size = load(spark, base, "artists", "genre_vec").agg(F.max(F.size("genre_vec"))).first()[0] or 0
+    norm = vector_norm(F.col("genre_vec"))
+    units = artist_vectors(spark, base).where(norm > 0).select("artist_id", F.transform("genre_vec", lambda x: x / norm).alias("unit"))
+    tastes = group_centroids(known.join(units, "artist_id"), "user_id", "unit").withColumnRenamed("centroid", "taste")
+    content = places_among(hidden, users.join(tastes, "user_id", "left").select("user_id", asks_last(F.col("taste"), size).alias("vec")),
+                           with_last(items.join(units, "artist_id", "left"), F.col("unit"), size), **ids)
+
+    rows = cut_lineage(scale_rows(known.withColumn("value", F.col("weight").cast("double"))), "known-plays")
+    model = Factorization(rows, int_id_maps(rows, ["user_id", "artist_id"]), seed)
+    size = model.items.agg(F.max(F.size("vec"))).first()[0] or 0
+    factors = lambda df, key, table: df.join(table.withColumnRenamed("vec", "factors"), key, "left")
+    collaborative = places_among(hidden, factors(users, "user_id", model.users).select("user_id", asks_last(F.col("factors"), size).alias("vec")),
+                                 with_last(factors(items, "artist_id", model.items), F.col("factors"), size), **ids)
+
+    methods = {"popular": popular_places(hidden, known), "content": content, "collaborative": collaborative}
+    hits = union_all(*[p.agg(F.lit(m).alias("method"), F.count_if(F.col("place") <= n).alias("hits")) for m, p in methods.items()])
+    total = hidden.select(F.count("*")).scalar()
+    return hits.select("method", total.alias("users"), "hits", F.try_divide(F.col("hits"), total).alias("hit_rate"))

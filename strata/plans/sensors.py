@@ -14,17 +14,22 @@ from __future__ import annotations
 import datetime as dt
 import posixpath
 
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.times import floor_time, ntz, parse_day_first, round_hour
 from strata.operators import profile
-from strata.operators.relational import drop_copies, positions
-from strata.operators.timeseries import carry_forward, decompose, fill_gaps
+from strata.operators.ml import run_concurrently
+from strata.operators.relational import drop_copies, positions, union_all
+from strata.operators.timeseries import autocorrelation, carry_forward, decompose, fill_gaps, repeat_after, resample, sessions
 from strata.operators.windows import (BLOCK_ROWS, block_series, lag_difference, rolling_mean, rolling_std,
                                       slice_rows, standardize)
 from strata.session import cut_lineage, output_path
-from strata.plans.diaries import readings
+from strata.plans.diaries import fill_unknown, readings
 from strata.sources import io
 from strata.sources.io import read_headed_tree
 from strata.sources.schemas import SENSOR_INT_COLUMNS, SENSOR_SUMMARY_COLUMNS
@@ -154,10 +159,8 @@ def sensor_constant_columns(spark: SparkSession, base: str) -> DataFrame:
 def minute_grid(spark: SparkSession, base: str) -> DataFrame:
     """(recording keys, minute_start, hr_mean, hr_filled) on a gap-free minute grid."""
     s = clean_summary(spark, base).where(F.col("ts").isNotNull())
-    s = s.withColumn("minute_start", floor_time(F.col("ts"), 60))
-    means = s.groupBy(*REC, "minute_start").agg(F.avg("hr").alias("hr_mean"))
-    grid = fill_gaps(means, REC, "minute_start", "INTERVAL 1 MINUTE", ["hr_mean"])
-    return grid.withColumn("hr_filled", carry_forward(REC, "minute_start", "hr_mean"))
+    grid = resample(s, REC, "ts", "1 minute", {"hr_mean": F.avg("hr")}, "minute_start")
+    return carry_forward(grid, REC, "minute_start", "1 minute", {"hr_filled": "hr_mean"})
 
 
 def summary_resample(spark: SparkSession, base: str) -> DataFrame:
@@ -173,10 +176,14 @@ def summary_skip_warmup(spark: SparkSession, base: str, skip: int = WARMUP_ROWS)
     a recording, so later columns can never break a tie and only the
     needed columns are read.
     """
-    raw = drop_copies(load(spark, base, "sensor_summary", *REC, "time", "hr", "br"), [*REC, "time"])
+    return after_warmup(spark, base, ["hr", "br"], skip).select(*REC, "ts", "position", "hr", "br")
+
+
+def after_warmup(spark: SparkSession, base: str, measures: list[str], skip: int = WARMUP_ROWS) -> DataFrame:
+    """The raw rows behind :func:`summary_skip_warmup`, with ``measures``; heart rate must be among them."""
+    raw = drop_copies(load(spark, base, "sensor_summary", *REC, "time", *measures), [*REC, "time"])
     raw = raw.withColumn("ts", parse_day_first(F.col("time"))).where(F.col("ts").isNotNull())
-    numbered = positions(raw, REC, [F.col("ts"), F.col("hr").asc_nulls_first(), F.col("time")])
-    return numbered.where(F.col("position") > skip).select(*REC, "ts", "position", "hr", "br")
+    return positions(raw, REC, [F.col("ts"), F.col("hr").asc_nulls_first(), F.col("time")]).where(F.col("position") > skip)
 
 
 def hr_seasonal_decompose(spark: SparkSession, base: str, period: int = 10) -> DataFrame:
@@ -227,8 +234,7 @@ def align_frame(samples: DataFrame, index: str | None = None) -> DataFrame:
         F.stddev_samp(on("breathing", "breathing")).alias("b_wf_std"),
         F.avg(on("ecg", "ecg")).alias("ecg_wf_mean"), F.stddev_samp(on("ecg", "ecg")).alias("ecg_wf_std"),
         F.count_if(ch == "accel").alias("_accel"))
-    return fill_gaps(per_second, REC, "second", "INTERVAL 1 SECOND", ALIGNED_COLUMNS, F.col("_accel") > 0,
-                     index=(index, "SECOND") if index else None)
+    return fill_gaps(per_second, REC, "second", "1 second", ALIGNED_COLUMNS, F.col("_accel") > 0, index)
 
 
 def aligned(spark: SparkSession, base: str) -> DataFrame:
@@ -374,3 +380,76 @@ def load_recordings(spark: SparkSession, root: str) -> DataFrame:
     """
     fields = {c: _kept_type(c) for c in LOADED} | {"time": "string"}
     return read_headed_tree(spark, posixpath.join(root, RECORDING_FILES), RECORDING_PATH, REC, fields).distinct()
+
+
+def wear_sessions(spark: SparkSession, base: str, gap_minutes: int = 60) -> DataFrame:
+    """When each subject wore the sensor: stretches of summary rows without a pause of over ``gap_minutes``, however recordings cut them."""
+    rows = load(spark, base, "sensor_summary", *REC, "time").select(*REC, parse_day_first(F.col("time")).alias("ts"))
+    return sessions(rows, ["cohort", "subject"], "ts", "recording", 60 * gap_minutes).withColumnsRenamed({"sources": "recordings", "seconds": "worn_seconds"})
+
+
+#: Rows a second of the signals that repeat with breath and heartbeat.
+RATES = {"breathing": 25, "ecg": 250}
+
+
+def signal_period(spark: SparkSession, base: str, longest_seconds: int = 10) -> DataFrame:
+    """How often breathing and heartbeat repeat in each recording's raw signals: the lag at which they are most like themselves.
+
+    Signals without such a lag within ``longest_seconds`` and half their length have NULLs. Gaps in time don't count.
+    """
+    keys = [*REC, "channel"]
+    found = []
+    for channel, rate in RATES.items():
+        value = F.col(channel)
+        samples = wave_samples(spark, base, channel).where(value.isNotNull() & ~F.isnan(value)).select(*keys, "ts", value.alias("value"))
+        series = cut_lineage(positions(samples, keys, [F.col("ts"), F.col("value")]), f"{channel}-series")
+        lengths = series.groupBy(*keys).agg(F.count("*").alias("n"))
+        correlations = autocorrelation(series, keys, "position", "value", longest_seconds * rate + 1).join(lengths, keys)
+        best = repeat_after(correlations, keys, F.least(F.col("n") / 2, F.lit(longest_seconds * rate)))
+        found.append(lengths.join(best, keys, "left").select(*keys, "n", F.col("lag").cast("int").alias("period_rows"), (F.lit(60.0 * rate) / F.col("lag")).alias("per_minute"), F.col("r").alias("strength")))
+    return union_all(*found)
+
+
+# ---------------------------------------------------------------- cohort from sensor data
+
+def recording_features(spark: SparkSession, base: str) -> DataFrame:
+    """Mean, deviation and approximate quartiles of each kept measure per recording, after the warm-up; NULL where it has none."""
+    rows = clean_measures(after_warmup(spark, base, KEPT))
+    spread = lambda c: F.percentile_approx(F.col(c).cast("double"), [0.25, 0.75], 1000)
+    wide = rows.groupBy(*REC).agg(*[x for c in KEPT for x in (F.avg(c).alias(f"{c}_mean"), F.stddev_samp(c).alias(f"{c}_std"), spread(c).alias(f"{c}_q"))])
+    return wide.select(*REC, *[x for c in KEPT for x in (f"{c}_mean", f"{c}_std", F.get(f"{c}_q", F.lit(0)).alias(f"{c}_q25"), F.get(f"{c}_q", F.lit(1)).alias(f"{c}_q75"))])
+
+
+def subject_folds(rows: DataFrame, folds: int, seed: int) -> DataFrame:
+    """``rows`` with ``fold`` (from 1): whole subjects, dealt out within each cohort in seeded order."""
+    subjects = positions(rows.select("cohort", "subject").distinct(), ["cohort"], [F.xxhash64(F.lit(seed), "cohort", "subject"), F.col("subject")], "_at")
+    return rows.join(subjects, ["cohort", "subject"]).withColumn("fold", F.pmod(F.col("_at") - 1, F.lit(folds)) + 1).drop("_at")
+
+
+def sensor_cohort_classifier(spark: SparkSession, base: str, folds: int = 5, seed: int = 1, out_dir: str | None = None) -> DataFrame:
+    """Model job: how likely each recording is from the diabetes cohort, by a forest that never saw its subject.
+
+    Unknown features take their mean over the training rows. If these are all of one cohort, the probability is that
+    cohort's; without any it is 0.5. The scores are written and returned, with the accuracy per fold and over all (fold 0) beside them.
+    """
+    rows = recording_features(spark, base).withColumn("actual", (F.col("cohort") == "diabetes_subset").cast("int"))
+    rows = cut_lineage(subject_folds(cut_lineage(rows, "recording-features"), folds, seed), "recording-folds")
+    features = [c for c in rows.columns if c not in (*REC, "actual", "fold")]
+    model = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"),
+                             RandomForestClassifier(labelCol="actual", numTrees=100, maxDepth=8, seed=seed, probabilityCol="_p")])
+
+    def scored(fold: int) -> DataFrame:
+        train, test = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+        labels = [r.actual for r in train.select("actual").distinct().collect()]
+        if len(labels) < 2:
+            return test.select(*REC, "fold", "actual", F.lit(float(labels[0]) if labels else 0.5).alias("probability"))
+        fitted = model.fit(fill_unknown(train, train, features))
+        return fitted.transform(fill_unknown(test, train, features)).select(*REC, "fold", "actual", vector_to_array("_p")[1].alias("probability"))
+
+    found = union_all(*run_concurrently([lambda f=f: scored(f) for f in range(1, folds + 1)]))
+    path = out_dir or output_path(spark, "sensors", "cohort_classifier")
+    io.write_parquet(found.withColumn("predicted", (F.col("probability") >= 0.5).cast("int")), posixpath.join(path, "scores"))
+    result = spark.read.parquet(posixpath.join(path, "scores"))
+    right = F.avg((F.col("actual") == F.col("predicted")).cast("int")).alias("accuracy")
+    io.write_parquet(result.groupBy("fold").agg(right).unionByName(result.agg(F.lit(0).alias("fold"), right)), posixpath.join(path, "accuracy"))
+    return result

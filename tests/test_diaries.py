@@ -135,6 +135,20 @@ def test_meal_effects_match_brute_force(spark):
     assert got == want
 
 
+def test_equal_subject_texts_in_two_cohorts_are_two_subjects(spark):
+    rows = [(c, s, d) for c in ("diabetes_subset", "healthy_subset") for s in ("00001", "00002") for d in (1, 4)]
+    train, test = diaries.holdout_split(spark.createDataFrame(rows, "cohort string, subject string, day int"),
+                                        spark.createDataFrame([("healthy_subset", "00001")] * 2, "cohort string, subject string"))
+    assert {tuple(r) for r in test.select("cohort", "subject", "day").collect()} == {r for r in rows if r[2] == 4 or r[:2] == ("healthy_subset", "00001")}
+    assert train.count() + test.count() == len(rows)
+
+
+def test_unknown_features_take_the_mean_of_training_rows(spark):
+    rows = spark.createDataFrame([(None, None), (8.0, None)], "a double, b int")
+    known = spark.createDataFrame([(1.0, None), (3.0, None), (None, None)], "a double, b int")
+    assert [tuple(r) for r in diaries.fill_unknown(rows, known, ["a", "b"]).collect()] == [(2.0, 0.0), (8.0, 0.0)]
+
+
 def test_cohort_classifier_laws(spark):
     base = sf_dir("0.1")
     conf = {(r.actual, r.predicted): r.n for r in diaries.cohort_classifier(spark, base).collect()}
@@ -190,4 +204,4 @@ def test_subject_choice_matches_brute_force(spark):
 
 def test_unknown_features_take_the_mean(spark):
     rows = spark.createDataFrame([(1, 2.0, None), (2, None, None), (3, 4.0, None)], "id int, a double, b double")
-    assert [tuple(r) for r in diaries.fill_unknown(rows, ["a", "b"]).orderBy("id").collect()] == [(1, 2.0, 0.0), (2, 3.0, 0.0), (3, 4.0, 0.0)]
+    assert [tuple(r) for r in diaries.fill_unknown(rows, rows, ["a", "b"]).orderBy("id").collect()] == [(1, 2.0, 0.0), (2, 3.0, 0.0), (3, 4.0, 0.0)]

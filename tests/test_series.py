@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from strata.operators import profile
-from strata.operators.timeseries import resample
+from strata.operators.timeseries import carry_forward, fill_gaps, resample
 from strata.operators.vectors import pca_scores
 from strata.operators.windows import rolling_mean, rolling_std
 
@@ -24,6 +24,29 @@ def test_resample_matches_pandas_with_gaps(spark):
     assert [r.x_mean for r in got] == [None if np.isnan(v) else v for v in want.values]
 
 
+def test_segments_change_nothing(spark):
+    # Made-up series with gaps longer than a segment; each value stands at a whole minute.
+    rng, rows = np.random.default_rng(8), []
+    start = dt.datetime(2014, 10, 1, 7, 58)
+    for rec, n in (("a", 400), ("b", 3), ("c", 1)):
+        minutes = np.sort(rng.choice(np.arange(4000 if n > 3 else 5), n, replace=False))
+        rows += [(rec, start + dt.timedelta(minutes=int(m)), None if rng.random() < 0.4 else float(m), rng.random() < 0.9) for m in minutes]
+    df = spark.createDataFrame(rows, "rec string, t timestamp_ntz, x double, inside boolean")
+    for steps in (7, 10_000):
+        grid = fill_gaps(df, ["rec"], "t", "1 minute", ["x"], F.col("inside"), "at", segment_steps=steps)
+        got = {(r.rec, r.t): (r.x, r["at"], r.filled) for r in carry_forward(grid, ["rec"], "t", "1 minute", {"filled": "x"}, steps).collect()}
+        want = {}
+        for rec in "abc":
+            mine = {t: x for r, t, x, _ in rows if r == rec}
+            ends = [t for r, t, _, inside in rows if r == rec and inside]
+            last = None
+            for at in range(int((max(ends) - min(ends)).total_seconds()) // 60 + 1 if ends else 0):
+                t = min(ends) + dt.timedelta(minutes=at)
+                last = mine.get(t) if mine.get(t) is not None else last
+                want[rec, t] = (mine.get(t), at, last)
+        assert got == want
+
+
 def test_rolling_matches_pandas(spark):
     rng = np.random.default_rng(5)
     x = rng.normal(500, 40, 400)
