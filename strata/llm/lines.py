@@ -30,7 +30,7 @@ DIFFERENT = 5
 #: Least hashes of word pairs in a document's sketch, and the share of them that near copies have in common.
 SKETCH = 16
 ALIKE = 0.75
-#: Least hashes of word pairs kept of each line, and the share of a text's words in lines of its own that makes it no near copy.
+#: Least hashes of word pairs kept of each line at least, and the share of a text's words in lines of its own that makes it no near copy.
 LINE_SKETCH = 3
 OWN = 0.05
 #: Share of a leaf's lines that agree on a word where it is part of the template, and share of such words in a template.
@@ -39,8 +39,8 @@ FIXED = 0.6
 VARIABLE = "<*>"
 #: Neighbours that must recur together.
 RUN = 3
-#: What tells a line of code: its marks, a directive or keyword at its start, or a block opened by a line in lower case.
-CODE = (r"[{}\[\];=\\]|\(\)|^[#@]\w|^[a-z].*:$"
+#: What tells a line of code, besides indentation: no letter, its marks, a directive or keyword at its start, or a block opened by a line in lower case.
+CODE = (r"^\P{L}*$|[{}\[\];=\\]|\(\)|^[#@]\w|^[a-z].*:$"
         r"|^(?:import|from|return|def|class|pass|else|try|finally|end|fi|done|break|continue|package|using|include|require|const|let|var|public|private|static|void|function)\b")
 
 
@@ -54,35 +54,25 @@ def masked(line: Column) -> Column:
     return F.when(line.rlike("[0-9\\t\\x0B\\f\\r]|  "), F.regexp_replace(single, "(?<![^ ])[^ 0-9]*+[0-9][^ ]*+", VARIABLE)).otherwise(line)
 
 
-def is_code(line: Column) -> Column:
-    """Whether a raw line is indented or looks like code."""
-    return line.startswith("  ") | line.startswith("\t") | trimmed(line).rlike(CODE)
-
-
-def leaf_of(line: Column) -> Column:
+def leaf_of(line: Column, words: Column) -> Column:
     """Where the tree puts a masked line, as a hash."""
-    return F.xxhash64(F.length(line) - F.length(F.replace(line, F.lit(" "))), F.substring_index(line, " ", DEPTH))
-
-
-def least_pairs(line: Column) -> Column:
-    """The least hashes among a masked line's pairs of neighbouring words."""
-    pairs = bind(F.split(line, " "), lambda words: F.transform(words, lambda word, n: F.xxhash64(word, F.get(words, n + 1))))
-    return F.slice(F.sort_array(pairs), 1, SKETCH)
+    return F.xxhash64(F.size(words), F.substring_index(line, " ", DEPTH))
 
 
 def parsed_lines(docs: DataFrame) -> DataFrame:
     """Each text's lines with a letter, in order: key (a hash of the text), sketch, lines.
 
-    A line has its place in the text, its template (the masked line's hash), its leaf (null for code), its number of
-    words and some of the least hashes of its word pairs. Texts without such lines are left out.
+    A line has its place in the text, its template (the masked line's hash), its leaf (null if indented like code), its
+    number of words, and the least hashes of its words taken two by two: LINE_SKETCH of them, more in texts of few lines.
     """
-    parse = lambda line, place: bind(masked(trimmed(line)), lambda m: F.struct(
-        place.alias("place"), F.xxhash64(m).alias("template"), F.when(~is_code(line), leaf_of(m)).alias("leaf"),
-        (F.length(m) - F.length(F.replace(m, F.lit(" "))) + 1).alias("words"), least_pairs(m).alias("pairs")))
-    lines = F.transform(F.split("text", "\n"), lambda line, n: F.when(line.rlike("\\p{L}"), parse(line, n)))
-    rows = docs.where("text is not null").select(F.xxhash64("text").alias("key"), F.filter(lines, lambda x: x.isNotNull()).alias("lines")).where("size(lines) > 0")
-    sketch = F.slice(F.sort_array(F.array_distinct(F.flatten("lines.pairs"))), 1, SKETCH)
-    return rows.select("key", sketch.alias("sketch"), F.transform("lines", lambda x: x.withField("pairs", F.slice(x["pairs"], 1, LINE_SKETCH))).alias("lines"))
+    twos = lambda words: F.transform(F.sequence(F.lit(0), F.size(words) - 1, F.lit(2)), lambda n: F.xxhash64(F.get(words, n), F.get(words, n + 1)))
+    kept = lambda lines: F.greatest(F.lit(LINE_SKETCH), F.ceil(SKETCH / F.size(lines)).cast("int"))
+    parse = lambda line, place, size: bind(masked(trimmed(line)), lambda m: bind(F.split(m, " "), lambda words: F.struct(
+        place.alias("place"), F.xxhash64(m).alias("template"), F.when(~(line.startswith("  ") | line.startswith("\t")), leaf_of(m, words)).alias("leaf"),
+        F.size(words).alias("words"), F.slice(F.sort_array(twos(words)), 1, size).alias("pairs"))))
+    lines = bind(F.split("text", "\n"), lambda raw: F.transform(raw, lambda line, n: F.when(line.rlike("\\p{L}"), parse(line, n, kept(raw)))))
+    rows = docs.where("text is not null").select(F.xxhash64("text").alias("key"), F.filter(lines, lambda x: x.isNotNull()).alias("lines"))
+    return rows.select("key", F.slice(F.sort_array(F.array_distinct(F.flatten("lines.pairs"))), 1, SKETCH).alias("sketch"), "lines")
 
 
 def near_copies(parsed: DataFrame) -> DataFrame:
@@ -126,7 +116,10 @@ def recurring(places: DataFrame, key: str) -> DataFrame:
 
 
 def templates(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Which masked lines belong to a recurring template: template (the line's hash), name. ``lines`` has key, root, leaf and template."""
+    """Which masked lines belong to a recurring template: template (the line's hash), name. ``lines`` has key, root, leaf and template.
+
+    Lines of code have no template.
+    """
     places = cut_lineage(lines.where("leaf is not null").groupBy("leaf", "template", "root").agg(F.min("key").alias("key")), "line-places")
     same = cut_lineage(recurring(places, "template"), "fixed-templates")
     # Leaves that recur although none of their lines does alone: their lines differ in some words.
@@ -135,17 +128,20 @@ def templates(docs: DataFrame, lines: DataFrame) -> DataFrame:
     others = cut_lineage(others.join(leaves, "leaf", "left_semi"), "open-places")
     # Near copies have many versions of a line; one of them speaks for the group.
     chosen = others.groupBy("leaf", "root").agg(F.min("template").alias("template")).groupBy("leaf", "template").agg(F.count("*").alias("n"))
-    holders = cut_lineage(others.groupBy("leaf", "template").agg(F.min("key").alias("key")).select("key").distinct(), "line-holders")
-    texts = docs.where("text is not null").withColumn("key", F.xxhash64("text")).join(holders, "key", "left_semi")
-    texts = texts.select(F.explode(F.transform(F.split("text", "\n"), lambda x: masked(trimmed(x)))).alias("line")).select("line", leaf_of(F.col("line")).alias("leaf"), F.xxhash64("line").alias("template"))
-    inside = texts.join(leaves, "leaf", "left_semi").join(same, "template", "left_anti").groupBy("leaf", "template").agg(F.any_value("line").alias("line"))
-    inside = cut_lineage(inside.join(chosen, ["leaf", "template"], "left"), "leaf-lines")
+    # One text for each such line, to read the line from.
+    wanted = others.select("leaf", "template", "key").unionAll(places.join(same, "template", "left_semi").select("leaf", "template", "key"))
+    holders = cut_lineage(wanted.groupBy("leaf", "template").agg(F.min("key").alias("key")), "line-holders")
+    texts = docs.where("text is not null").withColumn("key", F.xxhash64("text")).join(holders.select("key").distinct(), "key", "left_semi")
+    texts = texts.select(F.explode(F.transform(F.split("text", "\n"), lambda x: masked(trimmed(x)))).alias("line")).withColumn("template", F.xxhash64("line"))
+    inside = texts.join(holders.select("leaf", "template"), "template").groupBy("leaf", "template").agg(F.any_value("line").alias("line"))
+    inside = cut_lineage(inside.where(~F.col("line").rlike(CODE)).join(chosen, ["leaf", "template"], "left"), "leaf-lines")
     words = inside.where("n > 0").select("leaf", "n", F.posexplode(F.split("line", " ")).alias("place", "word")).groupBy("leaf", "place", "word").agg(F.sum("n").alias("n"))
     places = words.groupBy("leaf", "place").agg(F.sum("n").alias("all"), F.max_by("word", "n").alias("word"), F.max("n").alias("n"))
     fixed = F.collect_list(F.when(F.col("n") >= AGREEMENT * F.col("all"), F.struct("place", "word")))
     patterns = places.groupBy("leaf").agg(fixed.alias("fixed"), F.count("*").alias("length")).where(F.size("fixed") >= FIXED * F.col("length"))
     fits = bind(F.split("line", " "), lambda w: F.forall("fixed", lambda f: F.get(w, f["place"]) == f["word"]))
-    return same.select("template", F.col("template").alias("name")).unionAll(inside.join(cut_lineage(patterns, "patterns"), "leaf").where(fits).select("template", F.col("leaf").alias("name")))
+    open_lines = inside.join(same, "template", "left_anti").join(cut_lineage(patterns, "patterns"), "leaf").where(fits)
+    return inside.join(same, "template", "left_semi").select("template", F.col("template").alias("name")).unionAll(open_lines.select("template", F.col("leaf").alias("name")))
 
 
 def boilerplate(docs: DataFrame) -> DataFrame:
@@ -178,7 +174,8 @@ def drop_boilerplate(docs: DataFrame) -> DataFrame:
     kept = F.when(F.col("_places").isNull(), F.col("text")).otherwise(F.array_join(F.filter(lines, lambda _, n: ~F.array_contains("_places", n)), "\n"))
     dropped = F.coalesce(F.size(F.array_remove("_places", -1)), F.lit(0))
     n_lines = F.coalesce(F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1, F.lit(0))
-    rows = docs.drop("n_lines", "n_dropped").join(found, F.xxhash64("text") == F.col("_key"), "left")
+    # Merged at every size, so that a table of places small enough to be sent around changes nothing.
+    rows = docs.drop("n_lines", "n_dropped").join(found.hint("merge"), F.xxhash64("text") == F.col("_key"), "left")
     return rows.withColumns({"n_lines": n_lines, "n_dropped": dropped, "text": kept}).drop("_key", "_places")
 
 
