@@ -10,7 +10,7 @@ from strata.llm.lines import drop_boilerplate
 from strata.llm.near_duplicates import near_duplicates
 from strata.llm.packing import pack, read_tokenizer
 from strata.llm.quality import keep_good
-from strata.session import cut_lineage
+from strata.session import cut_lineage, settle
 from strata.sources.io import read_table
 
 
@@ -58,5 +58,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages over the documents of ``sf_dir``, each one's result written before the next; returns the last one's."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = cut_lineage(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        docs = settle(spark, lambda: stage(spark, docs, sf_dir), name.replace(" ", "-"))
     return STAGES[-1][1](spark, docs, sf_dir)

@@ -43,10 +43,11 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     return _long(wide, names, ["distinct_values"], "column_name")
 
 
-def exact_ranks(values: DataFrame, keys: Sequence[str], points: Sequence[float]) -> DataFrame:
+def exact_ranks(values: DataFrame, keys: Sequence[str], points: Sequence[float], interpolate: bool = True) -> DataFrame:
     """(keys, quantiles, mode) of the column ``value`` per key, exact for groups and value counts of any size.
 
-    Quantiles interpolate linearly at ``p * (n - 1)``; the mode is the most
+    Quantiles interpolate linearly at ``p * (n - 1)``, or take the lower of
+    both values there, so that each is a value of its group; the mode is the most
     frequent value, the smallest on ties; NULLs don't count. Equal values are
     counted first. The counts are then sorted over all tasks and written once,
     and each task's running counts start from the totals of the tasks before
@@ -70,6 +71,8 @@ def exact_ranks(values: DataFrame, keys: Sequence[str], points: Sequence[float])
         place = F.lit(p) * (F.max("_total") - 1)
         row_place = F.lit(p) * (F.col("_total") - 1)
         low, high = at(F.floor(row_place)), at(F.ceil(row_place))
+        if not interpolate:
+            return low
         return F.when(low == high, low).otherwise((F.ceil(place) - place) * low + (place - F.floor(place)) * high)
 
     return placed.groupBy(*keys).agg(F.array(*[quantile(p) for p in points]).alias("quantiles"),

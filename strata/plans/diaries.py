@@ -32,7 +32,7 @@ from strata.operators.ml import (confusion_matrix, hash_folds, hash_split, regre
 from strata.operators.timeseries import linear_trend
 from strata.operators.relational import positions
 from strata.operators.windows import BLOCK_ROWS, block_series, centered_mean, centered_weighted_mean, ema, ema_depth
-from strata.session import cut_lineage, output_path
+from strata.session import cut_lineage, output_path, tidy
 from strata.sources import io
 from strata.sources.tables import load
 
@@ -363,6 +363,7 @@ def _forest_run(feats: DataFrame, held_out: DataFrame, seed: int) -> tuple[DataF
     return confusion_matrix(pred), cv_acc, test_acc
 
 
+@tidy
 def cohort_classifier(spark: SparkSession, base: str, held_out: list[tuple[str, str]] | None = None, seed: int = 1,
                       out_dir: str | None = None) -> DataFrame:
     """Model job: a 100-tree forest tells cohorts apart from glucose window features.
@@ -472,6 +473,7 @@ def fill_unknown(rows: DataFrame, known: DataFrame, features: list[str]) -> Data
     return rows.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(means[c])) for c in features})
 
 
+@tidy
 def meal_effect_regression(spark: SparkSession, base: str, seed: int = 1, boost_rounds: int = 1000,
                            out_dir: str | None = None) -> DataFrame:
     """Model job: forest and boosted trees predict the after-meal reading.

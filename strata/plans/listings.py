@@ -8,6 +8,8 @@ column is read once by the scan and never shuffled.
 
 from __future__ import annotations
 
+import hashlib
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,8 +18,9 @@ from strata.functions.prices import first_word, price_amount, price_status, regi
 from strata.operators import profile
 from strata.operators.extract import LISTING_SCHEMA, extract_card_prices, extract_listings
 from strata.operators.profile import exact_ranks
-from strata.session import cut_lineage, output_path, ship_package
+from strata.session import cut_lineage, output_path, ship_package, tidy
 from strata.sources import io
+from strata.sources.io import exists
 from strata.sources.tables import load
 
 LISTING_COLUMNS = ["page_id", "card_no", "unit_no", "page_no", "price_text", "address", "property_type",
@@ -234,3 +237,76 @@ def listing_card_price_history(spark: SparkSession, base: str) -> DataFrame:
     page_no = F.floor(F.try_divide(url_param(F.col("url"), "from"), url_param(F.col("url"), "pageSize"))).cast("int")
     cards = extract_card_prices(pages.withColumn("page_no", page_no), ["page_id", "fetched_at", "page_no"])
     return cards.select("card_id", "page_id", "unit_no", "fetched_at", "page_no", "price_text", price_amount(F.col("price_text")).alias("price_amount"))
+
+
+FILLED = {"beds": "beds_filled", "baths": "baths_filled", "area_m2": "area_filled"}
+
+
+@tidy
+def listing_fill_missing(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Completion job: missing beds, baths and floor areas of cleaned listings take the median of their property type.
+
+    A type without a value takes the median over all listings. Of an even number of values the lower middle one counts,
+    so that every filled value is one that some listing has. The completed table is written and returned.
+    """
+    rows = cut_lineage(cleaned_listings(spark, base).select("page_id", "card_no", "unit_no", "property_type", *FILLED), "cleaned-listings")
+    values = rows.select("property_type", F.inline(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in FILLED])))
+    typical = lambda keys: exact_ranks(values, [*keys, "measure"], [0.5], interpolate=False)
+    wide = lambda df, keys, name: df.groupBy(*keys).agg(*[F.max(F.when(F.col("measure") == c, F.col("quantiles")[0])).alias(f"_{name}_{c}") for c in FILLED])
+    by_type = wide(typical(["property_type"]).where("property_type is not null"), ["property_type"], "type")
+    overall = wide(typical([]), [], "all").first()
+    known = rows.join(by_type, "property_type", "left")
+    filled = lambda c: F.coalesce(c, f"_type_{c}", F.lit(overall[f"_all_{c}"])).cast(rows.schema[c].dataType)
+    done = known.select("page_id", "card_no", "unit_no", "property_type", *[filled(c).alias(c) for c in FILLED],
+                        *[(F.col(c).isNull() & filled(c).isNotNull()).alias(flag) for c, flag in FILLED.items()])
+    path = out_dir or output_path(spark, "listings", "completed")
+    io.write_parquet(done, path)
+    return spark.read.parquet(path)
+
+
+SIGHTED = "page_id bigint, fetched_at timestamp_ntz, cards array<struct<card_id: string, unit_no: int, price_amount: bigint>>"
+
+
+def read_new_pages(spark: SparkSession, base: str, pages_read: str) -> DataFrame:
+    """Add the crawled pages that ``pages_read`` lacks to it, one row each with the page's cards; returns the whole table.
+
+    A page and the record that it was read are one row, so a run that breaks off leaves no page half read. Only new
+    pages are parsed, and other parts of the crawl table are skipped by their range of page ids.
+    """
+    ship_package(spark)
+    table = spark.read.schema(SIGHTED)
+    known = table.parquet(pages_read) if exists(spark, pages_read) else spark.createDataFrame([], SIGHTED)
+    crawled = load(spark, base, "listing_crawls", "page_id", "fetched_at", "html").where("html is not null")
+    new = cut_lineage(crawled.select("page_id").distinct().join(known.select("page_id"), "page_id", "left_anti"), "new-pages")
+    first, last = new.agg(F.min("page_id"), F.max("page_id")).first()
+    if first is None:
+        return known
+    pages = crawled.where(F.col("page_id").between(first, last)).join(new, "page_id", "left_semi")
+    cards = extract_card_prices(pages, ["page_id"]).groupBy("page_id").agg(F.collect_list(F.struct("card_id", F.col("unit_no").cast("int").alias("unit_no"), price_amount(F.col("price_text")).cast("bigint").alias("price_amount"))).alias("cards"))
+    rows = crawled.select("page_id", "fetched_at").join(new, "page_id", "left_semi").groupBy("page_id").agg(F.max("fetched_at").alias("fetched_at")).join(cards, "page_id", "left")
+    rows.write.mode("append").parquet(pages_read)
+    return table.parquet(pages_read)
+
+
+@tidy
+def listing_status_refresh(spark: SparkSession, base: str, idle_days: int = 3, out_dir: str | None = None) -> DataFrame:
+    """Refresh job: how long each advertised property was offered, how its price changed, and whether it is gone.
+
+    A property is gone if the latest crawled page is more than ``idle_days`` younger than the last one that shows it. Each
+    run reads the pages that are new since the last one, keeps their cards beside the properties table and replaces
+    that. Without ``out_dir`` the cards are kept for each crawl table apart.
+    """
+    path = out_dir or output_path(spark, "listings", f"status-{hashlib.sha1(base.rstrip('/').encode()).hexdigest()[:12]}")
+    pages = read_new_pages(spark, base, posixpath.join(path, "pages_read"))
+    seen = cut_lineage(pages.select("page_id", "fetched_at", F.inline("cards")), "sightings")
+    who, when = ["card_id", "unit_no"], F.struct("fetched_at", "page_id")
+    before = F.lag("price_amount").over(Window.partitionBy(*who).orderBy("fetched_at", "page_id"))
+    prices = seen.where("price_amount is not null").withColumn("_changed", F.col("price_amount") != before).groupBy(*who).agg(
+        F.min_by("price_amount", when).alias("first_price"), F.max_by("price_amount", when).alias("last_price"), F.count_if("_changed").alias("price_changes"))
+    spans = seen.groupBy(*who).agg(F.count("*").alias("sightings"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
+    latest = pages.select(F.max("fetched_at")).scalar()
+    gone = F.timestamp_add("DAY", F.lit(idle_days), F.col("last_seen")) < latest
+    done = spans.join(prices, who, "left").select(*who, "sightings", "first_seen", "last_seen", "first_price", "last_price",
+                                                  F.coalesce("price_changes", F.lit(0)).cast("bigint").alias("price_changes"), gone.alias("gone"))
+    io.write_parquet(done, posixpath.join(path, "properties"))
+    return spark.read.parquet(posixpath.join(path, "properties"))

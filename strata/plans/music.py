@@ -16,16 +16,16 @@ from __future__ import annotations
 
 from pyspark.ml.feature import IDF, HashingTF, Normalizer, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.text import join_with_blanks
 from strata.operators.extract import extract_profiles, extract_tags
-from strata.operators.ml import from_int_ids, hash_folds, int_id_maps, run_concurrently, to_int_ids
+from strata.operators.factors import Factorization
+from strata.operators.ml import hash_folds, int_id_maps, run_concurrently
 from strata.operators.relational import min_support, positions, resolve_names, similar_texts, top_k, top_k_per_group, union_all
 from strata.operators.vectors import approx_cosine_neighbors, group_centroids, pca_scores, places_among, top_k_similar, vector_norm
-from strata.session import cut_lineage, output_path, ship_package
+from strata.session import cut_lineage, output_path, ship_package, tidy
 from strata.sources import io
 from strata.sources.tables import load
 
@@ -65,6 +65,7 @@ def tag_rows(spark: SparkSession, base: str) -> DataFrame:
     return _latest(tags, TAGS)
 
 
+@tidy
 def artist_tags_extract(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Tag job: write the top-tags table (artist_id, tag1..tag5), replacing it, and return it."""
     path = out_dir or output_path(spark, "music", "top_tags")
@@ -378,6 +379,7 @@ def content_vectors(spark: SparkSession, base: str) -> tuple[DataFrame, DataFram
     return cut_lineage(users, "user-texts"), vecs.withColumnRenamed("genre_vec", "vec")
 
 
+@tidy
 def content_recommend(spark: SparkSession, base: str, n: int = 20, out_dir: str | None = None) -> DataFrame:
     """Content job: place each new user's preference text among the genre vectors and rank unchosen artists by dot product.
 
@@ -432,42 +434,6 @@ def scale_interactions(spark: SparkSession, base: str) -> DataFrame:
     return scale_rows(interactions(spark, base))
 
 
-class Factorization:
-    """Scaled play values as overall mean + user offset + artist offset + low-rank factors, fitted on ``rows``.
-
-    ``users`` and ``items`` are tables (id, vec) whose dot products are the
-    predictions: the factors, followed by the offsets. An offset of few rows is
-    drawn towards 0, as if ``shrink`` average rows were there too.
-    """
-
-    def __init__(self, rows: DataFrame, maps: dict[str, DataFrame], seed: int, max_iter: int = 10, rank: int = 10, shrink: float = 5.0):
-        self.mean = mean = rows.select(F.avg("scaled")).scalar()
-        shrunk = lambda x: (F.sum(x) / (F.count("*") + shrink))
-        users = rows.groupBy("user_id").agg(shrunk(F.col("scaled") - mean).alias("user_offset"))
-        left = rows.join(users, "user_id").withColumn("scaled", F.col("scaled") - mean - F.col("user_offset"))
-        items = left.groupBy("artist_id").agg(shrunk(F.col("scaled")).alias("artist_offset"))
-        left = left.join(items, "artist_id").withColumn("scaled", F.col("scaled") - F.col("artist_offset"))
-        als = ALS(userCol="user_id", itemCol="artist_id", ratingCol="scaled", maxIter=max_iter, rank=rank, regParam=0.1, seed=seed)
-        model = als.fit(to_int_ids(left.select("user_id", "artist_id", "scaled"), maps))
-
-        def table(factors: DataFrame, col: str, offsets: DataFrame, *more: Column) -> DataFrame:
-            known = from_int_ids(factors.select(F.col("id").alias(col), F.col("features").cast("array<double>").alias("f")), col, maps)
-            return known.join(offsets, col).select(col, F.concat("f", F.array(*more)).alias("vec"))
-
-        one = F.lit(1.0)
-        self.users = table(model.userFactors, "user_id", users, F.col("user_offset") + mean, one)
-        self.items = table(model.itemFactors, "artist_id", items, one, F.col("artist_offset"))
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their prediction, within 0 to 1. A user or an artist unknown to the model adds nothing."""
-        u = self.users.select("user_id", F.col("vec").alias("_u"))
-        i = self.items.select("artist_id", F.col("vec").alias("_i"))
-        dot = F.aggregate(F.zip_with("_u", "_i", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
-        value = F.coalesce(dot, F.element_at("_u", -2), F.element_at("_i", -1) + self.mean, F.lit(self.mean))
-        known = rows.join(u, "user_id", "left").join(i, "artist_id", "left")
-        return known.withColumn("prediction", F.greatest(F.lit(0.0), F.least(F.lit(1.0), value))).drop("_u", "_i")
-
-
 def factorization_cv(spark: SparkSession, base: str, folds: int = 5, seed: int = 1) -> DataFrame:
     """Five-fold RMSE and MAE of a factorisation model predicting scaled values.
 
@@ -503,6 +469,7 @@ def collab_vectors(spark: SparkSession, base: str, seed: int) -> tuple[DataFrame
     return cut_lineage(model.users.join(new_users, "user_id", "left_semi"), "user-factors"), cut_lineage(model.items, "artist-factors"), seen
 
 
+@tidy
 def collab_recommend(spark: SparkSession, base: str, n: int = 20, seed: int = 1,
                      out_dir: str | None = None) -> DataFrame:
     """Collaborative job: fit on all scaled rows, recommend unheard artists to each new user.
@@ -524,6 +491,7 @@ def collab_recommend(spark: SparkSession, base: str, n: int = 20, seed: int = 1,
 DAMPING = 60
 
 
+@tidy
 def hybrid_recommend(spark: SparkSession, base: str, n: int = 20, seed: int = 1, out_dir: str | None = None) -> DataFrame:
     """Hybrid job: one list of ``n`` artists for each new user, from their places in the content and the collaborative ranking.
 

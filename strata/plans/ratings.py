@@ -15,6 +15,7 @@ as a per-task top-k.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,10 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.text import split_tokens, title_and_year
-from strata.operators.ml import run_concurrently
+from strata.operators.factors import Factorization
+from strata.operators.ml import int_id_maps, run_concurrently
 from strata.operators.relational import drop_copies, top_k, top_k_per_group
-from strata.session import output_path
+from strata.operators.vectors import top_k_similar
+from strata.session import cut_lineage, output_path, tidy
 from strata.sources import io
+from strata.sources.io import exists
 from strata.sources.tables import load
 
 RATING_DISTRIBUTION_SCHEMA = T.StructType([T.StructField("rating", T.DoubleType()),
@@ -356,3 +360,89 @@ def films_liked_together(spark: SparkSession, base: str) -> DataFrame:
     films = load(spark, base, "films", "film_id", "title")
     likes = load(spark, base, "film_ratings", "user_id", "film_id", "rating").where("rating >= 4 and not isnan(rating)")
     return liked_together(likes.select("user_id", "film_id").distinct().join(films, "film_id", "left_semi"), films)
+
+
+# ---------------------------------------------------------------- active users and films per day
+
+#: Ratings from the years 1970 to 9999, in epoch seconds.
+DATED = (0, 253_402_300_799)
+#: Size of the sketches that count different ids: errors of over 5 % are beyond six standard deviations.
+SKETCH_BITS = 14
+DAY_SUMMARY = "day date, rows_seen bigint, ratings bigint, users binary, films binary, year int"
+
+
+def summarise_days(spark: SparkSession, base: str, path: str) -> DataFrame:
+    """One summary per day of ratings at ``path``, brought up to date: number of ratings, and sketches of users and films.
+
+    Days are compared by their number of rows, for which only the times are read. The ratings of new and changed days
+    alone are read again, and only the years with such days are replaced.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("rated_at") / 86_400).cast("int"))
+    rows = load(spark, base, "film_ratings").where(F.col("rated_at").between(*DATED))
+    now = cut_lineage(rows.select(day.alias("day")).groupBy("day").agg(F.count("*").alias("rows_now")), "days-now")
+    table = spark.read.schema(DAY_SUMMARY)
+    known = table.parquet(path) if exists(spark, path) else spark.createDataFrame([], DAY_SUMMARY)
+    both = now.join(known.select("day", "rows_seen"), "day", "full").where(~F.col("rows_now").eqNullSafe(F.col("rows_seen")))
+    changed = cut_lineage(both.select("day", "rows_now"), "changed-days")
+    first, last = changed.agg(F.min("day"), F.max("day")).first()
+    if first is None:
+        return known
+    seconds = lambda d: F.unix_date(F.lit(d)).cast("bigint") * 86_400
+    again = rows.where((F.col("rated_at") >= seconds(first)) & (F.col("rated_at") < seconds(last) + 86_400)).withColumn("day", day).join(changed.select("day"), "day", "left_semi")
+    fresh = again.where("rating is not null").distinct().groupBy("day").agg(
+        F.count("*").alias("ratings"), F.hll_sketch_agg("user_id", SKETCH_BITS).alias("users"), F.hll_sketch_agg("film_id", SKETCH_BITS).alias("films"))
+    fresh = changed.where("rows_now is not null").join(fresh, "day", "left").withColumnRenamed("rows_now", "rows_seen").withColumn("year", F.year("day"))
+    years = changed.select(F.year("day").alias("year")).distinct()
+    kept = known.join(years, "year", "left_semi").join(changed, "day", "left_anti")
+    whole = cut_lineage(fresh.select(known.columns).unionByName(kept.select(known.columns)), "day-summaries")
+    whole.repartition("year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
+    return table.parquet(path).join(now.select("day"), "day", "left_semi")
+
+
+def active_raters_daily(spark: SparkSession, base: str, days: int = 30, out_dir: str | None = None) -> DataFrame:
+    """For each day with ratings: ratings, different users and different films of the ``days`` days up to it.
+
+    Users and films are counted from mergeable sketches, one per day, which are kept for the next run; their numbers are
+    estimates within 5 %. Without ``out_dir`` they are kept for each ratings table apart.
+    """
+    path = out_dir or output_path(spark, "ratings", f"day-summaries-{hashlib.sha1(base.rstrip('/').encode()).hexdigest()[:12]}")
+    summaries = summarise_days(spark, base, path).where("ratings is not null")
+    spread = summaries.select(F.explode(F.sequence("day", F.date_add("day", days - 1))).alias("day"), "ratings", "users", "films")
+    merged = spread.groupBy("day").agg(F.sum("ratings").alias("ratings"), *[F.hll_sketch_estimate(F.hll_union_agg(c)).alias(c) for c in ("users", "films")])
+    return merged.join(summaries.select("day"), "day", "left_semi")
+
+
+# ---------------------------------------------------------------- recommendations
+
+@tidy
+def film_recommend(spark: SparkSession, base: str, n: int = 10, seed: int = 1, out_dir: str | None = None) -> DataFrame:
+    """Recommender job: the ``n`` films that each user hasn't rated and is likely to rate highest.
+
+    A factorisation of all ratings predicts; a user's latest rating of a film counts. It is also fitted without each
+    user's latest rating and tested on those; its error is written beside that of the films' mean ratings. The
+    recommendations table is written and returned.
+    """
+    films = load(spark, base, "films", "film_id", "title").dropDuplicates(["film_id"])
+    valid = load(spark, base, "film_ratings").where("rating between 0.5 and 5").join(films, "film_id", "left_semi")
+    latest = valid.groupBy("user_id", "film_id").agg(F.max(F.struct("rated_at", "rating")).alias("_r")).select("user_id", "film_id", "_r.rating", "_r.rated_at")
+    last = F.row_number().over(Window.partitionBy("user_id").orderBy(F.col("rated_at").desc(), "film_id")) == 1
+    rows = cut_lineage(latest.withColumn("last", last), "latest-ratings")
+    maps = int_id_maps(rows, ["user_id", "film_id"])
+    names = {"item": "film_id", "value": "rating"}
+    path = out_dir or output_path(spark, "ratings", "film_recommendations")
+
+    known, hidden = rows.where("not last"), rows.where("last")
+    if known.limit(1).count():
+        means = known.groupBy("film_id").agg(F.avg("rating").alias("mean"))
+        tested = Factorization(known, maps, seed, **names).predict(hidden, 0.5, 5.0).join(means, "film_id", "left").withColumn("mean", F.coalesce("mean", known.select(F.avg("rating")).scalar()))
+        rmse = lambda c: F.sqrt(F.avg((F.col(c) - F.col("rating")) ** 2))
+        io.write_parquet(tested.agg(F.count("*").alias("n_test"), rmse("prediction").alias("rmse"), rmse("mean").alias("rmse_of_means")), posixpath.join(path, "test_errors"))
+
+    if not rows.limit(1).count():
+        io.write_parquet(spark.createDataFrame([], "user_id bigint, rank int, film_id bigint, title string, predicted double"), posixpath.join(path, "films"))
+        return spark.read.parquet(posixpath.join(path, "films"))
+    model = Factorization(rows, maps, seed, **names)
+    best = top_k_similar(cut_lineage(model.users, "user-factors"), cut_lineage(model.items, "film-factors"), n, query_id="user_id", cand_id="film_id", metric="dot",
+                         exclude_self=False, exclude=rows.select("user_id", "film_id"), out_id="film_id", score="predicted")
+    io.write_parquet(best.join(films, "film_id").select("user_id", "rank", "film_id", "title", "predicted"), posixpath.join(path, "films"))
+    return spark.read.parquet(posixpath.join(path, "films"))

@@ -28,7 +28,7 @@ from strata.operators.relational import drop_copies, positions, union_all
 from strata.operators.timeseries import autocorrelation, carry_forward, decompose, fill_gaps, repeat_after, resample, sessions
 from strata.operators.windows import (BLOCK_ROWS, block_series, lag_difference, rolling_mean, rolling_std,
                                       slice_rows, standardize)
-from strata.session import cut_lineage, output_path
+from strata.session import cut_lineage, output_path, tidy
 from strata.plans.diaries import fill_unknown, readings
 from strata.sources import io
 from strata.sources.io import read_headed_tree
@@ -75,6 +75,7 @@ def clean_measures(raw: DataFrame) -> DataFrame:
     return raw.select(*REC, parse_day_first(F.col("time")).alias("ts"), *cols)
 
 
+@tidy
 def summary_prune(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Pruning job: write the clean summary to a new path, one folder per recording."""
     path = out_dir or output_path(spark, "sensors", "summary_pruned")
@@ -241,6 +242,7 @@ def aligned(spark: SparkSession, base: str) -> DataFrame:
     return align_frame(wave_samples(spark, base))
 
 
+@tidy
 def align_signals(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Resampling job: raw samples to one 1 Hz table, written one folder per cohort and subject."""
     path = out_dir or output_path(spark, "sensors", "aligned")
@@ -426,6 +428,7 @@ def subject_folds(rows: DataFrame, folds: int, seed: int) -> DataFrame:
     return rows.join(subjects, ["cohort", "subject"]).withColumn("fold", F.pmod(F.col("_at") - 1, F.lit(folds)) + 1).drop("_at")
 
 
+@tidy
 def sensor_cohort_classifier(spark: SparkSession, base: str, folds: int = 5, seed: int = 1, out_dir: str | None = None) -> DataFrame:
     """Model job: how likely each recording is from the diabetes cohort, by a forest that never saw its subject.
 

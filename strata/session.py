@@ -8,11 +8,14 @@ and streaming checkpoints go under the cluster's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import functools
 import os
 import posixpath
 import tempfile
+import threading
 import uuid
 import zipfile
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +34,7 @@ SESSION_DEFAULTS = {
 }
 
 _SHIPPED: set = set()
+_TABLES = threading.local()
 
 
 def build_session(master: str | None = None, app: str = "strata",
@@ -69,13 +73,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
     ``spark.checkpoint.dir`` is read from the session; the SparkContext's
-    checkpoint folder is the fallback. When neither is set the output root
-    is used, which on a cluster is shared storage as well.
+    checkpoint folder is the fallback. When neither is set, a local session
+    uses its output root; on a cluster, where that may be a folder that other
+    machines can't see, it is an error.
     """
     root = _conf(spark, "spark.checkpoint.dir")
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = posixpath.join(output_root(spark), "_checkpoints")
     return root.rstrip("/")
 
@@ -99,9 +106,44 @@ def cut_lineage(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = posixpath.join(checkpoint_root(spark), "tables", f"{name}-{uuid.uuid4().hex}")
     df.write.mode("overwrite").parquet(path)
+    _written().append(path)
     return spark.read.parquet(path)
 
 
+def _written() -> list[str]:
+    """Tables that ``cut_lineage`` wrote in this thread and that weren't removed."""
+    if not hasattr(_TABLES, "paths"):
+        _TABLES.paths = []
+    return _TABLES.paths
+
+
+def settle(spark: SparkSession, make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """What ``make`` returns, written by ``cut_lineage``, and without the tables that this thread wrote on the way there."""
+    before = len(_written())
+    result = cut_lineage(make(), name)
+    _remove(spark, slice(before, -1))
+    return result
+
+
+def tidy(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A job that returns a table written for good, made to remove the intermediate tables of its thread at its end."""
+    @functools.wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        before = len(_written())
+        result = job(spark, *args, **kwargs)
+        _remove(spark, slice(before, None))
+        return result
+
+    return run
+
+
+def _remove(spark: SparkSession, some: slice) -> None:
+    for path in _written()[some]:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    del _written()[some]
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make the ``strata`` package importable by Python workers.
 

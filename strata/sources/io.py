@@ -31,6 +31,12 @@ def read_table(spark: SparkSession, base: str, name: str,
     return reader.parquet(table_path(base, name))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is anything at ``path``, asked of the path's own file system."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place))
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              header: bool = True, drop_index: bool = True) -> DataFrame:
     """Headed CSV with quoted commas; a saved unnamed index column is dropped."""
