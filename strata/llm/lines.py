@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.near_duplicates import connected
 from strata.llm.quality import BLANK_CLASS, BLANKS, bind
-from strata.session import cut_lineage
+from strata.session import cut_lineage, settle
 from strata.sources.io import read_table
 
 #: Leading words that the tree looks at.
@@ -121,7 +121,7 @@ def templates(docs: DataFrame, lines: DataFrame) -> DataFrame:
     Lines of code have no template.
     """
     places = cut_lineage(lines.where("leaf is not null").groupBy("leaf", "template", "root").agg(F.min("key").alias("key")), "line-places")
-    same = cut_lineage(recurring(places, "template"), "fixed-templates")
+    same = cut_lineage(places.groupBy("template").count().where(F.col("count") >= DIFFERENT).select("template"), "fixed-templates")  # one row a root
     # Leaves that recur although none of their lines does alone: their lines differ in some words.
     others = places.join(same, "template", "left_anti")
     leaves = cut_lineage(recurring(others, "leaf"), "open-leaves")
@@ -169,7 +169,7 @@ def drop_boilerplate(docs: DataFrame) -> DataFrame:
     Kept lines stay as they were, in order. A null text stays null and has no lines, an empty one has one. Copies of a
     document don't make its lines boilerplate. Equal texts lose the same lines, whatever their doc_id.
     """
-    found = cut_lineage(boilerplate(docs), "boilerplate").select(F.col("key").alias("_key"), F.col("places").alias("_places"))
+    found = settle(docs.sparkSession, lambda: boilerplate(docs), "boilerplate").select(F.col("key").alias("_key"), F.col("places").alias("_places"))
     lines = F.split("text", "\n")
     kept = F.when(F.col("_places").isNull(), F.col("text")).otherwise(F.array_join(F.filter(lines, lambda _, n: ~F.array_contains("_places", n)), "\n"))
     dropped = F.coalesce(F.size(F.array_remove("_places", -1)), F.lit(0))
