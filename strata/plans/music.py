@@ -24,7 +24,7 @@ from strata.operators.extract import extract_profiles, extract_tags
 from strata.operators.factors import Factorization
 from strata.operators.ml import hash_folds, int_id_maps, run_concurrently
 from strata.operators.relational import min_support, positions, resolve_names, similar_texts, top_k, top_k_per_group, union_all
-from strata.operators.vectors import approx_cosine_neighbors, group_centroids, pca_scores, places_among, top_k_similar, vector_norm
+from strata.operators.vectors import approx_cosine_neighbors, group_centroids, pca_scores, places_among, settled_clusters, top_k_similar, vector_norm
 from strata.session import cut_lineage, output_path, ship_package, tidy
 from strata.sources import io
 from strata.sources.tables import load
@@ -152,6 +152,13 @@ def artist_neighbors_approx(spark: SparkSession, base: str, k: int = 5) -> DataF
     return approx_cosine_neighbors(artist_vectors(spark, base), k, id_col="artist_id", vec="genre_vec")
 
 
+def artist_clusters(spark: SparkSession, base: str, k: int = 20, seed: int = 1) -> DataFrame:
+    """The catalogue's artists split into ``k`` styles by genre vector, with each one's distance from its style's centre."""
+    artists = load(spark, base, "artists", "artist_id", "name", "genre_vec").where("genre_vec is not null").dropDuplicates(["artist_id"])
+    found = settled_clusters(artists, k, id_col="artist_id", vec="genre_vec", seed=seed)
+    return artists.select("artist_id", "name").join(found, "artist_id")
+
+
 # ---------------------------------------------------------------- new users
 
 def distinct_preferences(spark: SparkSession, base: str) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from strata.operators.relational import similar_texts
-from strata.operators.vectors import places_among
+from strata.operators.vectors import places_among, settled_clusters
 from strata.plans import music
 from tests.conftest import odd_dir, sf_dir
 from tests.oracle import duck
@@ -110,3 +110,25 @@ def test_suggestions_are_the_nearest_names(spark, base):
         near = sorted((edits(plain(subject), plain(name)), a) for a, name in artists.items() if abs(len(plain(subject)) - len(plain(name))) < 3)
         want += [(subject, n + 1, a, artists[a], d) for n, (d, a) in enumerate([x for x in near if x[0] <= 2][:3])]
     assert sorted(tuple(r) for r in music.artist_name_suggestions(spark, base).collect()) == sorted(want)
+
+
+@pytest.mark.parametrize("shape", ["catalogue", "few vectors", "odd"])
+def test_clusters_are_settled(spark, shape):
+    base = odd_dir() if shape == "odd" else sf_dir("0.1")
+    if shape == "few vectors":
+        df = spark.createDataFrame([(n, [float(n % 7), 1.0]) for n in range(50)] + [(99, None)], "artist_id bigint, genre_vec array<double>")
+    else:
+        df = music.artist_vectors(spark, base)
+    find = lambda rows: {r.artist_id: (r.cluster, round(r.distance, 6)) for r in settled_clusters(rows, 20, id_col="artist_id", vec="genre_vec").collect()}
+    found, vecs = find(df), {r.artist_id: np.array(r.genre_vec, float) for r in df.where("genre_vec is not null").collect()}
+    assert set(found) == set(vecs)
+    members = {}
+    for a, (c, _) in found.items():
+        members.setdefault(c, []).append(a)
+    assert sorted(members) == list(range(1, min(20, len({tuple(v) for v in vecs.values()})) + 1))
+    assert [(-len(members[c]), min(members[c])) for c in sorted(members)] == sorted((-len(m), min(m)) for m in members.values())
+    centres = {c: np.mean([vecs[a] for a in m], axis=0) for c, m in members.items()}
+    for a, (c, distance) in found.items():
+        away = {k: np.linalg.norm(vecs[a] - x) for k, x in centres.items()}
+        assert distance == pytest.approx(away[c], abs=2e-6) and away[c] <= 1.01 * min(away.values()) + 2e-6
+    assert find(df.repartition(5)) == found
