@@ -128,7 +128,8 @@ def meet(anchors: DataFrame, rows: DataFrame, work: Callable[[pa.Table, pa.Table
         return max(-(-(size or 0) // BLOCK_BYTES), min(parts, n // BLOCK_ROWS), 1)
 
     def dealt(df: DataFrame, mine: str, n: int, other: str, m: int) -> DataFrame:
-        home: Column = F.pmod(F.xxhash64("vec_id"), F.lit(n)).alias(mine)
+        # Block numbers have one type on both sides: equal numbers of different types are sent to different tasks.
+        home: Column = F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int").alias(mine)
         return df.select(*[F.col(c).alias(c) for c in df.columns], home, F.explode(F.sequence(F.lit(0), F.lit(m - 1))).alias(other)).groupBy("i", "j")
 
     n, m = blocks(anchors, 1), blocks(rows, spread)

@@ -105,6 +105,19 @@ def test_hard_negatives_match_brute_force(spark, monkeypatch, width):
     assert negatives.hard_negatives(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_hard_negatives_of_blocks_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(negatives, "BLOCK_ROWS", 50)
+    draw = np.random.default_rng(5)
+    vectors, labels = np.floor(draw.normal(0, 30, (400, 64))).astype(int), draw.integers(0, 4, 400)
+    table = spark.createDataFrame([(n, int(b), v.tolist()) for n, (b, v) in enumerate(zip(labels, vectors))], "vec_id long, label int, vector array<long>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = sorted(tuple(r) for r in negatives.hard_negatives(table, F.col("vec_id") % 10 == 0).collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert found == brute_negatives(np.arange(400), labels, vectors, 10)
+
+
 def test_bounds_hold_and_leave_most_rows_out():
     draw = np.random.default_rng(2)
     vectors = np.floor(draw.normal(0, 30, (3000, 64))).astype(np.int64)
