@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import relational
 from strata.operators.relational import drop_copies, min_support, positions, resolve_names, top_k_per_group
 
 
@@ -32,6 +33,17 @@ def test_drop_copies_and_support(spark):
     assert sorted(map(tuple, kept)) == [(1, 1, 5)]
 
 
+def test_tasks_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 100)
+    rows = [("ab"[i % 2], i // 2, i) for i in range(2000)]
+    df = spark.createDataFrame(rows + rows[:500], "k string, t int, i int")
+    for kept in (drop_copies(df), drop_copies(df, ["k", "t"]), drop_copies(df, ["k", "t"], near=F.floor(F.col("t") / 3))):
+        assert kept.columns == df.columns and sorted(map(tuple, kept.collect())) == sorted(rows)
+        assert kept.rdd.getNumPartitions() == 25
+    placed = positions(drop_copies(df), ["k"], [F.col("t").desc()], tasks=relational.task_count(df)).collect()
+    assert len(placed) == 2000 and all(r.position == 1000 - r.t for r in placed)
+
+
 def test_resolve_names_and_group_top_k(spark):
     catalog = spark.createDataFrame([(1, "A"), (2, "B"), (3, "B")], "artist_id long, name string")
     chosen = spark.createDataFrame([(9, "A"), (9, "B"), (9, "a")], "user_id long, subject string")
