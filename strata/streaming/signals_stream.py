@@ -21,8 +21,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.times import parse_day_first
-from strata.plans.sensors import ALIGNED_COLUMNS, REC, align_frame
+from strata.plans.sensors import ALIGNED_COLUMNS, REC, align_frame, distinct_samples
 from strata.sources.io import arrange_for_folders, table_path
 from strata.sources.schemas import WAVEFORMS
 from strata.streaming.sources import file_stream, state_paths
@@ -53,9 +52,7 @@ def _store_and_realign(spark: SparkSession, batch: DataFrame, batch_id: int, raw
     names = [r.recording for r in touched.select("recording").distinct().collect()]
     stored = (spark.read.schema(RAW_SCHEMA).parquet(raw_path).where(F.col("recording").isin(names))
               .join(touched, REC, "left_semi"))
-    samples = (stored.dropDuplicates([*REC, "channel", "time"])
-                     .withColumn("ts", parse_day_first(F.col("time"))).where(F.col("ts").isNotNull()))
-    (arrange_for_folders(align_frame(samples), REC).write.mode("overwrite")
+    (arrange_for_folders(align_frame(distinct_samples(stored)), REC).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*REC).parquet(out_path))
 
 
