@@ -216,3 +216,16 @@ def test_card_history_has_every_fetch(spark):
     found = listings.listing_card_price_history(spark, sf_dir("0.01")).collect()
     assert found and len({(r.card_id, r.page_id, r.unit_no) for r in found}) == len(found)
     assert max(len({r.page_id for r in found if r.card_id == c}) for c in {r.card_id for r in found}) > 1
+
+
+def test_pages_reach_python_in_small_batches(spark):
+    from strata.operators import extract
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
+    try:
+        count = lambda batches: (b.iloc[:1].assign(id=len(b)) for b in batches)
+        sizes = [r.id for r in extract._map_pages(spark.range(0, 1700, 1, 1), count, "id bigint").collect()]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert sum(sizes) == 1700 and max(sizes) <= extract.PAGES_AT_ONCE
