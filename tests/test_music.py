@@ -3,6 +3,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import vectors
 from strata.operators.vectors import approx_cosine_neighbors, top_k_similar
 from strata.plans import music, music_sql
 from tests.conftest import odd_dir, sf_dir
@@ -335,3 +336,22 @@ def test_neighbor_vote_matches_brute_force(spark):
                     votes[b] = votes.get(b, 0) + 1
         best = sorted(((v, b) for b, v in votes.items() if b not in liked), key=lambda t: (-t[0], t[1]))[:40]
         assert sorted(got.get(u, [])) == [(i + 1, b, v) for i, (v, b) in enumerate(best)]
+
+
+def test_best_products_are_exact_and_leave_out_pairs_within_the_search(spark):
+    rng = np.random.default_rng(3)
+    known, asked = rng.normal(size=(3000, 6)), rng.normal(size=(40, 6))
+    known[:, 2], known[1500:1510] = 1.0, known[:10]  # a constant place, and equal vectors that tie
+    items = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(known)], "item bigint, vec array<double>")
+    users = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(asked)], "user bigint, vec array<double>")
+    scores = np.einsum("ij,kj->ik", asked, known)
+    best = np.argsort(-scores, axis=1, kind="stable")
+    pairs = spark.createDataFrame([(n, int(i)) for n in range(0, 40, 2) for i in best[n, :25]], "user bigint, item bigint")
+    options = dict(query_id="user", cand_id="item", metric="dot", exclude_self=False, exclude=pairs, out_id="item")
+    for block_bytes in (1_000, 1 << 23):
+        got = top_k_similar(users, items, 4, block_bytes=block_bytes, **options).orderBy("user", "rank").collect()
+        assert [(r.user, r.item) for r in got] == [(n, i) for n in range(40) for i in best[n, 25 * (n % 2 == 0):][:4]]
+        assert np.allclose([r.similarity for r in got], [scores[r.user, r.item] for r in got])
+    table = lambda id_name, vec, rows, **more: pa.table({id_name: range(len(rows)), vec: rows.tolist(), **more})
+    queries = table("_qid", "_qv", asked, _keep=pa.array([4] * 40, pa.int32()), _skipped=pa.array([best[n, :25].tolist() for n in range(40)], pa.list_(pa.int64())))
+    assert vectors._best_products(queries, table("_cid", "_cv", known)).num_rows == 40 * 4  # no more rows for what is left out
