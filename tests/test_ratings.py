@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import relational
 from strata.plans import ratings, ratings_sql
 from tests.conftest import odd_dir, sf_dir
 from tests.oracle import assert_matches, duck
@@ -66,3 +67,13 @@ def test_pairs_of_a_busy_user_are_dealt_out(spark):
     found = [ratings.liked_together(likes, films, 40, per_task).collect() for per_task in (4, 1000)]
     assert sorted(found[0]) == sorted(found[1]) and len(found[0]) == 30 * 29
     assert [tuple(r) for r in found[0] if r.users == 2] in ([(3, 1, 7, "Film 7", 2), (7, 1, 3, "Film 3", 2)], [(7, 1, 3, "Film 3", 2), (3, 1, 7, "Film 7", 2)])
+
+
+def test_more_film_pairs_are_shared_by_more_tasks(spark, monkeypatch):
+    likes = spark.range(200).select(F.col("id").alias("user_id"), F.explode(F.array(*[F.pmod(F.xxhash64("id", F.lit(n)), F.lit(100)) + 100 * n for n in range(3)])).alias("film_id"))
+    films = spark.range(300).select(F.col("id").alias("film_id"), F.col("id").cast("string").alias("title"))
+    usual = ratings.liked_together(likes, films).collect()
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 50)  # 600 pairs in all
+    spread = ratings.liked_together(likes, films)
+    assert sorted(spread.collect()) == sorted(usual)
+    assert spread._jdf.queryExecution().optimizedPlan().toString().count(", 12") >= 2
