@@ -69,3 +69,19 @@ def test_files_are_read_by_their_own_headers(spark, scratch):
             file.write(text)
     found = io.read_headed_tree(spark, os.path.join(scratch, "headed", "*", "*", "x.csv"), "([^/]+)/([^/]+)/x.csv", ["k", "n"], {"time": "string", "x": "int", "y": "double"})
     assert sorted(map(tuple, found.collect())) == [("a", "01", "1, noon", 1, 2.5), ("a", "01", "2", None, None), ("a", "02", "3", None, 7.0), ("b c", "01", "4", None, None)]
+
+
+def test_lines_of_headed_files_are_not_shuffled(spark, scratch):
+    # Made-up files with empty fields.
+    for name, text in (("a", 'time,x\n"",1\n,2\n'), ("b", "x,time\n3,4\n")):
+        os.makedirs(os.path.join(scratch, "unshuffled", name))
+        with open(os.path.join(scratch, "unshuffled", name, "x.csv"), "w") as file:
+            file.write(text)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = io.read_headed_tree(spark, os.path.join(scratch, "unshuffled", "*", "x.csv"), "([^/]+)/x.csv", ["k"], {"time": "string", "x": "int"})
+        assert set(map(tuple, found.collect())) == {("a", None, 1), ("a", None, 2), ("b", "4", 3)}
+        assert "SortMergeJoin" not in found._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
